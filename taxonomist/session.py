@@ -13,10 +13,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "taxonomist") -> SparkSession:
+                  app_name: str = "taxonomist", checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs assume: AQE on, UTC, no UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -61,16 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names a shared file system folder and is always
     read from the session. Only when it is unset (local runs and tests) a fresh
-    folder is created and registered.
+    folder is created and registered as the checkpoint folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         root = tempfile.mkdtemp(prefix="taxonomist-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
