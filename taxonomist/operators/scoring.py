@@ -30,14 +30,34 @@ def _accepts(m: Column, indices: Column) -> Column:
     return F.round(margin, 9) > 0
 
 
+def accepted_models(indices: Column, models: Column) -> Column:
+    """(node, parent) of every model accepting the document; each margin computed once."""
+    idx = F.coalesce(indices, F.array().cast("array<int>"))
+    return F.transform(F.filter(models, lambda m: _accepts(m, idx)),
+                       lambda m: F.struct(m["node"].alias("node"), m["parent"].alias("parent")))
+
+
+def gate_leaves(accepted: Column) -> Column:
+    """Sorted leaves whose parent model is also among the accepted models."""
+    parents = F.transform(F.filter(accepted, lambda a: a["parent"].isNull()), lambda a: a["node"])
+    kids = F.filter(accepted, lambda a: a["parent"].isNotNull()
+                    & F.array_contains(parents, a["parent"]))
+    return F.array_sort(F.transform(kids, lambda a: a["node"]))
+
+
+def predict(df: DataFrame, indices: str, models: str, out: str = "predicted") -> DataFrame:
+    """Adds ``out``: the hierarchically gated leaves of each row.
+
+    Margins are evaluated in one projection and gated in the next, so no
+    margin is computed twice.
+    """
+    staged = df.withColumn("_accepted", accepted_models(F.col(indices), F.col(models)))
+    return staged.withColumn(out, gate_leaves(F.col("_accepted"))).drop("_accepted")
+
+
 def predict_leaves(indices: Column, models: Column) -> Column:
     """Sorted leaves accepted by their own model and their parent's model."""
-    idx = F.coalesce(indices, F.array().cast("array<int>"))
-    parents = F.transform(F.filter(models, lambda m: m["parent"].isNull() & _accepts(m, idx)),
-                          lambda m: m["node"])
-    kids = F.filter(models, lambda m: m["parent"].isNotNull()
-                    & F.array_contains(parents, m["parent"]) & _accepts(m, idx))
-    return F.array_sort(F.transform(kids, lambda m: m["node"]))
+    return gate_leaves(accepted_models(indices, models))
 
 
 def with_models(df: DataFrame, models: DataFrame, name: str = "_models") -> DataFrame:
@@ -57,8 +77,8 @@ def score_documents(vectors: DataFrame, models: DataFrame) -> DataFrame:
 def classify_documents(docs: DataFrame, vectors: DataFrame, models: DataFrame) -> DataFrame:
     """One row per document: id, category and its predicted leaves."""
     joined = doc_join(docs.select("id", "category"), vectors.select("id", "category", "indices"))
-    return with_models(joined, models).select(
-        "id", "category", predict_leaves(F.col("indices"), F.col("_models")).alias("predicted"))
+    return predict(with_models(joined, models), "indices", "_models").select(
+        "id", "category", "predicted")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -98,10 +98,10 @@ def classify_articles(articles: DataFrame, segmenter: Segmenter, vocabulary: Dat
 
     terms_col = segmenter.title_content_terms(F.col("title"), F.col("content"))
     with_terms = articles.select("*", terms_col.alias("_terms"))
-    ready = scoring.with_models(with_vocabulary(with_terms, vocabulary), models)
-    return ready.select(
-        "id", normalize_code(F.col("ccnc_cat")).alias("category"),
-        scoring.predict_leaves(document_indices(F.col("_terms")), F.col("_models")).alias("predicted"))
+    indexed = with_vocabulary(with_terms, vocabulary).withColumn(
+        "_indices", document_indices(F.col("_terms")))
+    ready = scoring.predict(scoring.with_models(indexed, models), "_indices", "_models")
+    return ready.select("id", normalize_code(F.col("ccnc_cat")).alias("category"), "predicted")
 
 
 def label_test_set_job(spark: SparkSession, testset_chunks: DataFrame, answer_lines: DataFrame,
