@@ -39,3 +39,14 @@ def tokenize(text: Column) -> Column:
 def tokenize_title_content(title: Column, content: Column) -> Column:
     """Title tokens followed by content tokens; the title has no extra weight."""
     return F.concat(tokenize(title), tokenize(content))
+
+
+# Reference SQL (DuckDB) for the lexicon-free tokenisation of distinct article rows.
+TOKENIZE_CORPUS_SQL = r"""
+SELECT id, ccnc_cat,
+       list_concat(
+         regexp_extract_all(coalesce(title, ''), '[\x{4E00}-\x{9FFF}]|(?:[^\P{L}\x{4E00}-\x{9FFF}]|\p{N})+'),
+         regexp_extract_all(coalesce(content, ''), '[\x{4E00}-\x{9FFF}]|(?:[^\P{L}\x{4E00}-\x{9FFF}]|\p{N})+')
+       ) AS tokens
+FROM (SELECT DISTINCT * FROM articles)
+"""

@@ -47,3 +47,15 @@ def feed_delivery_report(feed: DataFrame) -> DataFrame:
             .select("file_name", "n_rows", "n_lines",
                     (F.col("n_rows") - F.col("n_lines")).alias("n_redelivered"), "n_rejected",
                     "first_received_at", "last_received_at"))
+
+
+# Reference SQL (DuckDB): per-file delivery counts.
+FEED_DELIVERY_REPORT_SQL = """
+SELECT file_name, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines,
+       count(*) - count(DISTINCT line_no) AS n_redelivered,
+       count(DISTINCT line_no) FILTER (WHERE NOT good) AS n_rejected,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM (SELECT *, CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END AS good
+      FROM feed_lines)
+GROUP BY file_name
+"""

@@ -144,3 +144,24 @@ def xml_term_rows(articles: DataFrame, segmenter: Segmenter | None = None,
     return articles.select(F.col("doc_key").alias("id"), category.alias("category"),
                            parent_code(category).alias("parent"), "ccnc_label",
                            terms.alias("terms"))
+
+
+# Reference SQL (DuckDB): codes with ASCII dots and their parents, one row per article row.
+NORMALIZE_LABELS_SQL = """
+SELECT id, replace(ccnc_cat, '．', '.') AS category,
+       split_part(replace(ccnc_cat, '．', '.'), '.', 1) AS parent
+FROM articles
+"""
+
+# Reference SQL (DuckDB): ids on two or more article rows.
+DUPLICATE_ARTICLES_SQL = """
+SELECT id, count(*) AS n_rows,
+       count(DISTINCT {'i': id, 't': title, 'c': content, 'k': ccnc_cat, 'l': ccnc_label}) AS n_distinct,
+       coalesce(list_sort(list(DISTINCT replace(ccnc_cat, '．', '.'))
+                          FILTER (WHERE ccnc_cat IS NOT NULL)), []) AS categories,
+       coalesce(len(list(DISTINCT replace(ccnc_cat, '．', '.'))
+                    FILTER (WHERE ccnc_cat IS NOT NULL)) > 1, false) AS conflicting
+FROM articles
+GROUP BY id
+HAVING count(*) >= 2
+"""

@@ -82,3 +82,20 @@ def term_space(doc_tokens: DataFrame, stop_words: DataFrame | None = None) -> Da
         both = both.join(checked_broadcast(stops), "word", "left_anti")
     return (both.groupBy("word")
             .agg(F.sum("d").cast("long").alias("df"), F.sum("t").cast("long").alias("total_tf")))
+
+
+# Reference SQL (DuckDB): df and occurrences of non-stop tokens, each distinct row a document.
+TERM_SPACE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS d,
+         list_concat(
+           regexp_extract_all(coalesce(title, ''), '[\x{4E00}-\x{9FFF}]|(?:[^\P{L}\x{4E00}-\x{9FFF}]|\p{N})+'),
+           regexp_extract_all(coalesce(content, ''), '[\x{4E00}-\x{9FFF}]|(?:[^\P{L}\x{4E00}-\x{9FFF}]|\p{N})+')
+         ) AS tokens
+  FROM (SELECT DISTINCT * FROM articles)
+), toks AS (SELECT d, unnest(tokens) AS word FROM docs)
+SELECT word, count(DISTINCT d) AS df, count(*) AS total_tf
+FROM toks
+WHERE word NOT IN (SELECT word FROM stop_words)
+GROUP BY word
+"""

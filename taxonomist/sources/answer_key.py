@@ -41,3 +41,26 @@ def attach_labels(tests: DataFrame, answers: DataFrame) -> DataFrame:
     joined = tests.join(a, tests["id"] == a["_aid"], "left")
     return joined.select("id", "title", "content", F.col("_code").alias("ccnc_cat"),
                          F.col("_code").alias("ccnc_label"))
+
+
+# Reference SQL (DuckDB): the last valid answer line per id.
+READ_ANSWER_KEY_SQL = r"""
+WITH kept AS (
+  SELECT file_name, line_no, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS f
+  FROM answer_lines
+  WHERE NOT regexp_full_match(line, '\s*')
+), ranked AS (
+  SELECT f, row_number() OVER (PARTITION BY f[1] ORDER BY file_name DESC, line_no DESC) AS r
+  FROM kept WHERE len(f) = 3
+)
+SELECT f[1] AS id, f[2] AS parent, f[3] AS child, f[2] || '.' || f[3] AS category
+FROM ranked WHERE r = 1
+"""
+
+# Reference SQL (DuckDB): answer lines per (parent, child), every line counted.
+ANSWER_KEY_DISTRIBUTION_SQL = r"""
+SELECT f[2] AS parent, f[3] AS child, count(*) AS n_lines
+FROM (SELECT line, string_split(line, chr(9)) AS f FROM answer_lines)
+WHERE NOT regexp_full_match(line, '\s*') AND len(f) >= 3
+GROUP BY 1, 2
+"""

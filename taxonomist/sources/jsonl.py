@@ -49,3 +49,12 @@ def article_json(prefix: str = "") -> F.Column:
 def write_jsonl(articles: DataFrame, path: str) -> None:
     """Write articles as JSON lines, replacing earlier output."""
     articles.select(article_json().alias("value")).write.mode("overwrite").text(path)
+
+
+# Reference SQL (DuckDB): feed lines that are not exactly one JSON object.
+# (DuckDB also accepts NaN and Infinity, which the strict reader rejects.)
+QUARANTINE_BAD_JSON_SQL = """
+SELECT received_at, file_name, line_no, line
+FROM feed_lines
+WHERE NOT (CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
+"""
