@@ -10,7 +10,7 @@ denominators multiply to below 10**(16*FRACTION_GROUPS) give distinct keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
@@ -48,6 +48,26 @@ def ratio_key(p: Column, q: Column) -> Column:
     return F.struct(*ratio_key_columns(p, q))
 
 
+def with_ratio(df: DataFrame, p: Column, q: Column, name: str = "ratio") -> DataFrame:
+    """Adds ``name``: struct(whole, frac0.., p, q) of the exact fraction p/q.
+
+    Each long-division step is its own projection, so p, q and any scalar
+    subquery inside them are evaluated once per row.
+    """
+    out = df.withColumn("_p", exact(p)).withColumn("_q", exact(q))
+    out = out.withColumn("_w", _div(F.col("_p"), F.col("_q")))
+    out = out.withColumn("_r", F.col("_p") - exact(F.col("_w")) * F.col("_q"))
+    fields = [F.col("_w").alias("whole")]
+    for i in range(FRACTION_GROUPS):
+        out = out.withColumn("_s", F.col("_r") * F.lit(_GROUP).cast(EXACT))
+        out = out.withColumn(f"_f{i}", _div(F.col("_s"), F.col("_q")))
+        out = out.withColumn("_r", F.col("_s") - exact(F.col(f"_f{i}")) * F.col("_q"))
+        fields.append(F.col(f"_f{i}").alias(f"frac{i}"))
+    packed = F.struct(*fields, F.col("_p").alias("p"), F.col("_q").alias("q"))
+    temps = ["_p", "_q", "_w", "_r", "_s"] + [f"_f{i}" for i in range(FRACTION_GROUPS)]
+    return out.withColumn(name, packed).drop(*temps)
+
+
 def ratio_sort(key: str, descending: bool = True) -> list[Column]:
     """Sort expressions on the fields of a ratio-key struct column."""
     cols = [F.col(f"{key}.{f}") for f in KEY_FIELDS]

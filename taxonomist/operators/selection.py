@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import checked_broadcast, collected_column
 from taxonomist.functions.ratio import (KEY_FIELDS, log_ratio, pmi_denominator,
-                                        pmi_numerator, ratio_key_columns, ratio_sort)
+                                        pmi_numerator, ratio_sort, with_ratio)
 from taxonomist.functions.text import parent_code
 from taxonomist.operators.terms import MIN_DF, idf_integer
 from taxonomist.session import materialize
@@ -28,10 +28,6 @@ TOP_N = 500
 MAX_CLASSES = 1_000_000
 
 
-def _ratio_struct(p: Column, q: Column) -> Column:
-    return F.struct(*ratio_key_columns(p, q), p.alias("p"), q.alias("q"))
-
-
 def candidate_words(word_counts: DataFrame, min_df: int = MIN_DF) -> DataFrame:
     """(word, df) for words in at least ``min_df`` documents, from a(word, category)."""
     return (word_counts.groupBy("word").agg(F.sum("a").cast("long").alias("df"))
@@ -83,7 +79,8 @@ def term_ancestor_counts(word_counts: DataFrame, postings: DataFrame, classes: D
 def with_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
     p = pmi_numerator(F.col("a"), n_docs)
     q = pmi_denominator(F.col("df"), F.col("n_c"))
-    return grid.withColumn("ratio", _ratio_struct(p, q)).withColumn("pmi", log_ratio(p, q))
+    scored = with_ratio(grid, p, q)
+    return scored.withColumn("pmi", log_ratio(F.col("ratio.p"), F.col("ratio.q")))
 
 
 def term_class_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
@@ -105,12 +102,12 @@ def best_ratio(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
     pairs = hits.join(candidates, "word")
     p = pmi_numerator(F.col("a"), n_docs)
     q = pmi_denominator(F.col("df"), F.col("n_c"))
-    best_hit = (pairs.groupBy("word", "df")
-                .agg(F.max(_ratio_struct(p, q)).alias("hit")))
+    best_hit = (with_ratio(pairs, p, q, "hit").groupBy("word", "df")
+                .agg(F.max("hit").alias("hit")))
     n_min = classes.agg(F.min("n_docs")).scalar()
-    zero = _ratio_struct(F.lit(1).cast("decimal(38,0)"), pmi_denominator(F.col("df"), n_min))
-    return (candidates.join(best_hit, ["word", "df"], "left")
-            .select("word", "df", F.greatest(F.col("hit"), zero).alias("ratio"))
+    smallest = with_ratio(candidates, F.lit(1), pmi_denominator(F.col("df"), n_min), "zero")
+    return (smallest.join(best_hit, ["word", "df"], "left")
+            .select("word", "df", F.greatest(F.col("hit"), F.col("zero")).alias("ratio"))
             .where(F.col("ratio").isNotNull()))
 
 
