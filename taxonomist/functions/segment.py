@@ -62,31 +62,58 @@ def segment_text(text: str | None, lexicon: frozenset, max_len: int) -> list[str
     return out
 
 
-def _bounded_words(df: DataFrame, limit: int, what: str) -> list[str]:
-    n = df.count()
-    if n > limit:
-        raise ValueError(
-            f"{what} has {n} rows, above the broadcast bound of {limit}; "
-            f"raise the bound only if executors can hold it")
-    return [r[0] for r in df.collect()]
+def _word_list(df: DataFrame) -> DataFrame:
+    return df.select("word").where(F.col("word").isNotNull()).distinct()
 
 
 @dataclass
 class Segmenter:
-    """Column functions for lexicon tokens and stop-word-free terms."""
+    """Lexicon tokens and stop-word-free terms of text columns.
+
+    With a lexicon within the broadcast bound, segmentation is a per-row
+    column expression (usable on streams). Above the bound the lexicon stays
+    distributed: ``add_terms`` then shuffle-joins each Han run's candidate
+    substrings against it and cuts each run with only the words found in it.
+    """
 
     spark: SparkSession
     broadcast: object
+    lexicon: DataFrame
+    max_len: int
+    stop_words: frozenset
+
+    @property
+    def distributed(self) -> bool:
+        return self.broadcast is None
+
+    def _udf(self, drop_stop_words: bool):
+        if self.distributed:
+            raise ValueError("the lexicon is above the broadcast bound; use add_terms on a keyed table")
+        return _segment_udf(self.broadcast, drop_stop_words)
 
     def tokens(self, text: Column) -> Column:
-        return _segment_udf(self.broadcast, False)(text)
+        return self._udf(False)(text)
 
     def terms(self, text: Column) -> Column:
-        return _segment_udf(self.broadcast, True)(text)
+        return self._udf(True)(text)
 
     def title_content_terms(self, title: Column, content: Column) -> Column:
         return F.concat(self.terms(title), self.terms(content))
 
+    def add_terms(self, df: DataFrame, key: str, fields: tuple[str, ...] = ("title", "content"),
+                  out: str | None = "terms", drop_stop_words: bool = True) -> DataFrame:
+        """Adds the tokens of ``fields``: one column ``out`` (fields in order) or,
+        with ``out=None``, one ``<field>_tokens`` column per field.
+
+        ``key`` must be non-null and unique per row.
+        """
+        if not self.distributed:
+            udf = self._udf(drop_stop_words)
+            if out is None:
+                return df.select("*", *[udf(F.col(f)).alias(f"{f}_tokens") for f in fields])
+            return df.withColumn(out, F.concat(*[udf(F.col(f)) for f in fields]))
+        return _join_segment(self, df, key, fields, out, drop_stop_words)
+
 
 def _segment_udf(bc, drop_stop_words: bool):
     @F.pandas_udf("array<string>")
@@ -100,23 +127,90 @@ def _segment_udf(bc, drop_stop_words: bool):
     return segment
 
 
+_HAN = "\\x{4E00}-\\x{9FFF}"
+_PIECE_PATTERN = f"[{_HAN}]+|[\\p{{L}}\\p{{N}}&&[^{_HAN}]]+"
+
+
+def _cut_udf(max_len: int):
+    @F.pandas_udf("array<string>")
+    def cut(runs: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([cut_han_run(r, frozenset(f) if f is not None else frozenset(), max_len)
+                          for r, f in zip(runs, found)])
+
+    return cut
+
+
+def _field_tokens(i: int) -> Column:
+    def of_field(p):
+        return p["field"] == i
+
+    return F.flatten(F.transform(F.filter("_parts", of_field), lambda p: p["toks"]))
+
+
+def _join_segment(seg: "Segmenter", df: DataFrame, key: str, fields: tuple[str, ...],
+                  out: str | None, drop_stop_words: bool) -> DataFrame:
+    texts = df.select(key, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("field"), F.coalesce(F.col(f), F.lit("")).alias("text"))
+        for i, f in enumerate(fields)])))
+    pieces = texts.select(key, "field", F.posexplode(
+        F.regexp_extract_all("text", F.lit(_PIECE_PATTERN), 0)).alias("pos", "piece"))
+    is_han = F.col("piece").rlike(f"^[{_HAN}]")
+    han = pieces.where(is_han)
+    starts = han.select(key, "field", "pos", "piece",
+                        F.explode(F.sequence(F.lit(0), F.length("piece") - 1)).alias("i"))
+    sizes = F.sequence(F.lit(2), F.lit(max(seg.max_len, 2)))
+    cands = (starts.select(key, "field", "pos", "piece", "i", F.explode(sizes).alias("l"))
+             .where(F.col("i") + F.col("l") <= F.length("piece"))
+             .select(key, "field", "pos",
+                     F.substring(F.col("piece"), F.col("i") + 1, F.col("l")).alias("word")))
+    found = (cands.join(_word_list(seg.lexicon), "word", "left_semi")
+             .groupBy(key, "field", "pos").agg(F.collect_set("word").alias("found")))
+    cut = (han.join(found, [key, "field", "pos"], "left")
+           .select(key, "field", "pos",
+                   _cut_udf(seg.max_len)(F.col("piece"), F.col("found")).alias("toks")))
+    plain = pieces.where(~is_han).select(key, "field", "pos", F.array("piece").alias("toks"))
+    both = cut.unionByName(plain)
+    if drop_stop_words and seg.stop_words:
+        stops = F.array(*[F.lit(w) for w in sorted(seg.stop_words)])
+        both = both.withColumn("toks", F.filter("toks", lambda t: ~F.array_contains(stops, t)))
+    grouped = both.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("field", "pos", "toks")))
+                                    .alias("_parts"))
+    if out is None:
+        cols = [_field_tokens(i).alias(f"{f}_tokens") for i, f in enumerate(fields)]
+    else:
+        cols = [F.flatten(F.transform("_parts", lambda p: p["toks"])).alias(out)]
+    per_row = grouped.select(key, *cols)
+    joined = df.join(per_row, key, "left")
+    names = [f"{f}_tokens" for f in fields] if out is None else [out]
+    empty = F.array().cast("array<string>")
+    for n in names:
+        joined = joined.withColumn(n, F.coalesce(F.col(n), empty))
+    return joined
+
+
 def make_segmenter(spark: SparkSession, lexicon: DataFrame, stop_words: DataFrame | None,
                    max_lexicon_rows: int = DEFAULT_MAX_LEXICON_ROWS,
                    max_stop_words: int = DEFAULT_MAX_STOP_WORDS) -> Segmenter:
     """Build the segmenter from the lexicon(word) and stop_words(word) tables.
 
     Stop words match exactly as stored: case-sensitive, untrimmed, so an entry
-    with a leading space or a byte-order mark matches no token.
+    with a leading space or a byte-order mark matches no token. The lexicon is
+    broadcast when it has at most ``max_lexicon_rows`` words, else it stays a
+    distributed table (see ``Segmenter.add_terms``).
     """
-    words = _bounded_words(lexicon.select("word").where(F.col("word").isNotNull()).distinct(),
-                           max_lexicon_rows, "lexicon")
-    lex = frozenset(words)
-    max_len = max((len(w) for w in lex), default=0)
+    ship_package(spark)
+    words = _word_list(lexicon)
     stops = frozenset()
     if stop_words is not None:
-        stops = frozenset(_bounded_words(
-            stop_words.select("word").where(F.col("word").isNotNull()).distinct(),
-            max_stop_words, "stop list"))
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast((lex, max_len, stops))
-    return Segmenter(spark, bc)
+        stop_df = _word_list(stop_words)
+        if stop_df.limit(max_stop_words + 1).count() > max_stop_words:
+            raise ValueError(f"stop list above {max_stop_words} entries")
+        stops = frozenset(r[0] for r in stop_df.collect())
+    small = words.limit(max_lexicon_rows + 1).count() <= max_lexicon_rows
+    if small:
+        lex = frozenset(r[0] for r in words.collect())
+        max_len = max((len(w) for w in lex), default=0)
+        bc = spark.sparkContext.broadcast((lex, max_len, stops))
+        return Segmenter(spark, bc, lexicon, max_len, stops)
+    max_len = words.agg(F.max(F.length("word"))).first()[0] or 0
+    return Segmenter(spark, None, lexicon, int(max_len), stops)

@@ -48,16 +48,10 @@ def term_rows(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
 
     Columns: id, category, parent, ccnc_label, row_key, terms.
     """
-    rows = distinct_rows(articles)
+    rows = segmenter.add_terms(distinct_rows(articles), "row_key")
     category = normalize_code(F.col("ccnc_cat"))
-    return rows.select(
-        "id",
-        category.alias("category"),
-        parent_code(category).alias("parent"),
-        "ccnc_label",
-        "row_key",
-        segmenter.title_content_terms(F.col("title"), F.col("content")).alias("terms"),
-    )
+    return rows.select("id", category.alias("category"), parent_code(category).alias("parent"),
+                       "ccnc_label", "row_key", "terms")
 
 
 def corpus_documents(rows: DataFrame) -> DataFrame:
@@ -132,18 +126,14 @@ def duplicate_articles(articles: DataFrame) -> DataFrame:
     return out.withColumn("conflicting", F.size("categories") > 1)
 
 
-def xml_term_rows(articles: DataFrame, segmenter: Segmenter | None = None,
-                  tokens: Column | None = None) -> DataFrame:
+def xml_term_rows(articles: DataFrame, segmenter: Segmenter) -> DataFrame:
     """Rows of a parsed XML corpus, each its own document keyed by ``doc_key``.
 
-    Columns: id (the document key), category, parent, terms.
+    Columns: id (the document key), category, parent, ccnc_label, terms.
     """
-    category = F.col("ccnc_cat")
-    terms = tokens if tokens is not None else segmenter.title_content_terms(
-        F.col("title"), F.col("content"))
-    return articles.select(F.col("doc_key").alias("id"), category.alias("category"),
-                           parent_code(category).alias("parent"), "ccnc_label",
-                           terms.alias("terms"))
+    rows = segmenter.add_terms(articles, "doc_key")
+    return rows.select(F.col("doc_key").alias("id"), F.col("ccnc_cat").alias("category"),
+                       parent_code(F.col("ccnc_cat")).alias("parent"), "ccnc_label", "terms")
 
 
 # Reference SQL (DuckDB): codes with ASCII dots and their parents, one row per article row.

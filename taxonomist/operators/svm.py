@@ -76,7 +76,7 @@ def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int,
         parent_of[row["parent"]] = None
         for leaf in row["children"]:
             parent_of[leaf] = row["parent"]
-    data = materialize(vectors.select("category", "parent", "indices"))
+    data = materialize(vectors.select("category", "parent", "indices")).persist()
     total = data.count()
     under = dict(data.groupBy("parent").count().collect())
     n_rows = {node: (total if par is None else under.get(par, 0)) for node, par in parent_of.items()}
@@ -111,6 +111,7 @@ def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int,
             weights[node] = new
             if done:
                 active.discard(node)
+    data.unpersist()
     rows = [(node, parent_of[node], int(n_rows[node]), [float(v) for v in weights[node]], 0.0)
             for node in sorted(parent_of)]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
@@ -134,7 +135,7 @@ def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str,
     labels = sorted(r[0] for r in labels_df.collect())
     x = F.transform(F.sequence(F.lit(0), F.lit(max(dim - 1, 0))),
                     lambda i: F.coalesce(F.get(F.col(features), i).cast("double"), F.lit(0.0)))
-    data = materialize(base.select(x.alias("x"), F.col(label).alias("label")))
+    data = materialize(base.select(x.alias("x"), F.col(label).alias("label"))).persist()
     n = data.count()
     weights = {c: np.zeros(dim) for c in labels}
     active = set(labels) if n > 0 and dim > 0 else set()
@@ -163,5 +164,6 @@ def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str,
             weights[c] = new
             if done:
                 active.discard(c)
+    data.unpersist()
     out = [(int(c), int(n), [float(v) for v in weights[c]], 0.0) for c in labels]
     return spark.createDataFrame(out, "label int, n bigint, weights array<double>, intercept double")

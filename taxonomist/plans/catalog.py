@@ -44,17 +44,16 @@ def tokenize_corpus(spark: SparkSession, d: str) -> DataFrame:
 def segment_with_lexicon(spark: SparkSession, d: str) -> DataFrame:
     (lexicon,) = _tables(spark, d, "lexicon")
     seg = make_segmenter(spark, lexicon, None)
-    rows = corpus.distinct_rows(read_articles(spark, d))
-    return rows.select("id", "ccnc_cat", seg.tokens(F.col("title")).alias("title_tokens"),
-                       seg.tokens(F.col("content")).alias("content_tokens"))
+    rows = seg.add_terms(corpus.distinct_rows(read_articles(spark, d)), "row_key", out=None,
+                         drop_stop_words=False)
+    return rows.select("id", "ccnc_cat", "title_tokens", "content_tokens")
 
 
 def remove_stop_words(spark: SparkSession, d: str) -> DataFrame:
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     seg = make_segmenter(spark, lexicon, stops)
-    rows = corpus.distinct_rows(read_articles(spark, d))
-    return rows.select("id", "ccnc_cat",
-                       seg.title_content_terms(F.col("title"), F.col("content")).alias("tokens"))
+    rows = seg.add_terms(corpus.distinct_rows(read_articles(spark, d)), "row_key", out="tokens")
+    return rows.select("id", "ccnc_cat", "tokens")
 
 
 # --- corpus -------------------------------------------------------------------------

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -42,20 +43,30 @@ def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers (once per session).
 
     Python UDFs of the library refer to its modules, so executors need the
-    package: it is zipped on the driver and distributed with ``addPyFile``.
+    package: it is zipped in memory, written into the shared checkpoint
+    folder and distributed with ``addPyFile``.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None or spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = os.path.join(tempfile.mkdtemp(prefix="taxonomist-pkg-"), "taxonomist.zip")
-    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(out)
+    target = f"{checkpoint_root(spark)}/packages/taxonomist-{uuid.uuid4().hex[:12]}.zip"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(buf.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")
 
 
