@@ -268,10 +268,7 @@ def attach_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def xml_to_jsonl(spark: SparkSession, d: str) -> DataFrame:
     arts = xml.read_news_xml(read_table(spark, d, "xml_corpus"))
-    out = work_dir(spark, "xml_to_jsonl")
-    lines = arts.select("id", jsonl.article_json().alias("line"))
-    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(out)
-    return lines
+    return jsonl.xml_to_jsonl(arts, work_dir(spark, "xml_to_jsonl"))
 
 
 def export_labeled_corpus(spark: SparkSession, d: str) -> DataFrame:

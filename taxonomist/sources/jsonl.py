@@ -41,14 +41,34 @@ def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     return good_articles(parse_lines(lines), keep=())
 
 
-def article_json(prefix: str = "") -> F.Column:
-    """One JSON object with the five string fields; null fields are omitted."""
-    return F.to_json(F.struct(*[F.col(prefix + f).alias(f) for f in ARTICLE_FIELDS]))
+QUOTED_FIELDS = ("title", "content", "ccnc_label")
 
 
-def write_jsonl(articles: DataFrame, path: str) -> None:
+def article_json(prefix: str = "", single_quotes: bool = False) -> F.Column:
+    """One JSON object with the five string fields; null fields are omitted.
+
+    Quotes, backslashes and control characters are escaped. ``single_quotes``
+    optionally rewrites double quotes in title, content and label to single
+    quotes first, for consumers of older files that did so.
+    """
+    def field(f):
+        c = F.col(prefix + f)
+        return F.translate(c, '"', "'") if single_quotes and f in QUOTED_FIELDS else c
+
+    return F.to_json(F.struct(*[field(f).alias(f) for f in ARTICLE_FIELDS]))
+
+
+def write_jsonl(articles: DataFrame, path: str, single_quotes: bool = False) -> None:
     """Write articles as JSON lines, replacing earlier output."""
-    articles.select(article_json().alias("value")).write.mode("overwrite").text(path)
+    (articles.select(article_json(single_quotes=single_quotes).alias("value"))
+     .write.mode("overwrite").text(path))
+
+
+def xml_to_jsonl(articles: DataFrame, path: str, single_quotes: bool = False) -> DataFrame:
+    """Write parsed XML articles as JSON-lines files; returns (id, line)."""
+    lines = articles.select("id", article_json(single_quotes=single_quotes).alias("line"))
+    lines.select(F.col("line").alias("value")).write.mode("overwrite").text(path)
+    return lines
 
 
 # Reference SQL (DuckDB): feed lines that are not exactly one JSON object.
