@@ -175,3 +175,23 @@ def top_term_class_pairs(pmi_grid: DataFrame, k: int = TOP_N) -> DataFrame:
 
 
 __all__ = ["KEY_FIELDS", "TOP_N", "best_ratio", "build_vocabulary", "term_max_pmi"]
+
+
+def vocabulary_by_class(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
+                        k: int = 20, min_df: int = MIN_DF) -> DataFrame:
+    """The k best candidate words of each class by exact ratio (a > 0), ties by word.
+
+    ``row_number() <= k`` over a window per class is planned with a partial
+    group limit before the shuffle, so a large class sends at most k rows per
+    task.
+    """
+    candidates = candidate_words(word_counts, min_df)
+    nodes = classes.select(F.col("node").alias("category"), F.col("n_docs").alias("n_c"))
+    pairs = word_counts.join(checked_broadcast(nodes), "category").join(candidates, "word")
+    p = pmi_numerator(F.col("a"), n_docs)
+    q = pmi_denominator(F.col("df"), F.col("n_c"))
+    scored = with_ratio(pairs.withColumnRenamed("category", "node"), p, q)
+    rank = Window.partitionBy("node").orderBy(*_order("ratio", "word"))
+    top = scored.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+    return top.select("node", (F.col("rank") - 1).cast("int").alias("rank"), "word", "a", "df",
+                      log_ratio(F.col("ratio.p"), F.col("ratio.q")).alias("score"))

@@ -153,6 +153,12 @@ def build_vocabulary(spark: SparkSession, d: str) -> DataFrame:
     return _model(spark, d).vocabulary
 
 
+def vocabulary_by_class(spark: SparkSession, d: str) -> DataFrame:
+    """The 20 best words of each class, to inspect what each category model relies on."""
+    m = _model(spark, d)
+    return selection.vocabulary_by_class(m.word_counts, m.classes, m.n)
+
+
 def term_ancestor_counts(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
     return selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
