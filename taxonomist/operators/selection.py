@@ -77,10 +77,10 @@ def term_ancestor_counts(word_counts: DataFrame, postings: DataFrame, classes: D
 
 
 def with_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
-    p = pmi_numerator(F.col("a"), n_docs)
-    q = pmi_denominator(F.col("df"), F.col("n_c"))
-    scored = with_ratio(grid, p, q)
-    return scored.withColumn("pmi", log_ratio(F.col("ratio.p"), F.col("ratio.q")))
+    """Adds the exact numerator ``_p``, denominator ``_q`` and ``pmi`` = ln(_p/_q)."""
+    scored = (grid.withColumn("_p", pmi_numerator(F.col("a"), n_docs))
+              .withColumn("_q", pmi_denominator(F.col("df"), F.col("n_c"))))
+    return scored.withColumn("pmi", log_ratio(F.col("_p"), F.col("_q")))
 
 
 def term_class_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
@@ -88,27 +88,47 @@ def term_class_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
 
 
 def term_ancestor_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
+    """word, node, df, idf, score; ``_p`` and ``_q`` keep the exact ratio for ranking."""
     return (with_pmi(grid, n_docs)
             .select("word", "node", "df", idf_integer(n_docs, F.col("df")).alias("idf"),
-                    F.col("pmi").alias("score"), "ratio"))
+                    F.col("pmi").alias("score"), "_p", "_q"))
+
+
+# Doubles carry the ratio to within a few units of 2**-53; pairs within this
+# relative distance of a maximum are re-ranked exactly.
+NEAR = 1e-9
+
+
+def double_ratio(p: Column, q: Column) -> Column:
+    return p.cast("double") / q.cast("double")
 
 
 def best_ratio(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
                min_df: int = MIN_DF) -> DataFrame:
-    """(word, df, ratio) with each candidate's best exact ratio over all classes."""
+    """(word, df, ratio) with each candidate's best exact ratio over all classes.
+
+    Pairs are first ranked by their double-precision ratio; only pairs within
+    ``NEAR`` of their word's best double are compared exactly, which keeps
+    decimal arithmetic off almost every row. A word with any class hit beats
+    the zero-count term of the smallest class ((N+1)(df*n_min+1) >= df*n_c+1
+    since N*n_min >= n_c), so that term is only computed for words with no hit.
+    """
     candidates = candidate_words(word_counts, min_df)
     nodes = classes.select(F.col("node").alias("category"), F.col("n_docs").alias("n_c"))
     hits = word_counts.join(checked_broadcast(nodes), "category")
-    pairs = hits.join(candidates, "word")
     p = pmi_numerator(F.col("a"), n_docs)
     q = pmi_denominator(F.col("df"), F.col("n_c"))
-    best_hit = (with_ratio(pairs, p, q, "hit").groupBy("word", "df")
+    pairs = hits.join(candidates, "word").withColumn("_r", double_ratio(p, q))
+    best_double = F.max("_r").over(Window.partitionBy("word"))
+    near = pairs.withColumn("_rmax", best_double).where(F.col("_r") >= F.col("_rmax") * (1 - NEAR))
+    best_hit = (with_ratio(near, p, q, "hit").groupBy("word", "df")
                 .agg(F.max("hit").alias("hit")))
+    joined = candidates.join(best_hit, ["word", "df"], "left")
     n_min = classes.agg(F.min("n_docs")).scalar()
-    smallest = with_ratio(candidates, F.lit(1), pmi_denominator(F.col("df"), n_min), "zero")
-    return (smallest.join(best_hit, ["word", "df"], "left")
-            .select("word", "df", F.greatest(F.col("hit"), F.col("zero")).alias("ratio"))
-            .where(F.col("ratio").isNotNull()))
+    with_hit = joined.where(F.col("hit").isNotNull()).select("word", "df", F.col("hit").alias("ratio"))
+    no_hit = with_ratio(joined.where(F.col("hit").isNull()), F.lit(1),
+                        pmi_denominator(F.col("df"), n_min)).select("word", "df", "ratio")
+    return with_hit.unionByName(no_hit).where(F.col("ratio.q").isNotNull())
 
 
 def term_max_pmi(best: DataFrame) -> DataFrame:
@@ -167,9 +187,16 @@ def assign_feature_index(best: DataFrame) -> DataFrame:
 
 
 def top_term_class_pairs(pmi_grid: DataFrame, k: int = TOP_N) -> DataFrame:
-    """The k best (word, class) pairs; a word may appear for several classes."""
+    """The k best (word, class) pairs; a word may appear for several classes.
+
+    A first top-k by the double ratio gives the k-th best value; only rows
+    within ``NEAR`` of it or above are ranked exactly, then cut to k.
+    """
+    r = double_ratio(F.col("_p"), F.col("_q"))
+    kth = pmi_grid.select(r.alias("_r")).orderBy(F.desc("_r")).limit(k).agg(F.min("_r")).scalar()
+    near = pmi_grid.where(r >= kth * (1 - NEAR))
     order = _order("ratio", "word", "node")
-    top = pmi_grid.orderBy(*order).limit(k)
+    top = with_ratio(near, F.col("_p"), F.col("_q")).orderBy(*order).limit(k)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"),
                       "word", "node", "df", "idf", "score")
 

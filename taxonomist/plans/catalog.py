@@ -167,7 +167,7 @@ def term_ancestor_counts(spark: SparkSession, d: str) -> DataFrame:
 def term_ancestor_pmi(spark: SparkSession, d: str) -> DataFrame:
     m = _model(spark, d)
     grid = selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
-    return selection.term_ancestor_pmi(grid, m.n).drop("ratio")
+    return selection.term_ancestor_pmi(grid, m.n).drop("_p", "_q")
 
 
 def top_term_class_pairs(spark: SparkSession, d: str) -> DataFrame:

@@ -61,3 +61,14 @@ def test_single_quote_option(spark):
     plain = arts.select(jsonl.article_json().alias("l")).first().l
     single = arts.select(jsonl.article_json(single_quotes=True).alias("l")).first().l
     assert '\\"b\\"' in plain and "a 'b'" in single and "x 'y'" in single
+
+
+def test_no_classes_no_vocabulary(spark):
+    # Made-up articles whose codes have no dot, so no class exists.
+    arts = spark.createDataFrame([(str(i), "wheat farm", "harvest", "14", None) for i in range(4)],
+                                 "id string, title string, content string, ccnc_cat string, ccnc_label string")
+    empty = spark.createDataFrame([], "word string")
+    m = CorpusModel.from_tables(spark, arts, empty, empty)
+    assert m.classes.count() == 0
+    assert m.best.count() == 0
+    assert m.vocabulary.count() == 0
