@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import checked_broadcast, collected_column
-from taxonomist.functions.ratio import (KEY_FIELDS, log_ratio, pmi_denominator,
+from taxonomist.functions.ratio import (log_ratio, pmi_denominator,
                                         pmi_numerator, ratio_sort, with_ratio)
 from taxonomist.functions.text import parent_code
 from taxonomist.operators.terms import MIN_DF, idf_integer
@@ -201,8 +201,6 @@ def top_term_class_pairs(pmi_grid: DataFrame, k: int = TOP_N) -> DataFrame:
                       "word", "node", "df", "idf", "score")
 
 
-__all__ = ["KEY_FIELDS", "TOP_N", "best_ratio", "build_vocabulary", "term_max_pmi"]
-
 
 def vocabulary_by_class(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
                         k: int = 20, min_df: int = MIN_DF) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter
-from taxonomist.functions.text import tokenize, tokenize_title_content
+from taxonomist.functions.text import tokenize_title_content
 from taxonomist.operators import approx, corpus, scoring, selection, taxonomy, terms, vectors
 from taxonomist.operators.svm import train_dense_one_vs_rest
 from taxonomist.plans import jobs
@@ -455,5 +455,3 @@ def stream_prediction_counts(spark: SparkSession, d: str) -> DataFrame:
     feed_stream.run_to_end(q)
     return spark.read.parquet(f"{root}/out/prediction_counts")
 
-
-__all__ = ["tokenize"]

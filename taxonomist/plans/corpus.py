@@ -108,6 +108,12 @@ class CorpusModel:
     def binary_vectors(self) -> DataFrame:
         return vectors.binary_vectors(self.documents, self.postings, self.vocabulary)
 
+    def release(self) -> None:
+        """Drop the cached tables of this corpus once its outputs are stored."""
+        for name in ("documents", "classes", "word_counts", "vocabulary", "taxonomy"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     @cached_property
     def models(self) -> DataFrame:
         return train_hierarchy(self.binary_vectors, self.taxonomy, self.vocabulary_size)

@@ -16,7 +16,7 @@ from taxonomist.functions.segment import Segmenter, make_segmenter
 from taxonomist.functions.text import parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
 from taxonomist.operators import scoring, selection, terms
-from taxonomist.operators.vectors import vocabulary_size
+from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.sources import answer_key, artifacts, jsonl, xml
 from taxonomist.session import materialize
@@ -57,6 +57,7 @@ def generate_space_job(spark: SparkSession, articles: DataFrame, lexicon: DataFr
                                     min_df=min_df, top_n=top_n)
     artifacts.write_class_counts(model.classes, paths.class_counts_text, paths.class_counts_table)
     artifacts.write_vocabulary(model.vocabulary, paths.vocabulary_text, paths.vocabulary_table)
+    model.release()
     return spark.read.parquet(paths.vocabulary_table)
 
 
@@ -72,7 +73,8 @@ def train_model_job(spark: SparkSession, articles: DataFrame, lexicon: DataFrame
     model = CorpusModel.from_tables(spark, articles, lexicon, stop_words,
                                     vocabulary=vocab, classes=classes)
     artifacts.save_models(model.models, models_dir)
-    return artifacts.load_models(spark, models_dir, model.taxonomy)
+    model.release()
+    return artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
 
 
 def with_vocabulary(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -127,8 +129,6 @@ def classify_job(spark: SparkSession, test_articles: DataFrame, lexicon: DataFra
     paths = SpacePaths(space_dir)
     vocab = spark.read.parquet(paths.vocabulary_table)
     classes = spark.read.parquet(paths.class_counts_table)
-    from taxonomist.operators.taxonomy import taxonomy_from_class_codes
-
     models, missing = artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
     segmenter = make_segmenter(spark, lexicon, stop_words)
     predictions = classify_articles(test_articles, segmenter, vocab, models)
@@ -207,7 +207,3 @@ def build_vocabulary_from_xml(spark: SparkSession, chunks: DataFrame, lexicon: D
                               stop_words: DataFrame) -> DataFrame:
     return xml_corpus_model(spark, chunks, lexicon, stop_words).vocabulary
 
-
-__all__ = ["generate_space_job", "train_model_job", "label_test_set_job", "classify_job",
-           "corpus_statistics_job", "term_space_job", "answer_key_statistics_job",
-           "local_feature_selection_job", "build_vocabulary_from_xml", "vocabulary_size"]

@@ -4,7 +4,6 @@ text, and the distributed-lexicon path against the broadcast one."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter, segment_text
 from taxonomist.operators import corpus
