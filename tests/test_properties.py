@@ -72,3 +72,18 @@ def test_no_classes_no_vocabulary(spark):
     assert m.classes.count() == 0
     assert m.best.count() == 0
     assert m.vocabulary.count() == 0
+
+
+def test_reloaded_models_predict_the_same(spark, tables, scratch):
+    from taxonomist.sources import artifacts
+
+    arts, lexicon, stops = tables
+    m = CorpusModel.from_tables(spark, arts, lexicon, stops)
+    artifacts.save_models(m.models, f"{scratch}/models")
+    loaded, missing = artifacts.load_models(spark, f"{scratch}/models", m.taxonomy)
+    assert missing.count() == 0
+    a = {(r.id, r.category): list(r.predicted) for r in
+         scoring.classify_documents(m.documents, m.binary_vectors, m.models).collect()}
+    b = {(r.id, r.category): list(r.predicted) for r in
+         scoring.classify_documents(m.documents, m.binary_vectors, loaded).collect()}
+    assert a == b
