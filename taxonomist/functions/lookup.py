@@ -8,6 +8,8 @@ a plain shuffle join instead, or an error where no other plan exists.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +46,20 @@ def lookup_map_column(df: DataFrame, key: str, value: Column, limit: int, what:
     """A scalar subquery map ``key -> value`` over a checked-small table."""
     require_bounded(df, limit, what)
     return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), value)))).scalar()
+
+
+def json_literal(value, schema: str) -> Column:
+    """A model-sized Python value as one constant expression of ``schema``.
+
+    ``from_json`` of a constant string is folded into a single literal by the
+    optimizer, so higher-order functions read it in place and no row carries a
+    copy. Doubles survive the trip exactly (shortest round-trip decimal form).
+    """
+    return F.from_json(F.lit(json.dumps(value, allow_nan=False)), schema)
+
+
+def collected_literal(df: DataFrame, cols: list[str], schema: str, limit: int, what: str) -> Column:
+    """The rows of a checked-small table as a literal array of structs."""
+    require_bounded(df, limit, what)
+    rows = [{c: r[c] for c in cols} for r in df.select(*cols).collect()]
+    return json_literal(rows, f"array<struct<{schema}>>")

@@ -2,9 +2,10 @@
 
 A document receives every leaf accepted by its own model *and* by its
 parent's model; several parents may fire, a parent alone yields nothing and
-a missing model rejects. The model table (one row per taxonomy node) reaches
-the tasks as one scalar subquery value, so classification is a per-row
-expression: no shuffle, no Python, and usable unchanged on a stream.
+a missing model rejects. The model table (one row per taxonomy node, checked
+small) reaches the tasks as one constant, read in place by the higher-order
+functions, so classification is a per-row expression: no shuffle, no Python,
+no per-row copy of the weights, and usable unchanged on a stream.
 """
 
 from __future__ import annotations
@@ -12,17 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import collected_column
+from taxonomist.functions.lookup import collected_literal
 from taxonomist.operators.svm import sparse_margin
 from taxonomist.operators.vectors import doc_join
 
 MAX_MODELS = 1_000_000
 
 
+MODEL_STRUCT = "node:string,parent:string,weights:array<double>,intercept:double"
+
+
 def models_column(models: DataFrame) -> Column:
-    """All models as one array<struct<node, parent, weights, intercept>> value."""
-    return collected_column(models, F.struct("node", "parent", "weights", "intercept"),
-                            MAX_MODELS, "model table")
+    """All models as one constant array<struct<node, parent, weights, intercept>>."""
+    return collected_literal(models, ["node", "parent", "weights", "intercept"], MODEL_STRUCT,
+                             MAX_MODELS, "model table")
 
 
 def _accepts(m: Column, indices: Column) -> Column:
@@ -45,13 +49,13 @@ def gate_leaves(accepted: Column) -> Column:
     return F.array_sort(F.transform(kids, lambda a: a["node"]))
 
 
-def predict(df: DataFrame, indices: str, models: str, out: str = "predicted") -> DataFrame:
+def predict(df: DataFrame, indices: str, models: Column, out: str = "predicted") -> DataFrame:
     """Adds ``out``: the hierarchically gated leaves of each row.
 
-    Margins are evaluated in one projection and gated in the next, so no
-    margin is computed twice.
+    ``models`` is the constant of ``models_column``. Margins are evaluated in
+    one projection and gated in the next, so no margin is computed twice.
     """
-    staged = df.withColumn("_accepted", accepted_models(F.col(indices), F.col(models)))
+    staged = df.withColumn("_accepted", accepted_models(F.col(indices), models))
     return staged.withColumn(out, gate_leaves(F.col("_accepted"))).drop("_accepted")
 
 
@@ -60,25 +64,22 @@ def predict_leaves(indices: Column, models: Column) -> Column:
     return gate_leaves(accepted_models(indices, models))
 
 
-def with_models(df: DataFrame, models: DataFrame, name: str = "_models") -> DataFrame:
-    """Attach the model set as a column (higher-order functions cannot hold subqueries)."""
-    return df.withColumn(name, models_column(models))
-
-
 def score_documents(vectors: DataFrame, models: DataFrame) -> DataFrame:
     """Margin and accept decision of every model for every vectorised document."""
-    ex = with_models(vectors, models).select("id", "category", "indices",
-                                            F.explode("_models").alias("m"))
-    margin = sparse_margin(F.col("indices"), F.col("m.weights")) + F.col("m.intercept")
-    return ex.select("id", "category", F.col("m.node").alias("node"), margin.alias("margin"),
-                     (F.round(margin, 9) > 0).alias("accepted"))
+    def scored(m):
+        margin = sparse_margin(F.col("indices"), m["weights"]) + m["intercept"]
+        return F.struct(m["node"].alias("node"), margin.alias("margin"))
+
+    ex = vectors.select("id", "category",
+                        F.explode(F.transform(models_column(models), scored)).alias("s"))
+    return ex.select("id", "category", "s.node", "s.margin",
+                     (F.round(F.col("s.margin"), 9) > 0).alias("accepted"))
 
 
 def classify_documents(docs: DataFrame, vectors: DataFrame, models: DataFrame) -> DataFrame:
     """One row per document: id, category and its predicted leaves."""
     joined = doc_join(docs.select("id", "category"), vectors.select("id", "category", "indices"))
-    return predict(with_models(joined, models), "indices", "_models").select(
-        "id", "category", "predicted")
+    return predict(joined, "indices", models_column(models)).select("id", "category", "predicted")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import checked_broadcast, collected_column
+from taxonomist.functions.lookup import checked_broadcast, json_literal, require_bounded
 from taxonomist.functions.ratio import (log_ratio, pmi_denominator,
                                         pmi_numerator, ratio_sort, with_ratio)
 from taxonomist.functions.text import parent_code
@@ -35,8 +35,9 @@ def candidate_words(word_counts: DataFrame, min_df: int = MIN_DF) -> DataFrame:
 
 
 def _class_array(classes: DataFrame) -> Column:
-    return collected_column(classes, F.struct("node", F.col("n_docs").alias("n_c")),
-                            MAX_CLASSES, "class table")
+    require_bounded(classes, MAX_CLASSES, "class table")
+    rows = [{"node": r.node, "n_c": int(r.n_docs)} for r in classes.select("node", "n_docs").collect()]
+    return json_literal(rows, "array<struct<node:string,n_c:bigint>>")
 
 
 def class_grid(candidates: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:

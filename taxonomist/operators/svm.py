@@ -8,9 +8,11 @@ start), for labels y in {-1, +1} and the n rows of one model::
     stop after t >= 2 when |w' - w| < 0.001 * max(|w'|, 1), keeping w'
 
 Every iteration is one distributed pass over the examples for *all* models
-still running: the current weights travel to the tasks as a scalar subquery
-(model-sized: nodes x vocabulary), each task emits partial gradient sums per
-(model, feature), and only those sums reach the driver for the update.
+still running: the current weights travel to the tasks as one constant
+(model-sized: nodes x vocabulary, at most ``MAX_MODEL_CELLS`` doubles), read
+in place by the higher-order functions so examples carry only (node, y,
+margin); each task emits partial gradient sums per (model, feature), and only
+those sums reach the driver for the update.
 With 0/1 features the gradient sums are integers, so the result does not
 depend on partitioning.
 """
@@ -20,17 +22,17 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import require_bounded
+from taxonomist.functions.lookup import json_literal, require_bounded
 from taxonomist.session import materialize
 
 ITERATIONS = 10
 STEP = 1.0
 REG = 0.01
 TOLERANCE = 0.001
-MAX_MODEL_CELLS = 200_000_000
+MAX_MODEL_CELLS = 5_000_000
 MODEL_SCHEMA = "node string, parent string, n bigint, weights array<double>, intercept double"
 
 
@@ -43,12 +45,12 @@ def _converged(w_new: np.ndarray, w_old: np.ndarray) -> bool:
     return float(np.linalg.norm(w_new - w_old)) < TOLERANCE * max(float(np.linalg.norm(w_new)), 1.0)
 
 
-def _weights_column(spark: SparkSession, state: dict, dim: int, extra: dict) -> Column:
-    rows = [(node, extra[node], [float(v) for v in w]) for node, w in state.items()]
-    table = spark.createDataFrame(rows, "node string, parent string, w array<double>")
-    if len(rows) * max(dim, 1) > MAX_MODEL_CELLS:
+def _weights_literal(state: dict, dim: int, extra: dict) -> Column:
+    if len(state) * max(dim, 1) > MAX_MODEL_CELLS:
         raise ValueError("model set too large to ship to tasks")
-    return table.agg(F.collect_list(F.struct("node", "parent", "w"))).scalar()
+    rows = [{"node": node, "parent": extra[node], "w": [float(v) for v in w]}
+            for node, w in state.items()]
+    return json_literal(rows, "array<struct<node:string,parent:string,w:array<double>>>")
 
 
 def sparse_margin(indices: Column, weights: Column) -> Column:
@@ -85,19 +87,18 @@ def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int,
     for t in range(1, iterations + 1):
         if not active:
             break
-        models = _weights_column(spark, {k: weights[k] for k in sorted(active)}, dim, parent_of)
-        ex = data.withColumn("_models", models).select(
-            "indices",
-            F.explode(F.filter("_models", lambda m: m["parent"].isNull()
-                               | (m["parent"] == F.col("parent")))).alias("m"),
-            "category", "parent")
-        y = (F.when(F.col("m.parent").isNull(),
-                    F.when(F.coalesce(F.col("parent") == F.col("m.node"), F.lit(False)), 1)
-                    .otherwise(-1))
-             .otherwise(F.when(F.coalesce(F.col("category") == F.col("m.node"), F.lit(False)), 1)
-                        .otherwise(-1)))
-        ex = ex.select("indices", F.col("m.node").alias("node"), y.alias("y"),
-                       sparse_margin(F.col("indices"), F.col("m.w")).alias("margin"))
+        models = _weights_literal({k: weights[k] for k in sorted(active)}, dim, parent_of)
+
+        def example(m):
+            own = F.when(m["parent"].isNull(), F.col("parent")).otherwise(F.col("category"))
+            y = F.when(F.coalesce(own == m["node"], F.lit(False)), 1).otherwise(-1)
+            return F.struct(m["node"].alias("node"), y.alias("y"),
+                            sparse_margin(F.col("indices"), m["w"]).alias("margin"))
+
+        applicable = F.filter(models, lambda m: m["parent"].isNull()
+                              | (m["parent"] == F.col("parent")))
+        ex = data.select("indices", F.explode(F.transform(applicable, example)).alias("e"))
+        ex = ex.select("indices", "e.node", "e.y", "e.margin")
         grads = (ex.where(hinge_active(F.col("y"), F.col("margin")))
                  .select("node", "y", F.explode("indices").alias("idx"))
                  .groupBy("node", "idx").agg(F.sum("y").alias("g"))
@@ -142,15 +143,19 @@ def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str,
     for t in range(1, iterations + 1):
         if not active:
             break
-        table = spark.createDataFrame(
-            [(int(c), [float(v) for v in weights[c]]) for c in sorted(active)],
-            "c int, w array<double>")
-        models = table.agg(F.collect_list(F.struct("c", "w"))).scalar()
-        ex = data.withColumn("_models", models).select("x", "label", F.explode("_models").alias("m"))
-        y = F.when(F.coalesce(F.col("label") == F.col("m.c"), F.lit(False)), 1.0).otherwise(-1.0)
-        margin = F.aggregate(F.zip_with(F.col("m.w"), F.col("x"), lambda a, b: a * b),
-                             F.lit(0.0), lambda s, v: s + v)
-        ex = ex.select("x", F.col("m.c").alias("c"), y.alias("y"), margin.alias("margin"))
+        if len(active) * max(dim, 1) > MAX_MODEL_CELLS:
+            raise ValueError("model set too large to ship to tasks")
+        models = json_literal([{"c": int(c), "w": [float(v) for v in weights[c]]}
+                               for c in sorted(active)], "array<struct<c:int,w:array<double>>>")
+
+        def example(m):
+            y = F.when(F.coalesce(F.col("label") == m["c"], F.lit(False)), 1.0).otherwise(-1.0)
+            margin = F.aggregate(F.zip_with(m["w"], F.col("x"), lambda a, b: a * b),
+                                 F.lit(0.0), lambda s, v: s + v)
+            return F.struct(m["c"].alias("c"), y.alias("y"), margin.alias("margin"))
+
+        ex = data.select("x", F.explode(F.transform(models, example)).alias("e"))
+        ex = ex.select("x", "e.c", "e.y", "e.margin")
         grads = (ex.where(hinge_active(F.col("y"), F.col("margin")))
                  .select("c", array_to_vector(F.transform("x", lambda v: v * F.col("y"))).alias("v"))
                  .groupBy("c").agg(Summarizer.sum(F.col("v")).alias("g"))

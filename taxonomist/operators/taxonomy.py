@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import checked_broadcast, collected_column
+from taxonomist.functions.lookup import checked_broadcast, json_literal, require_bounded
 
 MAX_NODES = 1_000_000
 
@@ -45,7 +45,8 @@ def filter_subtree(vectors: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def parent_examples(vectors: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Every (parent node, document): label 1 when the document is under it."""
-    nodes = collected_column(taxonomy, F.col("parent"), MAX_NODES, "taxonomy")
+    require_bounded(taxonomy, MAX_NODES, "taxonomy")
+    nodes = json_literal([r.parent for r in taxonomy.select("parent").collect()], "array<string>")
     ex = vectors.select("*", F.explode(nodes).alias("node"))
     label = F.coalesce((F.col("parent") == F.col("node")), F.lit(False)).cast("int")
     return ex.select("node", "id", "category", label.alias("label"), F.lit(1).alias("level"))

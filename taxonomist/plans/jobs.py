@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import Segmenter, make_segmenter
-from taxonomist.functions.text import parent_code, tokenize_title_content
+from taxonomist.functions.lookup import json_literal, require_bounded
+from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
 from taxonomist.operators import scoring, selection, terms
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
@@ -77,32 +78,32 @@ def train_model_job(spark: SparkSession, articles: DataFrame, lexicon: DataFrame
     return artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
 
 
-def with_vocabulary(df: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Attach the vocabulary (at most k words) as two columns: words and a lookup map."""
-    return (df.withColumn("_vocab_words", vocabulary.agg(F.collect_list("word")).scalar())
-            .withColumn("_vocab_map", vocabulary.agg(
-                F.map_from_entries(F.collect_list(F.struct("word", "idx")))).scalar()))
+def vocabulary_literals(vocabulary: DataFrame, limit: int = 10_000_000):
+    """(words, word -> idx map) of a vocabulary as constants (it has at most k words)."""
+    require_bounded(vocabulary, limit, "vocabulary")
+    rows = vocabulary.select("word", "idx").collect()
+    words = json_literal([r.word for r in rows], "array<string>")
+    lookup = json_literal({r.word: int(r.idx) for r in rows}, "map<string,int>")
+    return words, lookup
 
 
-def document_indices(terms_col):
+def document_indices(terms_col: Column, words: Column, lookup: Column) -> Column:
     """Per-row 0/1 vector of a term array: ascending vocabulary indices.
 
-    Needs the columns of ``with_vocabulary``; no shuffle, so it also serves streams.
+    A per-row expression over constants; no shuffle, so it also serves streams.
     """
-    present = F.array_intersect(terms_col, F.col("_vocab_words"))
-    return F.array_sort(F.transform(present, lambda w: F.element_at(F.col("_vocab_map"), w)))
+    present = F.array_intersect(terms_col, words)
+    return F.array_sort(F.transform(present, lambda w: F.element_at(lookup, w)))
 
 
 def classify_articles(articles: DataFrame, segmenter: Segmenter, vocabulary: DataFrame,
                       models: DataFrame) -> DataFrame:
     """Each article row is one document: id, category and predicted leaves."""
-    from taxonomist.functions.text import normalize_code
-
     terms_col = segmenter.title_content_terms(F.col("title"), F.col("content"))
-    with_terms = articles.select("*", terms_col.alias("_terms"))
-    indexed = with_vocabulary(with_terms, vocabulary).withColumn(
-        "_indices", document_indices(F.col("_terms")))
-    ready = scoring.predict(scoring.with_models(indexed, models), "_indices", "_models")
+    words, lookup = vocabulary_literals(vocabulary)
+    indexed = (articles.select("*", terms_col.alias("_terms"))
+               .withColumn("_indices", document_indices(F.col("_terms"), words, lookup)))
+    ready = scoring.predict(indexed, "_indices", scoring.models_column(models))
     return ready.select("id", normalize_code(F.col("ccnc_cat")).alias("category"), "predicted")
 
 
