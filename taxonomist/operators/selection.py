@@ -112,7 +112,7 @@ def best_ratio(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
     ``NEAR`` of their word's best double are compared exactly, which keeps
     decimal arithmetic off almost every row. A word with any class hit beats
     the zero-count term of the smallest class ((N+1)(df*n_min+1) >= df*n_c+1
-    since N*n_min >= n_c), so that term is only computed for words with no hit.
+    since N*n_min >= n_c), so that term only fills in for words with no hit.
     """
     candidates = candidate_words(word_counts, min_df)
     nodes = classes.select(F.col("node").alias("category"), F.col("n_docs").alias("n_c"))
@@ -126,10 +126,9 @@ def best_ratio(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
                 .agg(F.max("hit").alias("hit")))
     joined = candidates.join(best_hit, ["word", "df"], "left")
     n_min = classes.agg(F.min("n_docs")).scalar()
-    with_hit = joined.where(F.col("hit").isNotNull()).select("word", "df", F.col("hit").alias("ratio"))
-    no_hit = with_ratio(joined.where(F.col("hit").isNull()), F.lit(1),
-                        pmi_denominator(F.col("df"), n_min)).select("word", "df", "ratio")
-    return with_hit.unionByName(no_hit).where(F.col("ratio.q").isNotNull())
+    scored = with_ratio(joined, F.lit(1), pmi_denominator(F.col("df"), n_min), "zero")
+    return (scored.select("word", "df", F.coalesce("hit", "zero").alias("ratio"))
+            .where(F.col("ratio.q").isNotNull()))
 
 
 def term_max_pmi(best: DataFrame) -> DataFrame:
