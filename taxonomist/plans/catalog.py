@@ -36,12 +36,14 @@ def _model(spark: SparkSession, d: str, **kw) -> CorpusModel:
 # --- text -------------------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, d: str) -> DataFrame:
+    """Lexicon-free tokens of each distinct article row: single Han characters, runs of other letters and digits."""
     rows = corpus.distinct_rows(read_articles(spark, d))
     return rows.select("id", "ccnc_cat",
                        tokenize_title_content(F.col("title"), F.col("content")).alias("tokens"))
 
 
 def segment_with_lexicon(spark: SparkSession, d: str) -> DataFrame:
+    """Title and content tokens of each distinct article row, Han runs cut by longest lexicon match."""
     (lexicon,) = _tables(spark, d, "lexicon")
     seg = make_segmenter(spark, lexicon, None)
     rows = seg.add_terms(corpus.distinct_rows(read_articles(spark, d)), "row_key", out=None,
@@ -50,6 +52,7 @@ def segment_with_lexicon(spark: SparkSession, d: str) -> DataFrame:
 
 
 def remove_stop_words(spark: SparkSession, d: str) -> DataFrame:
+    """Segmented title-then-content tokens of each distinct article row, exact stop words removed."""
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     seg = make_segmenter(spark, lexicon, stops)
     rows = seg.add_terms(corpus.distinct_rows(read_articles(spark, d)), "row_key", out="tokens")
@@ -59,56 +62,69 @@ def remove_stop_words(spark: SparkSession, d: str) -> DataFrame:
 # --- corpus -------------------------------------------------------------------------
 
 def corpus_documents(spark: SparkSession, d: str) -> DataFrame:
+    """The training documents: rows merged by id and normalised code, with row and term counts."""
     return _model(spark, d).documents
 
 
 def normalize_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Each article row's code with ASCII dots, and its parent code."""
     return corpus.normalize_labels(read_articles(spark, d))
 
 
 def invalid_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Documents whose code is missing or has no dot (counted in N, in no class)."""
     return corpus.invalid_labels(_model(spark, d).documents)
 
 
 def class_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Valid documents per leaf code and per parent code."""
     return _model(spark, d).classes
 
 
 def corpus_size(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows, distinct rows, documents, and valid, invalid and empty documents."""
     return corpus.corpus_size(read_articles(spark, d), _model(spark, d).documents)
 
 
 def parent_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Documents per parent code, without a validity filter."""
     return corpus.parent_distribution(_model(spark, d).documents)
 
 
 def leaf_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Documents per full code, without a validity filter."""
     return corpus.leaf_distribution(_model(spark, d).documents)
 
 
 def duplicate_articles(spark: SparkSession, d: str) -> DataFrame:
+    """Ids found on several article rows, with their distinct rows and codes."""
     return corpus.duplicate_articles(read_articles(spark, d))
 
 
 # --- postings and term statistics ----------------------------------------------------
 
 def distinct_postings(spark: SparkSession, d: str) -> DataFrame:
+    """Each distinct word once per document containing it."""
     return _model(spark, d).postings
 
 
 def inverted_index(spark: SparkSession, d: str) -> DataFrame:
+    """Posting list and document frequency of every word."""
     return terms.inverted_index(_model(spark, d).postings)
 
 
 def filter_min_df(spark: SparkSession, d: str) -> DataFrame:
+    """Words in at least two documents: the feature-selection candidates."""
     return terms.filter_min_df(_model(spark, d).document_frequency)
 
 
 def term_frequency(spark: SparkSession, d: str) -> DataFrame:
+    """Occurrences of each word in each document."""
     return _model(spark, d).term_frequency
 
 
 def term_space(spark: SparkSession, d: str) -> DataFrame:
+    """Corpus-wide document and occurrence counts of non-stop lexicon-free tokens."""
     (stops,) = _tables(spark, d, "stop_words")
     rows = corpus.distinct_rows(read_articles(spark, d))
     docs = rows.select(tokenize_title_content(F.col("title"), F.col("content")).alias("tokens"))
@@ -116,11 +132,13 @@ def term_space(spark: SparkSession, d: str) -> DataFrame:
 
 
 def term_idf(spark: SparkSession, d: str) -> DataFrame:
+    """Inverse document frequency with the quotient truncated before the logarithm."""
     m = _model(spark, d)
     return terms.term_idf(m.document_frequency, m.n)
 
 
 def term_idf_real_division(spark: SparkSession, d: str) -> DataFrame:
+    """Inverse document frequency with real division."""
     m = _model(spark, d)
     return terms.term_idf(m.document_frequency, m.n, real_division=True)
 
@@ -128,28 +146,34 @@ def term_idf_real_division(spark: SparkSession, d: str) -> DataFrame:
 # --- feature selection ------------------------------------------------------------
 
 def term_class_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Every candidate word against every class: documents of exactly that code holding it."""
     m = _model(spark, d)
     return selection.term_class_counts(m.word_counts, m.classes)
 
 
 def term_class_pmi(spark: SparkSession, d: str) -> DataFrame:
+    """Smoothed PMI of every candidate word against every class."""
     m = _model(spark, d)
     return selection.term_class_pmi(selection.term_class_counts(m.word_counts, m.classes), m.n)
 
 
 def term_max_pmi(spark: SparkSession, d: str) -> DataFrame:
+    """Each candidate word's best smoothed PMI over all classes."""
     return selection.term_max_pmi(_model(spark, d).best)
 
 
 def top_terms(spark: SparkSession, d: str) -> DataFrame:
+    """The 500 words with the best PMI score."""
     return selection.term_max_pmi(selection.top_terms(_model(spark, d).best))
 
 
 def assign_feature_index(spark: SparkSession, d: str) -> DataFrame:
+    """Every candidate word ranked by best PMI into a gap-free index."""
     return selection.assign_feature_index(_model(spark, d).best)
 
 
 def build_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """The selected vocabulary: 500 best words, indexed, with df, IDF and score."""
     return _model(spark, d).vocabulary
 
 
@@ -160,17 +184,20 @@ def vocabulary_by_class(spark: SparkSession, d: str) -> DataFrame:
 
 
 def term_ancestor_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Every candidate word against every class, a document also counting for its parent."""
     m = _model(spark, d)
     return selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
 
 
 def term_ancestor_pmi(spark: SparkSession, d: str) -> DataFrame:
+    """Smoothed PMI of every candidate word and class under ancestor counting."""
     m = _model(spark, d)
     grid = selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
     return selection.term_ancestor_pmi(grid, m.n).drop("_p", "_q")
 
 
 def top_term_class_pairs(spark: SparkSession, d: str) -> DataFrame:
+    """The 500 best (word, class) pairs under ancestor counting."""
     m = _model(spark, d)
     grid = selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
     return selection.top_term_class_pairs(selection.term_ancestor_pmi(grid, m.n))
@@ -179,20 +206,24 @@ def top_term_class_pairs(spark: SparkSession, d: str) -> DataFrame:
 # --- vectors ------------------------------------------------------------------------
 
 def restrict_to_vocabulary(spark: SparkSession, d: str) -> DataFrame:
+    """Term counts of vocabulary words with their index and IDF."""
     m = _model(spark, d)
     return vectors.restrict_to_vocabulary(m.term_frequency, m.vocabulary)
 
 
 def binary_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """0/1 vocabulary vectors of documents with terms: the models' input."""
     return _model(spark, d).binary_vectors.select("id", "category", "size", "indices")
 
 
 def tfidf_vectors(spark: SparkSession, d: str) -> DataFrame:
+    """Raw tf*idf vocabulary vectors of every document."""
     m = _model(spark, d)
     return vectors.tfidf_vectors(m.documents, m.term_frequency, m.vocabulary)
 
 
 def empty_vector_report(spark: SparkSession, d: str) -> DataFrame:
+    """Documents with no terms, or with no vocabulary word."""
     m = _model(spark, d)
     return vectors.empty_vector_report(m.documents, m.postings, m.vocabulary)
 
@@ -200,47 +231,57 @@ def empty_vector_report(spark: SparkSession, d: str) -> DataFrame:
 # --- taxonomy and training -------------------------------------------------------------
 
 def build_taxonomy(spark: SparkSession, d: str) -> DataFrame:
+    """Leaf codes grouped under their parents."""
     return _model(spark, d).taxonomy
 
 
 def build_taxonomy_with_childless(spark: SparkSession, d: str) -> DataFrame:
+    """The taxonomy plus parents seen only as bare codes."""
     return taxonomy.build_taxonomy_with_childless(_model(spark, d).documents)
 
 
 def filter_subtree(spark: SparkSession, d: str) -> DataFrame:
+    """Vectorised documents under each parent: its children's training set."""
     m = _model(spark, d)
     return taxonomy.filter_subtree(m.binary_vectors, m.taxonomy)
 
 
 def one_vs_rest_labels(spark: SparkSession, d: str) -> DataFrame:
+    """The 0/1 label of every training example of every node's model."""
     m = _model(spark, d)
     return taxonomy.one_vs_rest_labels(m.binary_vectors, m.taxonomy)
 
 
 def training_example_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and positives of every model's training set."""
     m = _model(spark, d)
     return taxonomy.training_example_counts(m.binary_vectors, m.taxonomy)
 
 
 def train_linear_svm(spark: SparkSession, d: str) -> DataFrame:
+    """One-vs-rest linear SVMs on the dense embedding vectors, one per label."""
     (emb,) = _tables(spark, d, "embeddings")
     return train_dense_one_vs_rest(emb, "embedding", "label")
 
 
 def train_parent_models(spark: SparkSession, d: str) -> DataFrame:
+    """One SVM per parent code, trained on all vectorised documents."""
     return _model(spark, d).models.where(F.col("parent").isNull())
 
 
 def train_child_models(spark: SparkSession, d: str) -> DataFrame:
+    """One SVM per leaf code, trained on its parent's documents."""
     return _model(spark, d).models.where(F.col("parent").isNotNull())
 
 
 def score_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Every model's margin and decision for every vectorised document."""
     m = _model(spark, d)
     return scoring.score_documents(m.binary_vectors, m.models)
 
 
 def classify_documents(spark: SparkSession, d: str) -> DataFrame:
+    """Hierarchically gated leaf labels of every training document."""
     m = _model(spark, d)
     return scoring.classify_documents(m.documents, m.binary_vectors, m.models)
 
@@ -248,18 +289,22 @@ def classify_documents(spark: SparkSession, d: str) -> DataFrame:
 # --- sources ---------------------------------------------------------------------------
 
 def read_news_jsonl(spark: SparkSession, d: str) -> DataFrame:
+    """Usable JSON feed lines parsed into the five article fields."""
     return jsonl.read_news_jsonl(read_table(spark, d, "feed_lines"))
 
 
 def quarantine_bad_json(spark: SparkSession, d: str) -> DataFrame:
+    """Feed lines that are not exactly one JSON object."""
     return jsonl.quarantine_bad_json(read_table(spark, d, "feed_lines"))
 
 
 def read_news_xml(spark: SparkSession, d: str) -> DataFrame:
+    """The labelled XML corpus parsed leniently into articles."""
     return xml.read_news_xml(read_table(spark, d, "xml_corpus")).drop("doc_key")
 
 
 def read_answer_key(spark: SparkSession, d: str) -> DataFrame:
+    """One answer code per test article, later lines correcting earlier ones."""
     return answer_key.read_answer_key(read_table(spark, d, "answer_lines"))
 
 
@@ -269,15 +314,18 @@ def _labelled_test_set(spark: SparkSession, d: str) -> DataFrame:
 
 
 def attach_labels(spark: SparkSession, d: str) -> DataFrame:
+    """The XML test articles with their answer codes attached."""
     return _labelled_test_set(spark, d)
 
 
 def xml_to_jsonl(spark: SparkSession, d: str) -> DataFrame:
+    """The XML corpus written as properly escaped JSON lines."""
     arts = xml.read_news_xml(read_table(spark, d, "xml_corpus"))
     return jsonl.xml_to_jsonl(arts, work_dir(spark, "xml_to_jsonl"))
 
 
 def export_labeled_corpus(spark: SparkSession, d: str) -> DataFrame:
+    """The labelled test set written as JSON lines and XML and read back."""
     out = work_dir(spark, "export_labeled_corpus")
     labelled = _labelled_test_set(spark, d)
     jsonl.write_jsonl(labelled, f"{out}/jsonl")
@@ -286,10 +334,12 @@ def export_labeled_corpus(spark: SparkSession, d: str) -> DataFrame:
 
 
 def answer_key_distribution(spark: SparkSession, d: str) -> DataFrame:
+    """Answer-key lines per (parent, child), every line counted."""
     return answer_key.answer_key_distribution(read_table(spark, d, "answer_lines"))
 
 
 def write_count_reports(spark: SparkSession, d: str) -> DataFrame:
+    """The headerless code, answer and word count reports, written and read back."""
     out = work_dir(spark, "count_reports")
     leaf = leaf_distribution(spark, d).where(F.col("category").isNotNull()).select(
         F.concat(F.col("category"), F.lit(","), F.col("n_docs").cast("string")).alias("line"))
@@ -309,18 +359,21 @@ def write_count_reports(spark: SparkSession, d: str) -> DataFrame:
 # --- stored artefacts ------------------------------------------------------------------
 
 def vocabulary_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """The vocabulary written as text lines and loaded back."""
     out = work_dir(spark, "vocabulary")
     artifacts.write_vocabulary(_model(spark, d).vocabulary, f"{out}/text", f"{out}/table")
     return artifacts.read_vocabulary_text(spark, f"{out}/text")
 
 
 def class_counts_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """Class counts written as '(code,count)' lines and read back."""
     out = work_dir(spark, "class_counts")
     artifacts.write_class_counts(_model(spark, d).classes, out)
     return artifacts.read_class_counts_text(spark, out)
 
 
 def models_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """All models saved as one table and loaded back for the taxonomy."""
     out = work_dir(spark, "models")
     m = _model(spark, d)
     artifacts.save_models(m.models, out)
@@ -344,12 +397,14 @@ def _run_jobs(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
 
 
 def generate_space_job(spark: SparkSession, d: str) -> DataFrame:
+    """Job one: class counts and vocabulary selected and stored."""
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     return jobs.generate_space_job(spark, read_articles(spark, d), lexicon, stops,
                                    work_dir(spark, "space"))
 
 
 def train_model_job(spark: SparkSession, d: str) -> DataFrame:
+    """Job two: every parent and leaf model trained from the stored space and stored."""
     root = work_dir(spark, "train")
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     articles = read_articles(spark, d)
@@ -360,45 +415,54 @@ def train_model_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def label_test_set_job(spark: SparkSession, d: str) -> DataFrame:
+    """Test-set preparation: XML articles labelled from the answer key and written."""
     return jobs.label_test_set_job(spark, read_table(spark, d, "testset_xml"),
                                    read_table(spark, d, "answer_lines"),
                                    work_dir(spark, "testset"))
 
 
 def classify_job(spark: SparkSession, d: str) -> DataFrame:
+    """Job three: the labelled test set classified with the stored models."""
     return _run_jobs(spark, d)[0]
 
 
 def write_predictions(spark: SparkSession, d: str) -> DataFrame:
+    """Job three's predictions written as '(code_id,type_leaf...)' lines and read back."""
     preds, root = _run_jobs(spark, d)
     return artifacts.read_lines(spark, f"{root}/classified/predictions_text")
 
 
 def evaluate_classifier(spark: SparkSession, d: str) -> DataFrame:
+    """Per-leaf precision, recall and F1 of the test-set predictions."""
     return scoring.evaluate(_run_jobs(spark, d)[0])
 
 
 def corpus_statistics_job(spark: SparkSession, d: str) -> DataFrame:
+    """Documents per parent and per leaf code of the XML corpus, with text reports."""
     return jobs.corpus_statistics_job(read_table(spark, d, "xml_corpus"),
                                       work_dir(spark, "corpus_statistics"))
 
 
 def term_space_job(spark: SparkSession, d: str) -> DataFrame:
+    """Frequent non-stop words of the XML corpus, with a text report."""
     chunks, stops = _tables(spark, d, "xml_corpus", "stop_words")
     return jobs.term_space_job(chunks, stops, work_dir(spark, "term_space"))
 
 
 def answer_key_statistics_job(spark: SparkSession, d: str) -> DataFrame:
+    """Answer-key line counts per (parent, child), with a text report."""
     return jobs.answer_key_statistics_job(read_table(spark, d, "answer_lines"),
                                           work_dir(spark, "answer_statistics"))
 
 
 def local_feature_selection_job(spark: SparkSession, d: str) -> DataFrame:
+    """The 500 best (word, class) pairs of the XML corpus by ancestor-counted PMI."""
     chunks, lexicon, stops = _tables(spark, d, "xml_corpus", "lexicon", "stop_words")
     return jobs.local_feature_selection_job(spark, chunks, lexicon, stops)
 
 
 def build_vocabulary_from_xml(spark: SparkSession, d: str) -> DataFrame:
+    """Vocabulary selection run on the XML corpus."""
     chunks, lexicon, stops = _tables(spark, d, "xml_corpus", "lexicon", "stop_words")
     return jobs.build_vocabulary_from_xml(spark, chunks, lexicon, stops)
 
@@ -406,22 +470,26 @@ def build_vocabulary_from_xml(spark: SparkSession, d: str) -> DataFrame:
 # --- approximate statistics and feed checks -------------------------------------------------
 
 def approx_distinct_words_per_class(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated distinct terms per class (HyperLogLog, within a few percent)."""
     m = _model(spark, d)
     return approx.distinct_words_per_class(m.postings, m.classes)
 
 
 def approx_frequent_words(spark: SparkSession, d: str) -> DataFrame:
+    """Words in at least 1% of documents with their document frequency."""
     m = _model(spark, d)
     return approx.frequent_words(m.postings, m.n, 0.01)
 
 
 def feed_delivery_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per delivered file: rows, lines, redeliveries, rejected lines, arrival span."""
     return approx.feed_delivery_report(read_table(spark, d, "feed_lines"))
 
 
 # --- streams ------------------------------------------------------------------------------
 
 def ingest_feed_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The feed ingested by a stream: one article per delivered line, earliest arrival kept."""
     root = work_dir(spark, "ingest")
     q = feed_stream.start_ingest(stream_table(spark, d, "feed_lines", FEED_SCHEMA), f"{root}/out",
                                  f"{root}/checkpoint", available_now=True)
@@ -438,6 +506,7 @@ def _stream_inputs(spark: SparkSession, d: str):
 
 
 def classify_stream(spark: SparkSession, d: str) -> DataFrame:
+    """The feed classified by a stream, once per delivered line."""
     root = work_dir(spark, "classify_stream")
     seg, vocab, models = _stream_inputs(spark, d)
     qs = feed_stream.start_classifier(stream_table(spark, d, "feed_lines", FEED_SCHEMA), seg, vocab,
@@ -447,6 +516,7 @@ def classify_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_prediction_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running counts of predicted leaves over the classified stream."""
     root = work_dir(spark, "prediction_counts")
     seg, vocab, models = _stream_inputs(spark, d)
     q = feed_stream.start_prediction_counts(stream_table(spark, d, "feed_lines", FEED_SCHEMA), seg,
