@@ -8,8 +8,9 @@ records, so documents are cut out with patterns instead:
 * each chunk is split just before every ``<doc`` opening tag;
 * every piece gets the number of the document it belongs to, counted over
   the whole file (a running sum of openings over the chunks of a file,
-  computed on a three-column projection), so a document that continues into
-  the next chunk is stitched back together by one small group-by;
+  computed on a three-column projection and broadcast back when small), so a
+  document that continues into the next chunk is stitched back together by a
+  group-by over chunk edges only;
 * a document ends at its ``</doc>`` or at the next opening tag, so a
   neighbour's missing end tag never swallows it.
 
@@ -24,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonomist.functions.lookup import checked_broadcast
 from taxonomist.functions.text import normalize_code
 from taxonomist.session import ship_package
 
@@ -33,6 +35,7 @@ _ID = r"""(?is)^<doc\b[^>]*?\sid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 _BODY = r"(?is)^(.*?)(?:</doc\s*>|$)"
 
 LABELLED_FIELDS = ("title", "content", "ccnc_cat", "ccnc_label")
+MAX_BROADCAST_CHUNKS = 2_000_000
 UNLABELLED_FIELDS = ("title", "content")
 
 
@@ -55,7 +58,12 @@ def element_text(body: Column, name: str) -> Column:
 
 
 def doc_records(chunks: DataFrame) -> DataFrame:
-    """(file_name, doc_no, text) per ``<doc>`` element, stitched across chunks."""
+    """(file_name, doc_no, text) per ``<doc>`` element, stitched across chunks.
+
+    Only a chunk's first piece (when it continues an earlier document) and its
+    last piece (which may continue into the next chunk) are grouped; every other
+    piece is a whole document and never leaves its task.
+    """
     pieces = chunks.select(
         "file_name", "chunk_no",
         F.split(F.col("body"), _OPENING, -1).alias("pieces"))
@@ -68,16 +76,21 @@ def doc_records(chunks: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1)
     offsets = counts.select("file_name", "chunk_no",
                             F.coalesce(F.sum("n_open").over(before), F.lit(0)).alias("before"))
-    placed = pieces.join(offsets, ["file_name", "chunk_no"])
+    placed = pieces.join(checked_broadcast(offsets, MAX_BROADCAST_CHUNKS), ["file_name", "chunk_no"])
     exploded = placed.select("file_name", "chunk_no", "before", "o0",
+                             F.size("pieces").alias("n"),
                              F.posexplode("pieces").alias("i", "piece"))
     doc_no = F.col("before") + F.col("o0") + F.col("i")
-    keyed = exploded.select("file_name", "chunk_no", "i", doc_no.alias("doc_no"), "piece")
-    stitched = (keyed.where(F.col("doc_no") > 0)
+    keyed = exploded.select("file_name", "chunk_no", "i", doc_no.alias("doc_no"), "piece",
+                            ((F.col("i") == F.col("n") - 1)
+                             | ((F.col("i") == 0) & (F.col("o0") == 0))).alias("edge"))
+    keyed = keyed.where(F.col("doc_no") > 0)
+    whole = keyed.where(~F.col("edge")).select("file_name", "doc_no", F.col("piece").alias("text"))
+    stitched = (keyed.where(F.col("edge"))
                 .groupBy("file_name", "doc_no")
                 .agg(F.array_sort(F.collect_list(F.struct("chunk_no", "i", "piece"))).alias("parts")))
     text = F.array_join(F.transform("parts", lambda p: p["piece"]), "")
-    return stitched.select("file_name", "doc_no", text.alias("text"))
+    return whole.unionByName(stitched.select("file_name", "doc_no", text.alias("text")))
 
 
 def parse_records(records: DataFrame, fields: tuple[str, ...]) -> DataFrame:

@@ -205,3 +205,14 @@ def test_json_lines_written_from_xml_parse_back(spark, data_root):
         obj = json.loads(r.line)
         assert parse_line(r.line)[1:] == (r.id, r.title, r.content, r.ccnc_cat, r.ccnc_label)
         assert set(obj) <= {"id", "title", "content", "ccnc_cat", "ccnc_label"}
+
+
+def test_xml_document_over_three_chunks(spark):
+    cut1, cut2 = XML_BODY.index("x & y"), XML_BODY.index("</content>")
+    whole = spark.createDataFrame([("f", 0, XML_BODY)], "file_name string, chunk_no long, body string")
+    parts = spark.createDataFrame([("f", 0, XML_BODY[:cut1]), ("f", 1, XML_BODY[cut1:cut2]),
+                                   ("f", 2, XML_BODY[cut2:])],
+                                  "file_name string, chunk_no long, body string")
+    a = sorted(tuple(r) for r in xml.read_news_xml(whole).drop("doc_key").collect())
+    b = sorted(tuple(r) for r in xml.read_news_xml(parts).drop("doc_key").collect())
+    assert a == b and len(a) == 4
