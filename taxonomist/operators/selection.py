@@ -175,7 +175,7 @@ def global_index(df: DataFrame, order: list[Column], name: str = "idx",
         running += sizes.get(pid, 0)
     if not offsets:
         return placed.drop("_pid", "_mid").withColumn(name, F.lit(None).cast("int"))
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
+    offset = F.element_at(json_literal(offsets, "array<bigint>"), F.col("_pid") + 1)
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return placed.withColumn(name, (offset + local)).drop("_pid", "_mid")
 
