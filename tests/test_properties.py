@@ -87,3 +87,15 @@ def test_reloaded_models_predict_the_same(spark, tables, scratch):
     b = {(r.id, r.category): list(r.predicted) for r in
          scoring.classify_documents(m.documents, m.binary_vectors, loaded).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_global_index_is_gap_free_and_ordered(spark, parts):
+    from taxonomist.operators.selection import global_index
+
+    # Made-up scores with many ties, broken by word.
+    rows = [(f"w{i:03d}", i % 5) for i in range(200)]
+    df = spark.createDataFrame(rows, "word string, score int")
+    got = global_index(df, [F.col("score").desc(), F.col("word").asc()], partitions=parts).collect()
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert sorted((r.idx, r.word) for r in got) == [(i, w) for i, (w, _s) in enumerate(want)]
