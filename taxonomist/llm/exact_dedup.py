@@ -5,8 +5,8 @@ space. Every document arrives as a narrow row: the SHA-256 digest of that
 text, its id, and a content locator (file and row index). A streaming
 aggregation without expiry keeps one state row per digest in the RocksDB
 state store: the smallest arrival and the number of arrivals. A document
-whose digest is already held is a hit; its full text is compared with the
-text at the holder's locator. Documents whose digest matches although their
+whose digest is already held is a hit; locators lead back to the full texts of
+such groups, which are compared. Documents whose digest matches although their
 text differs are grouped again by their whole text, so a collision never
 drops a document.
 
@@ -103,13 +103,11 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     arrivals.join(groups, "digest").write.parquet(found_dir)
     found = spark.read.parquet(found_dir)
 
-    # Hits only: the text of each member of a group, held against the text of its first arrival.
-    shared = found.where("size > 1")
-    members = texts.drop("id").join(shared.select("digest", "file", "row", "first"), ["file", "row"])
-    is_first = (F.col("first.file") == F.col("file")) & (F.col("first.row") == F.col("row"))
-    holders = members.where(is_first).select("digest", F.col("text").alias("held_text"))
-    differing = (members.where(~is_first).join(holders, "digest")
-                 .where(F.col("text") != F.col("held_text")).select("digest").distinct())
+    # Hits only: a group's full texts are all the same when its least and greatest are.
+    shared = found.where("size > 1").select("digest", "file", "row")
+    differing = (texts.drop("id").join(shared, ["file", "row"]).groupBy("digest")
+                 .agg(F.min("text").alias("least"), F.max("text").alias("greatest"))
+                 .where("least != greatest").select("digest"))
     collided_dir = work_dir(spark, "digest-collisions")
     differing.write.parquet(collided_dir)
     collided = spark.read.schema("digest string").parquet(collided_dir)
