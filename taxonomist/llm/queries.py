@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonomist.llm import chat_format, exact_dedup, quality_rules, url_filter
+from taxonomist.llm import chat_format, exact_dedup, packing, quality_rules, token_output, url_filter
+from taxonomist.session import work_dir
 from taxonomist.sources.tables import read_table
 
 #: Address rules of the crawl: the longest rule that fits decides.
@@ -51,3 +52,17 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(flat, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"), "valid")
+
+
+def token_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents written as packed token ids and read back: each one's span and checksum."""
+    path = work_dir(spark, "token-segments")
+    token_output.write_tokens(read_table(spark, sf_dir, "documents"), path, end_id=0)
+    return token_output.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents packed into windows of 2048 tokens: one row per piece."""
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), end_id=1, window=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
