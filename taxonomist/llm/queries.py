@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonomist.llm import chat_format, exact_dedup, packing, quality_rules, token_output, url_filter
+from taxonomist.llm import (
+    chat_format, exact_dedup, mixing, near_dedup, packing, quality_rules, token_output, url_filter,
+)
 from taxonomist.session import work_dir
 from taxonomist.sources.tables import read_table
 
@@ -66,3 +68,16 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), end_id=1, window=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents: 85 % of common three-word shingles link two of them."""
+    found = near_dedup.near_duplicates(read_table(spark, sf_dir, "documents"), width=3, percent=85)
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mixture with set source shares takes from every document."""
+    mixed = mixing.mix_documents(read_table(spark, sf_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                        (F.col("copies") * F.col("size") + F.col("extra")).alias("taken"))
