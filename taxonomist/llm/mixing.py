@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonomist.llm.exact_dedup import located
 from taxonomist.llm.text import n_words, whole_text
 
 NEWTON_STEPS = 60
@@ -55,9 +56,14 @@ def balanced_rates(targets: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: id, source, size, source_size, target, copies (whole) and extra (words of one more)."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(whole_text(text_col)).alias("size"))
+                  id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+                  carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: id, source, size, source_size, target, copies (whole) and extra (words of one more).
+
+    Columns named in ``carry`` are added unchanged.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                       n_words(whole_text(text_col)).alias("size"), *carry)
     rows = rows.withColumn("order", F.xxhash64("id", "size")).withColumn("bucket", F.pmod("order", F.lit(BUCKETS)))
     # Buckets split large sources: sums over buckets first, then over the rows of each bucket.
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
@@ -76,10 +82,27 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share:
     rows = rows.withColumn("running", running).withColumn("key", F.struct("source", "bucket"))
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("due") - F.col("running")))
     return rows.join(keyed, F.equal_null(rows["key"], keyed["key"])).select(
-        "id", "source", "size", "source_size", "target", "copies", extra.alias("extra"))
+        "id", "source", "size", "source_size", "target", "copies", extra.alias("extra"), *carry)
 
 
 def first_words(text, count):
     """The text up to the end of its ``count``-th word, with its own white space."""
     parts = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
     return F.array_join(F.slice(parts, F.lit(1), count.cast("int")), "")
+
+
+def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """The mixture itself: every document's row as often as the mix takes it, a last partial copy cut after its words.
+
+    Rows are told apart by their place in their files, so ids may repeat or be null.
+    """
+    place = ("_file", "_row")
+    placed = located(docs)
+    mixed = mix_documents(placed, weights, share, most, id_col, text_col, source_col, carry=place)
+    whole = F.col("copies") + (F.col("extra") == F.col("size")).cast("long")
+    part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.array(F.col("extra"))).otherwise(F.array().cast("array<bigint>"))
+    taken = mixed.where("size > 0").select(
+        *place, F.explode(F.concat(F.array_repeat(F.lit(None).cast("bigint"), whole.cast("int")), part)).alias("_words"))
+    text = F.when(F.col("_words").isNull(), F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_words")))
+    return placed.join(taken, list(place)).select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])

@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxonomist.llm.batches import key_groups
 from taxonomist.llm.components import connected_components
 from taxonomist.llm.shingles import mix, shingled
 from taxonomist.session import ship_package, work_dir
@@ -79,36 +80,6 @@ def _sketches(width: int):
     return run
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[list[np.ndarray | pa.Array]]:
-    """The columns of each run of equal keys in sorted batches, also across batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        values = [np.asarray(batch.column(k)) for k in keys]
-        changed = np.zeros(batch.num_rows, bool)
-        for v in values:
-            changed[1:] |= v[1:] != v[:-1]
-        first = tuple(v[0] for v in values)
-        cuts = [0, *np.nonzero(changed)[0].tolist(), batch.num_rows]
-        if held and first != last:
-            yield [_joined(held, c) for c in columns]
-            held = []
-        for start, end in zip(cuts, cuts[1:]):
-            if start:
-                yield [_joined(held, c) for c in columns]
-                held = []
-            held.append(batch.slice(start, end - start))
-        last = tuple(v[-1] for v in values)
-    if held:
-        yield [_joined(held, c) for c in columns]
-
-
-def _joined(parts: list[pa.RecordBatch], column: str) -> pa.Array:
-    return parts[0].column(column) if len(parts) == 1 else pa.concat_arrays([p.column(column) for p in parts])
-
-
 def _edge_batch(nodes: list, others: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(others))], ["node", "other"])
 
@@ -127,7 +98,7 @@ def _merged(link: float, leaders: bool):
     """Edges (node, other) of each posting part; with ``leaders``, also each leader as an edge to itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, others, size = [], [], 0
-        for ids, signatures in _groups(batches, ["key", "part"], ["id", "signature"]):
+        for ids, signatures in key_groups(batches, ["key", "part"], ["id", "signature"]):
             if len(ids) == 1 and not leaders:
                 continue
             ids = np.asarray(ids)
@@ -205,7 +176,7 @@ def stars(linked: np.ndarray) -> np.ndarray:
 
 def _confirmed(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in _groups(batches, ["cluster", "low", "high"], ["id", "text"]):
+        for ids, texts in key_groups(batches, ["cluster", "low", "high"], ["id", "text"]):
             if len(ids) > 1:
                 ids = np.asarray(ids)
                 sets = list(shingled(pa.RecordBatch.from_arrays([texts], ["text"]), "text", width))
@@ -257,3 +228,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     found = F.coalesce("component", "id")
     return sketches.join(components, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", found.alias("component_id"), F.coalesce(found == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without the near-duplicates of a document that stays, all columns unchanged."""
+    dropped = near_duplicates(docs, width, percent, id_col, text_col).where("not kept").select(F.col("id").alias("_dropped"))
+    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")

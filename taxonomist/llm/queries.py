@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.llm import (
-    chat_format, exact_dedup, mixing, near_dedup, packing, quality_rules, token_output, url_filter,
+    chat_format, exact_dedup, html_extract, mixing, near_dedup, packing, quality_rules, token_output, url_filter, weak_quality,
 )
 from taxonomist.session import work_dir
 from taxonomist.sources.tables import read_table
@@ -81,3 +81,16 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed = mixing.mix_documents(read_table(spark, sf_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
                         (F.col("copies") * F.col("size") + F.col("extra")).alias("taken"))
+
+
+def weakly_labelled_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality score from a classifier trained on weak labels, and whether it is kept."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    score = weak_quality.quality_score(weak_quality.fit_scorer(docs), F.col("text"))
+    return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extract.extract_text(read_table(spark, sf_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
