@@ -84,18 +84,28 @@ def _edge_batch(nodes: list, others: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(others))], ["node", "other"])
 
 
-def merge_posting(ids: np.ndarray, signatures: np.ndarray, link: float) -> Iterator[tuple[int, np.ndarray]]:
-    """(leader, members linked to it) until every member is settled or has led."""
-    left = np.arange(len(ids))
+def merge_posting(ids: np.ndarray, signatures: np.ndarray, link: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each member the smallest id it is connected to, and whether it had to lead.
+
+    Every member is settled by a leader or leads itself.
+    """
+    label, led, left = ids.copy(), np.zeros(len(ids), bool), np.arange(len(ids))
     while len(left):
         leader, left = left[0], left[1:]
-        match = (signatures[left] == signatures[leader]).mean(axis=1) if len(left) else np.empty(0)
-        yield ids[leader], ids[left[match >= link]]
+        led[leader] = True
+        if not len(left):
+            break
+        match = (signatures[left] == signatures[leader]).mean(axis=1)
+        linked = left[match >= link]
+        if len(linked):
+            joined = np.unique(np.append(label[linked], label[leader]))
+            label[np.isin(label, joined)] = joined[0]
         left = left[match < SETTLED_MATCH]
+    return label, led
 
 
 def _merged(link: float, leaders: bool):
-    """Edges (node, other) of each posting part; with ``leaders``, also each leader as an edge to itself."""
+    """Edges (node, other) that connect each posting part; with ``leaders``, each leader also has an edge to itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, others, size = [], [], 0
         for ids, signatures in key_groups(batches, ["key", "part"], ["id", "signature"]):
@@ -103,12 +113,11 @@ def _merged(link: float, leaders: bool):
                 continue
             ids = np.asarray(ids)
             table = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(ids), -1)
-            for leader, members in merge_posting(ids, table, link):
-                if leaders:
-                    members = np.append(members, leader)
-                nodes.append(members)
-                others.append(np.full(len(members), leader))
-                size += len(members)
+            label, led = merge_posting(ids, table, link)
+            linked = label != ids
+            nodes += [ids[linked], ids[led & leaders]]
+            others += [label[linked], ids[led & leaders]]
+            size += len(nodes[-1]) + len(nodes[-2])
             if size > 100_000:
                 yield _edge_batch(nodes, others)
                 nodes, others, size = [], [], 0
