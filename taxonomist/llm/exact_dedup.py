@@ -32,6 +32,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no reserved space for each partition's log
 }
 LOCATOR = "file string, row bigint"
 ARRIVAL = f"digest string, no_id boolean, id bigint, {LOCATOR}"
