@@ -3,7 +3,7 @@
 Byte-level BPE vocabularies with the usual split pattern never join text across
 a single space between two other characters, so a text is cut there, and each
 distinct piece is encoded once and remembered. The ids equal those of the whole
-text. The cache is emptied at a fixed size, which only costs time.
+text. The cache has a fixed size: when it is full, pieces not used again are forgotten.
 """
 
 from __future__ import annotations
@@ -11,15 +11,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHE_PIECES = 400_000
+CACHE_PIECES = 600_000
+JOINED_PIECES = 10_000
 BATCH_CHARS = 2_000_000
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_SPACE = re.compile(r"\s")
 _SPACE_PAIR = re.compile(r"\s\s")
 
 
@@ -41,14 +44,34 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.dtype = np.dtype(id_type(spec))
+        line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.line_end = line_end[0] if len(line_end) == 1 else None
         self.first: dict[str, bytes] = {}  # pieces at the start of a text
         self.later: dict[str, bytes] = {}  # pieces that follow a space
+        self.old: dict[str, bytes] = {}    # the same, until the cache was last full
 
     def _learn(self, known: dict[str, bytes], pieces: set[str], lead: str) -> None:
         if len(known) > CACHE_PIECES:
+            self.old = dict(known) if lead else self.old
             known.clear()
         new = [p for p in pieces if p not in known]
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([lead + p for p in new], add_special_tokens=False)):
+        if lead and self.old:
+            known.update((p, self.old[p]) for p in new if p in self.old)
+            new = [p for p in new if p not in known]
+        plain = [p for p in new if p and not _SPACE.search(p)] if lead and self.line_end else []
+        for at in range(0, len(plain), JOINED_PIECES):
+            # A line end between pieces is a token of its own and leaves them as they are.
+            part = plain[at:at + JOINED_PIECES]
+            found = self.tokenizer.encode_batch_fast([lead + f"\n{lead}".join(part)], add_special_tokens=False)[0].ids
+            ids = np.array(found, self.dtype)
+            data, size = ids.tobytes(), self.dtype.itemsize
+            ends = np.append(np.nonzero(ids == self.line_end)[0], len(ids)).tolist()
+            start = 0
+            for piece, end in zip(part, ends, strict=True):
+                known[piece] = data[start * size:end * size]
+                start = end + 1
+        rest = [p for p in new if p not in known] if plain else new
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast([lead + p for p in rest], add_special_tokens=False)):
             known[piece] = np.array(found.ids, self.dtype).tobytes()
 
     def encode(self, texts: list[str], end_id: int | None = None) -> list[np.ndarray]:
@@ -62,9 +85,15 @@ class Encoder:
                 for head, pieces in zip(heads, cut)]
 
 
+@lru_cache(maxsize=1)
+def task_encoder(spec: str) -> Encoder:
+    """One encoder for each Python worker: later tasks find its pieces."""
+    return Encoder(spec)
+
+
 def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
     """(id, token ids with the end id) for Arrow batches of (id, text)."""
-    encoder = Encoder(spec)
+    encoder = task_encoder(spec)
     for batch in batches:
         ids, texts, size = [], [], 0
         for doc_id, text in zip(batch.column(0), batch.column(1)):
