@@ -34,6 +34,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no reserved space for each partition's log
 }
+PLACE = ("_located_file", "_located_row")
 LOCATOR = "file string, row bigint"
 ARRIVAL = f"digest string, no_id boolean, id bigint, {LOCATOR}"
 GROUPS = "digest string, first struct<no_id boolean, id bigint, file string, row bigint>, size bigint"
@@ -44,8 +45,10 @@ def text_digest(text: Column) -> Column:
 
 
 def located(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``file`` and ``row``; rows that come from no file are stored first."""
-    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    """``docs`` with the columns ``PLACE``; rows that come from no file are stored first."""
+    if set(PLACE) <= set(docs.columns):
+        return docs
+    place = [F.col("_metadata.file_path").alias(PLACE[0]), F.col("_metadata.row_index").alias(PLACE[1])]
     try:
         return docs.select("*", *place)
     except AnalysisException:
@@ -92,8 +95,8 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  digest: Callable[[Column], Column] = text_digest) -> DataFrame:
     """One row per document: id, file, row, digest, keep_id, group_size, kept."""
     spark = docs.sparkSession
-    texts = located(docs).select(F.col(id_col).cast("long").alias("id"), F.col("_file").alias("file"),
-                                 F.col("_row").alias("row"), one_space(whole_text(text_col)).alias("text"))
+    texts = located(docs).select(F.col(id_col).cast("long").alias("id"), F.col(PLACE[0]).alias("file"),
+                                 F.col(PLACE[1]).alias("row"), one_space(whole_text(text_col)).alias("text"))
     arrivals_dir = work_dir(spark, "digest-arrivals")
     (texts.select(digest(F.col("text")).alias("digest"), F.col("id").isNull().alias("no_id"), "id", "file", "row")
      .write.parquet(arrivals_dir))
@@ -131,6 +134,7 @@ def _group_by_text(texts: DataFrame, found: DataFrame, collided: DataFrame) -> D
 
 def keep_first_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row left of every group of equal texts, all columns unchanged."""
-    dropped = group_copies(docs, id_col, text_col).where("not kept").select(
-        F.col("file").alias("_file"), F.col("row").alias("_row"))
-    return located(docs).join(dropped, ["_file", "_row"], "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    placed = located(docs)
+    dropped = group_copies(placed, id_col, text_col).where("not kept").select(
+        F.col("file").alias(PLACE[0]), F.col("row").alias(PLACE[1]))
+    return placed.join(dropped, list(PLACE), "left_anti").select(*[f"`{c}`" for c in docs.columns])

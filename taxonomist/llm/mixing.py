@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxonomist.llm.exact_dedup import located
+from taxonomist.llm.exact_dedup import PLACE, located
 from taxonomist.llm.text import n_words, whole_text
 
 NEWTON_STEPS = 60
@@ -97,12 +97,11 @@ def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: flo
 
     Rows are told apart by their place in their files, so ids may repeat or be null.
     """
-    place = ("_file", "_row")
     placed = located(docs)
-    mixed = mix_documents(placed, weights, share, most, id_col, text_col, source_col, carry=place)
+    mixed = mix_documents(placed, weights, share, most, id_col, text_col, source_col, carry=PLACE)
     whole = F.col("copies") + (F.col("extra") == F.col("size")).cast("long")
     part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.array(F.col("extra"))).otherwise(F.array().cast("array<bigint>"))
     taken = mixed.where("size > 0").select(
-        *place, F.explode(F.concat(F.array_repeat(F.lit(None).cast("bigint"), whole.cast("int")), part)).alias("_words"))
+        *PLACE, F.explode(F.concat(F.array_repeat(F.lit(None).cast("bigint"), whole.cast("int")), part)).alias("_words"))
     text = F.when(F.col("_words").isNull(), F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_words")))
-    return placed.join(taken, list(place)).select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    return placed.join(taken, list(PLACE)).select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
