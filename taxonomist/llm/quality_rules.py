@@ -94,7 +94,11 @@ def fit_ratio(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_
 
 
 def judge(docs: DataFrame, ratios: list[float], threshold: float, text_col: str = "text") -> DataFrame:
-    """``docs`` with its figures, ``base_failed``, ``log_ratio`` and ``kept``."""
+    """``docs`` with its figures, ``base_failed``, ``log_ratio`` and ``kept``.
+
+    Store the result before filtering on these columns: Spark would copy the
+    figures into the filter, where array steps run again for every element.
+    """
     weights = json_literal(ratios, "array<double>")
     d = base_figures(docs, text_col)
     summed = F.aggregate("_grams", F.lit(0.0), lambda a, b: a + F.get(weights, b))
