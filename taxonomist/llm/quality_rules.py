@@ -25,7 +25,7 @@ BUCKETS = 1 << 15
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 MAX_TRUSTED = 20_000
-PSEUDO_COUNT = 3.0  # expected occurrences added to both models: rare n-grams weigh little
+PSEUDO_COUNT = 30.0  # expected occurrences added to both models: rare n-grams weigh little
 
 
 def base_figures(docs: DataFrame, text_col: str = "text") -> DataFrame:

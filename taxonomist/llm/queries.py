@@ -17,7 +17,7 @@ from taxonomist.sources.tables import read_table
 #: Address rules of the crawl: the longest rule that fits decides.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
              ("net/es/", "block"), ("net/fr/", "block")]
-MIN_LOG_RATIO = -0.08
+MIN_LOG_RATIO = -0.06
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

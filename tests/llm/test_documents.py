@@ -175,7 +175,7 @@ def test_classifiers_agree_with_held_out_labels(spark, data_root):
     known = docs.join(labels, "doc_id")
     weak = known.select("quality", "toxic", (score >= 0.5).alias("kept")).toPandas()
     trusted = quality_rules.trusted_ids(labels.where("doc_id % 2 = 0"))
-    judged = quality_rules.judge(known.where("doc_id % 2 = 1"), quality_rules.fit_ratio(docs, trusted), -0.08).toPandas()
+    judged = quality_rules.judge(known.where("doc_id % 2 = 1"), quality_rules.fit_ratio(docs, trusted), -0.06).toPandas()
     for found in (weak, judged[~judged.base_failed]):
         assert found[(found.quality == 1) & (found.toxic == 0)].kept.mean() > 0.9
         assert found[found.quality == 0].kept.mean() < 0.4
