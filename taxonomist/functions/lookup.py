@@ -31,23 +31,6 @@ def require_bounded(df: DataFrame, limit: int, what: str) -> None:
         raise ValueError(f"{what} has more than {limit} rows; it cannot be shipped to tasks")
 
 
-def collected_column(df: DataFrame, value: Column, limit: int, what: str) -> Column:
-    """A scalar subquery holding ``collect_list(value)`` over a checked-small table."""
-    require_bounded(df, limit, what)
-    return df.agg(F.collect_list(value)).scalar()
-
-
-def collected_set_column(df: DataFrame, col: str, limit: int, what: str) -> Column:
-    require_bounded(df, limit, what)
-    return df.agg(F.collect_set(col)).scalar()
-
-
-def lookup_map_column(df: DataFrame, key: str, value: Column, limit: int, what: str) -> Column:
-    """A scalar subquery map ``key -> value`` over a checked-small table."""
-    require_bounded(df, limit, what)
-    return df.agg(F.map_from_entries(F.collect_list(F.struct(F.col(key), value)))).scalar()
-
-
 def json_literal(value, schema: str) -> Column:
     """A model-sized Python value as one constant expression of ``schema``.
 

@@ -43,11 +43,6 @@ def ratio_key_columns(p: Column, q: Column) -> list[Column]:
     return cols
 
 
-def ratio_key(p: Column, q: Column) -> Column:
-    """Sortable struct for p/q: larger fractions compare larger."""
-    return F.struct(*ratio_key_columns(p, q))
-
-
 def with_ratio(df: DataFrame, p: Column, q: Column, name: str = "ratio") -> DataFrame:
     """Adds ``name``: struct(whole, frac0.., p, q) of the exact fraction p/q.
 

@@ -66,6 +66,13 @@ def corpus_documents(rows: DataFrame) -> DataFrame:
         "n_rows", "n_terms", is_dotted(F.col("category")).alias("valid"))
 
 
+def document_codes(articles: DataFrame) -> DataFrame:
+    """The documents by their labels alone: id, category, parent, valid. Reads no text."""
+    docs = articles.select("id", normalize_code(F.col("ccnc_cat")).alias("category")).distinct()
+    return docs.select("id", "category", parent_code(F.col("category")).alias("parent"),
+                       is_dotted(F.col("category")).alias("valid"))
+
+
 def invalid_labels(docs: DataFrame) -> DataFrame:
     """Documents whose code is missing or has no dot; they keep counting in N."""
     return (docs.where(~F.col("valid"))

@@ -59,11 +59,6 @@ def predict(df: DataFrame, indices: str, models: Column, out: str = "predicted")
     return staged.withColumn(out, gate_leaves(F.col("_accepted"))).drop("_accepted")
 
 
-def predict_leaves(indices: Column, models: Column) -> Column:
-    """Sorted leaves accepted by their own model and their parent's model."""
-    return gate_leaves(accepted_models(indices, models))
-
-
 def score_documents(vectors: DataFrame, models: DataFrame) -> DataFrame:
     """Margin and accept decision of every model for every vectorised document."""
     def scored(m):

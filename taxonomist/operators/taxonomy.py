@@ -7,10 +7,13 @@ and ``17.1`` never claims ``17.12``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import checked_broadcast, json_literal, require_bounded
+from taxonomist.functions.text import parent_code
 
 MAX_NODES = 1_000_000
 
@@ -89,6 +92,24 @@ def training_example_counts(vectors: DataFrame, taxonomy: DataFrame) -> DataFram
                        (F.col("n") - F.col("n_pos")).cast("long").alias("n_neg"))
 
 
+def codes_without_model(uses: dict[str, DataFrame], taxonomy: DataFrame,
+                        example_counts: DataFrame) -> DataFrame:
+    """Category codes in use that no trained leaf model covers.
+
+    ``uses`` maps the name of a count column to a table with one ``code`` per
+    row. A leaf is covered when its model has training examples.
+    """
+    seen = [codes.select("code", F.lit(name).alias("use")) for name, codes in uses.items()]
+    counts = (reduce(DataFrame.unionByName, seen).where(F.col("code").isNotNull()).groupBy("code")
+              .agg(*[F.count_if(F.col("use") == name).alias(name) for name in uses]))
+    covered = (leaves(taxonomy).join(example_counts.where((F.col("level") == 2) & (F.col("n") > 0)), "node")
+               .select(F.col("node").alias("code")))
+    parents = taxonomy.select("parent", F.lit(True).alias("known"))
+    left = counts.join(covered, "code", "left_anti").withColumn("parent", parent_code(F.col("code")))
+    return left.join(parents, "parent", "left").select(
+        "code", F.coalesce("known", F.lit(False)).alias("parent_known"), *uses)
+
+
 def taxonomy_from_class_codes(classes: DataFrame) -> DataFrame:
     """The taxonomy rebuilt from stored class codes: leaves grouped by parent."""
     leaf = classes.where(F.col("node").contains("."))

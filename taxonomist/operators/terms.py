@@ -15,10 +15,14 @@ from taxonomist.functions.lookup import checked_broadcast
 MIN_DF = 2
 
 
+def row_words(rows: DataFrame) -> DataFrame:
+    """Each distinct word once per row; documents merged from several rows may repeat one."""
+    return rows.select(F.explode(F.array_distinct("terms")).alias("word"), "id", "category")
+
+
 def distinct_postings(rows: DataFrame) -> DataFrame:
     """Each distinct word once per document (id, category) containing it."""
-    return (rows.select(F.explode(F.array_distinct("terms")).alias("word"), "id", "category")
-            .distinct())
+    return row_words(rows).distinct()
 
 
 def word_category_counts(postings: DataFrame) -> DataFrame:
@@ -45,10 +49,15 @@ def filter_min_df(df_table: DataFrame, min_df: int = MIN_DF) -> DataFrame:
     return df_table.where(F.col("df") >= min_df)
 
 
-def term_frequency(rows: DataFrame) -> DataFrame:
-    """Raw occurrences of each word per document, over its distinct rows."""
-    return (rows.select("id", "category", F.explode("terms").alias("word"))
-            .groupBy("id", "category", "word").agg(F.count(F.lit(1)).alias("tf")))
+def term_frequency(rows: DataFrame, words: DataFrame | None = None) -> DataFrame:
+    """Raw occurrences of each word per document, over its distinct rows.
+
+    With ``words`` (column word), all others are left out before the shuffle.
+    """
+    found = rows.select("id", "category", F.explode("terms").alias("word"))
+    if words is not None:
+        found = found.join(checked_broadcast(words.select("word")), "word", "left_semi")
+    return found.groupBy("id", "category", "word").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def idf_integer(n_docs: Column, df: Column) -> Column:

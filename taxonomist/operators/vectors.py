@@ -22,33 +22,32 @@ def doc_join(left: DataFrame, right: DataFrame, how: str = "left") -> DataFrame:
     return left.join(r, cond, how).drop("_rid", "_rcat")
 
 
-def vocabulary_size(vocabulary: DataFrame):
-    """Vector length as a scalar subquery: the largest index plus one."""
-    return vocabulary.agg(F.coalesce(F.max("idx") + 1, F.lit(0)).cast("int")).scalar()
-
-
 def restrict_to_vocabulary(tf: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Term counts of vocabulary words with their index and IDF."""
     vocab = checked_broadcast(vocabulary.select("word", "idx", "idf"))
     return tf.join(vocab, "word").select("id", "category", "word", "idx", "tf", "idf")
 
 
-def present_indices(postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(id, category, indices) for documents holding at least one vocabulary word."""
+def present_indices(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(id, category, indices) for documents holding at least one vocabulary word.
+
+    ``words`` (word, id, category) may repeat; only vocabulary words are shuffled.
+    """
     vocab = checked_broadcast(vocabulary.select("word", "idx"))
-    return (postings.join(vocab, "word").groupBy(*DOC_KEY)
+    return (words.join(vocab, "word").groupBy(*DOC_KEY)
             .agg(F.array_sort(F.collect_set("idx")).alias("indices")))
 
 
-def binary_vectors(docs: DataFrame, postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def binary_vectors(docs: DataFrame, words: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
     """0/1 vectors: one row per document with terms; indices ascending, values implied.
 
+    ``size`` is the vector length: the vocabulary's largest index plus one.
     Columns: id, category, parent, size, indices.
     """
     with_terms = docs.where(F.col("n_terms") > 0).select("id", "category", "parent")
-    joined = doc_join(with_terms, present_indices(postings, vocabulary))
+    joined = doc_join(with_terms, present_indices(words, vocabulary))
     return joined.select(
-        "id", "category", "parent", vocabulary_size(vocabulary).alias("size"),
+        "id", "category", "parent", F.lit(size).alias("size"),
         F.coalesce(F.col("indices"), F.array().cast("array<int>")).alias("indices"))
 
 
@@ -65,9 +64,9 @@ def tfidf_vectors(docs: DataFrame, tf: DataFrame, vocabulary: DataFrame) -> Data
                          F.transform(e, lambda x: x["value"]).alias("values"))
 
 
-def empty_vector_report(docs: DataFrame, postings: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def empty_vector_report(docs: DataFrame, words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Documents with no terms, or with terms but no vocabulary word."""
-    present = present_indices(postings, vocabulary).select(*DOC_KEY, F.lit(True).alias("hit"))
+    present = present_indices(words, vocabulary).select(*DOC_KEY, F.lit(True).alias("hit"))
     joined = doc_join(docs.select("id", "category", "n_terms"), present)
     kind = (F.when(F.col("n_terms") == 0, "no_terms")
             .when(F.col("hit").isNull(), "no_vocabulary_words"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter
-from taxonomist.functions.text import tokenize_title_content
+from taxonomist.functions.text import normalize_code, tokenize_title_content
 from taxonomist.operators import approx, corpus, scoring, selection, taxonomy, terms, vectors
 from taxonomist.operators.svm import train_dense_one_vs_rest
 from taxonomist.plans import jobs
@@ -33,6 +33,10 @@ def _model(spark: SparkSession, d: str, **kw) -> CorpusModel:
     return CorpusModel.from_tables(spark, read_articles(spark, d), lexicon, stops, **kw)
 
 
+def _codes(spark: SparkSession, d: str) -> DataFrame:
+    return corpus.document_codes(read_articles(spark, d))
+
+
 # --- text -------------------------------------------------------------------------
 
 def tokenize_corpus(spark: SparkSession, d: str) -> DataFrame:
@@ -73,12 +77,12 @@ def normalize_labels(spark: SparkSession, d: str) -> DataFrame:
 
 def invalid_labels(spark: SparkSession, d: str) -> DataFrame:
     """Documents whose code is missing or has no dot (counted in N, in no class)."""
-    return corpus.invalid_labels(_model(spark, d).documents)
+    return corpus.invalid_labels(_codes(spark, d))
 
 
 def class_counts(spark: SparkSession, d: str) -> DataFrame:
     """Valid documents per leaf code and per parent code."""
-    return _model(spark, d).classes
+    return corpus.class_counts(_codes(spark, d))
 
 
 def corpus_size(spark: SparkSession, d: str) -> DataFrame:
@@ -88,12 +92,12 @@ def corpus_size(spark: SparkSession, d: str) -> DataFrame:
 
 def parent_distribution(spark: SparkSession, d: str) -> DataFrame:
     """Documents per parent code, without a validity filter."""
-    return corpus.parent_distribution(_model(spark, d).documents)
+    return corpus.parent_distribution(_codes(spark, d))
 
 
 def leaf_distribution(spark: SparkSession, d: str) -> DataFrame:
     """Documents per full code, without a validity filter."""
-    return corpus.leaf_distribution(_model(spark, d).documents)
+    return corpus.leaf_distribution(_codes(spark, d))
 
 
 def duplicate_articles(spark: SparkSession, d: str) -> DataFrame:
@@ -208,7 +212,7 @@ def top_term_class_pairs(spark: SparkSession, d: str) -> DataFrame:
 def restrict_to_vocabulary(spark: SparkSession, d: str) -> DataFrame:
     """Term counts of vocabulary words with their index and IDF."""
     m = _model(spark, d)
-    return vectors.restrict_to_vocabulary(m.term_frequency, m.vocabulary)
+    return vectors.restrict_to_vocabulary(m.vocabulary_frequency, m.vocabulary)
 
 
 def binary_vectors(spark: SparkSession, d: str) -> DataFrame:
@@ -219,25 +223,25 @@ def binary_vectors(spark: SparkSession, d: str) -> DataFrame:
 def tfidf_vectors(spark: SparkSession, d: str) -> DataFrame:
     """Raw tf*idf vocabulary vectors of every document."""
     m = _model(spark, d)
-    return vectors.tfidf_vectors(m.documents, m.term_frequency, m.vocabulary)
+    return vectors.tfidf_vectors(m.documents, m.vocabulary_frequency, m.vocabulary)
 
 
 def empty_vector_report(spark: SparkSession, d: str) -> DataFrame:
     """Documents with no terms, or with no vocabulary word."""
     m = _model(spark, d)
-    return vectors.empty_vector_report(m.documents, m.postings, m.vocabulary)
+    return vectors.empty_vector_report(m.documents, m.row_words, m.vocabulary)
 
 
 # --- taxonomy and training -------------------------------------------------------------
 
 def build_taxonomy(spark: SparkSession, d: str) -> DataFrame:
     """Leaf codes grouped under their parents."""
-    return _model(spark, d).taxonomy
+    return taxonomy.build_taxonomy(_codes(spark, d))
 
 
 def build_taxonomy_with_childless(spark: SparkSession, d: str) -> DataFrame:
     """The taxonomy plus parents seen only as bare codes."""
-    return taxonomy.build_taxonomy_with_childless(_model(spark, d).documents)
+    return taxonomy.build_taxonomy_with_childless(_codes(spark, d))
 
 
 def filter_subtree(spark: SparkSession, d: str) -> DataFrame:
@@ -294,8 +298,8 @@ def read_news_jsonl(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_bad_json(spark: SparkSession, d: str) -> DataFrame:
-    """Feed lines that are not exactly one JSON object."""
-    return jsonl.quarantine_bad_json(read_table(spark, d, "feed_lines"))
+    """The feed stored as parsed articles and a quarantine of lines that are not exactly one JSON object."""
+    return jsonl.split_feed(read_table(spark, d, "feed_lines"), work_dir(spark, "split_feed"))[1]
 
 
 def read_news_xml(spark: SparkSession, d: str) -> DataFrame:
@@ -368,7 +372,7 @@ def vocabulary_round_trip(spark: SparkSession, d: str) -> DataFrame:
 def class_counts_round_trip(spark: SparkSession, d: str) -> DataFrame:
     """Class counts written as '(code,count)' lines and read back."""
     out = work_dir(spark, "class_counts")
-    artifacts.write_class_counts(_model(spark, d).classes, out)
+    artifacts.write_class_counts(class_counts(spark, d), out)
     return artifacts.read_class_counts_text(spark, out)
 
 
@@ -377,7 +381,8 @@ def models_round_trip(spark: SparkSession, d: str) -> DataFrame:
     out = work_dir(spark, "models")
     m = _model(spark, d)
     artifacts.save_models(m.models, out)
-    models, _missing = artifacts.load_models(spark, out, m.taxonomy)
+    models, missing = artifacts.load_models(spark, out, m.taxonomy)
+    artifacts.report_missing_models(missing, f"{out}_missing")
     return models.select("node", "parent", "weights", "intercept")
 
 
@@ -437,6 +442,23 @@ def evaluate_classifier(spark: SparkSession, d: str) -> DataFrame:
     return scoring.evaluate(_run_jobs(spark, d)[0])
 
 
+def holdout_evaluation(spark: SparkSession, d: str) -> DataFrame:
+    """Per-leaf accuracy on a fifth of the labelled articles, kept out of training."""
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    return jobs.holdout_evaluation(spark, read_articles(spark, d), lexicon, stops)
+
+
+def codes_without_model(spark: SparkSession, d: str) -> DataFrame:
+    """Codes of training, feed and test articles that no trained leaf model covers."""
+    m = _model(spark, d)
+    code = normalize_code(F.col("ccnc_cat")).alias("code")
+    uses = {"n_training": m.documents.select(F.col("category").alias("code")),
+            "n_feed": ingest_feed_stream(spark, d).select(code),
+            "n_test": _labelled_test_set(spark, d).select(code)}
+    return taxonomy.codes_without_model(
+        uses, m.taxonomy, taxonomy.training_example_counts(m.binary_vectors, m.taxonomy))
+
+
 def corpus_statistics_job(spark: SparkSession, d: str) -> DataFrame:
     """Documents per parent and per leaf code of the XML corpus, with text reports."""
     return jobs.corpus_statistics_job(read_table(spark, d, "xml_corpus"),
@@ -472,7 +494,7 @@ def build_vocabulary_from_xml(spark: SparkSession, d: str) -> DataFrame:
 def approx_distinct_words_per_class(spark: SparkSession, d: str) -> DataFrame:
     """Estimated distinct terms per class (HyperLogLog, within a few percent)."""
     m = _model(spark, d)
-    return approx.distinct_words_per_class(m.postings, m.classes)
+    return approx.distinct_words_per_class(m.row_words, m.classes)
 
 
 def approx_frequent_words(spark: SparkSession, d: str) -> DataFrame:

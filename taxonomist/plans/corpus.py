@@ -66,6 +66,10 @@ class CorpusModel:
             return self._classes
         return corpus_ops.class_counts(self.documents).persist()
 
+    @property
+    def row_words(self) -> DataFrame:
+        return terms.row_words(self.rows)
+
     @cached_property
     def postings(self) -> DataFrame:
         return terms.distinct_postings(self.rows)
@@ -82,6 +86,11 @@ class CorpusModel:
     def term_frequency(self) -> DataFrame:
         return terms.term_frequency(self.rows)
 
+    @property
+    def vocabulary_frequency(self) -> DataFrame:
+        """Term frequency of vocabulary words only."""
+        return terms.term_frequency(self.rows, self.vocabulary)
+
     @cached_property
     def best(self) -> DataFrame:
         return selection.best_ratio(self.word_counts, self.classes, self.n, self.min_df)
@@ -106,7 +115,7 @@ class CorpusModel:
 
     @cached_property
     def binary_vectors(self) -> DataFrame:
-        return vectors.binary_vectors(self.documents, self.postings, self.vocabulary)
+        return vectors.binary_vectors(self.documents, self.row_words, self.vocabulary, self.vocabulary_size)
 
     def release(self) -> None:
         """Drop the cached tables of this corpus once its outputs are stored."""

@@ -16,7 +16,7 @@ from taxonomist.functions.segment import Segmenter, make_segmenter
 from taxonomist.functions.lookup import json_literal, require_bounded
 from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
-from taxonomist.operators import scoring, selection, terms
+from taxonomist.operators import scoring, selection, terms, vectors
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.sources import answer_key, artifacts, jsonl, xml
@@ -75,7 +75,24 @@ def train_model_job(spark: SparkSession, articles: DataFrame, lexicon: DataFrame
                                     vocabulary=vocab, classes=classes)
     artifacts.save_models(model.models, models_dir)
     model.release()
-    return artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
+    models, missing = artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
+    return models, artifacts.report_missing_models(missing, f"{models_dir}_missing")
+
+
+def holdout_evaluation(spark: SparkSession, articles: DataFrame, lexicon: DataFrame,
+                       stop_words: DataFrame, parts: int = 5) -> DataFrame:
+    """Per-leaf precision, recall and F1 on articles that took no part in training.
+
+    One part in ``parts`` of the ids, by CRC-32, is held out. Vocabulary,
+    taxonomy and models come from the other rows alone; all validly labelled
+    held-out documents are tested. A null id is never held out.
+    """
+    rows = materialize(corpus_ops.term_rows(articles, make_segmenter(spark, lexicon, stop_words)))
+    held_out = F.coalesce(F.crc32("id") % parts == 0, F.lit(False))
+    trained, tested = CorpusModel(rows.where(~held_out)), rows.where(held_out)
+    docs = corpus_ops.corpus_documents(tested).where("valid")
+    vectorised = vectors.binary_vectors(docs, terms.row_words(tested), trained.vocabulary, trained.vocabulary_size)
+    return scoring.evaluate(scoring.classify_documents(docs, vectorised, trained.models))
 
 
 def vocabulary_literals(vocabulary: DataFrame, limit: int = 10_000_000):
@@ -136,7 +153,7 @@ def classify_job(spark: SparkSession, test_articles: DataFrame, lexicon: DataFra
     predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     stored = spark.read.parquet(f"{out_dir}/predictions")
     artifacts.write_predictions(stored, f"{out_dir}/predictions_text")
-    return stored, missing
+    return stored, artifacts.report_missing_models(missing, f"{out_dir}/missing_models")
 
 
 def xml_documents(chunks: DataFrame) -> DataFrame:

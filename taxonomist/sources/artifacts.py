@@ -7,9 +7,13 @@ typed Parquet forms are what later jobs read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # --- vocabulary -------------------------------------------------------------
 
 _VOCAB_LINE = (r"^\{'index':(-?\d+),'word':'((?:[^'\\]|\\.)*)','idf':([^,]+),"
@@ -53,10 +57,6 @@ def read_vocabulary_text(spark: SparkSession, path: str) -> DataFrame:
     return parse_vocabulary_lines(spark.read.text(path))
 
 
-def read_vocabulary_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 # --- class counts -----------------------------------------------------------
 
 def class_count_lines(counts: DataFrame) -> DataFrame:
@@ -102,6 +102,16 @@ def load_models(spark: SparkSession, path: str, taxonomy: DataFrame) -> tuple[Da
     return models, missing
 
 
+def report_missing_models(missing: DataFrame, path: str) -> DataFrame:
+    """Store the taxonomy nodes without a model, log how many there are, and return the stored table."""
+    missing.write.mode("overwrite").parquet(path)
+    stored = missing.sparkSession.read.schema("node string").parquet(path)
+    count = stored.count()
+    if count:
+        log.warning("%d taxonomy nodes have no model; they are listed in %s", count, path)
+    return stored
+
+
 # --- predictions and reports --------------------------------------------------
 
 def prediction_line(category: Column, ident: Column, predicted: Column) -> Column:

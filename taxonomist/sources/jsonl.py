@@ -35,6 +35,17 @@ def quarantine_bad_json(feed: DataFrame) -> DataFrame:
     return rejected_lines(parse_lines(feed))
 
 
+def split_feed(feed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store usable lines as articles and rejected lines unchanged; returns both stored tables."""
+    parsed = parse_lines(feed).persist()
+    stored = []
+    for name, rows in (("articles", good_articles(parsed)), ("quarantine", rejected_lines(parsed))):
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        stored.append(feed.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/{name}"))
+    parsed.unpersist()
+    return stored[0], stored[1]
+
+
 def read_jsonl_files(spark: SparkSession, path: str) -> DataFrame:
     """Articles from JSON-lines text files; rejected lines are left out."""
     lines = spark.read.text(path).withColumnRenamed("value", "line")

@@ -31,6 +31,7 @@ from taxonomist.session import ship_package
 
 _OPENING = r"(?i)(?=<doc[\s>/])"
 _STARTS_OPEN = r"(?is)^<doc[\s>/].*"
+_CUT_OPENING = r"(?i)<(?:d(?:oc?)?)?$"
 _ID = r"""(?is)^<doc\b[^>]*?\sid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 _BODY = r"(?is)^(.*?)(?:</doc\s*>|$)"
 
@@ -45,7 +46,7 @@ def _element_pattern(name: str) -> str:
 
 def clean_text(raw: Column) -> Column:
     """Inner tags removed, entities decoded, white space collapsed and trimmed."""
-    s = F.regexp_replace(raw, r"<[^>]*>", "")
+    s = F.regexp_replace(raw, r"(?s)<!--.*?-->|</?[A-Za-z][^>]*>|<[!?][^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
                          ("&nbsp;", " "), ("&amp;", "&")):
         s = F.replace(s, F.lit(entity), F.lit(char))
@@ -62,7 +63,8 @@ def doc_records(chunks: DataFrame) -> DataFrame:
 
     Only a chunk's first piece (when it continues an earlier document) and its
     last piece (which may continue into the next chunk) are grouped; every other
-    piece is a whole document and never leaves its task.
+    piece is a whole document and never leaves its task. A ``<doc`` that one chunk
+    begins and the next one ends is put in front of the latter.
     """
     pieces = chunks.select(
         "file_name", "chunk_no",
@@ -70,16 +72,25 @@ def doc_records(chunks: DataFrame) -> DataFrame:
     pieces = pieces.select(
         "file_name", "chunk_no", "pieces",
         F.when(F.get(F.col("pieces"), 0).rlike(_STARTS_OPEN), 1).otherwise(0).alias("o0"))
-    counts = pieces.select("file_name", "chunk_no",
-                           (F.size("pieces") - 1 + F.col("o0")).alias("n_open"))
-    before = Window.partitionBy("file_name").orderBy("chunk_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "chunk_no",
-                            F.coalesce(F.sum("n_open").over(before), F.lit(0)).alias("before"))
+    in_file = Window.partitionBy("file_name").orderBy("chunk_no")
+    counts = pieces.select(
+        "file_name", "chunk_no", (F.size("pieces") - 1 + F.col("o0")).alias("n_open"),
+        F.substring(F.get("pieces", F.lit(0)), 1, 5).alias("head"),
+        F.regexp_extract(F.element_at("pieces", -1), _CUT_OPENING, 0).alias("tail"))
+    counts = counts.withColumn("cut", F.coalesce(F.lag("tail").over(in_file), F.lit("")))
+    completed = (F.col("cut") != "") & F.concat("cut", "head").rlike(_STARTS_OPEN)
+    counts = counts.withColumn("cut", F.when(completed, F.col("cut")).otherwise(""))
+    n_open = F.col("n_open") + (F.col("cut") != "").cast("int")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file_name", "chunk_no", "cut",
+                            F.coalesce(F.sum(n_open).over(before), F.lit(0)).alias("before"))
     placed = pieces.join(checked_broadcast(offsets, MAX_BROADCAST_CHUNKS), ["file_name", "chunk_no"])
-    exploded = placed.select("file_name", "chunk_no", "before", "o0",
+    placed = placed.withColumn("o0", F.when(F.col("cut") != "", 1).otherwise(F.col("o0")))
+    exploded = placed.select("file_name", "chunk_no", "before", "o0", "cut",
                              F.size("pieces").alias("n"),
                              F.posexplode("pieces").alias("i", "piece"))
+    exploded = exploded.withColumn(
+        "piece", F.when(F.col("i") == 0, F.concat("cut", "piece")).otherwise(F.col("piece")))
     doc_no = F.col("before") + F.col("o0") + F.col("i")
     keyed = exploded.select("file_name", "chunk_no", "i", doc_no.alias("doc_no"), "piece",
                             ((F.col("i") == F.col("n") - 1)

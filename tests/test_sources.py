@@ -82,6 +82,35 @@ def test_xml_document_spanning_chunks(spark):
     assert a == b
 
 
+def test_xml_cut_anywhere(spark):
+    body = '<doc id="1"><title>a</title></doc>\n<DOC id="2"><title>b</title></DOC><doc id="3"><title>c</title></doc>'
+    rows = [row for cut in range(1, len(body))
+            for row in ((f"{cut}", 0, body[:cut]), (f"{cut}", 1, body[cut:]))]
+    chunks = spark.createDataFrame(rows, "file_name string, chunk_no long, body string")
+    got = {}
+    for r in xml.read_news_xml(chunks).collect():
+        got.setdefault(r.file_name, []).append((r.id, r.title))
+    assert {k: sorted(v) for k, v in got.items()} == {
+        f"{cut}": [("1", "a"), ("2", "b"), ("3", "c")] for cut in range(1, len(body))}
+
+
+def test_xml_text_keeps_comparison_signs(spark):
+    body = '<doc id="1"><title>if a < b and c > d</title><content>x <b>y</b> <!-- <i> --> 1<2</content></doc>'
+    chunks = spark.createDataFrame([("f", 0, body)], "file_name string, chunk_no long, body string")
+    (got,) = xml.read_news_xml(chunks).collect()
+    assert (got.title, got.content) == ("if a < b and c > d", "x y 1<2")
+
+
+def test_feed_split_stores_both_tables(spark, scratch):
+    feed = spark.createDataFrame(
+        [("f", 1, '{"id": "1", "title": "t"}'), ("f", 2, "{"), ("f", 2, "{")],
+        "file_name string, line_no long, line string").selectExpr("timestamp'2020-01-01' received_at", "*")
+    for _ in range(2):  # a rerun replaces the earlier output
+        good, bad = jsonl.split_feed(feed, scratch)
+        assert [(r.id, r.title) for r in good.collect()] == [("1", "t")]
+        assert [(r.line_no, r.line) for r in bad.collect()] == [(2, "{"), (2, "{")]
+
+
 def _python_xml(body):
     """A second, regex-over-the-whole-file reading of the same rules."""
     out = []
