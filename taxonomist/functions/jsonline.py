@@ -11,6 +11,7 @@ fixed five-field article schema; nothing is inferred.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -44,13 +45,47 @@ def _clean(value):
     return None
 
 
+_MARKS = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[{]|[\]}]', re.S)
+
+
+def _decode_deep(line: str):
+    """Decodes JSON nested deeper than the parser's stack, one container at a time.
+
+    Each closed container is checked alone and then stands as ``null`` in the
+    one around it; article fields never take nested values, so none is lost.
+    """
+    open_parts: list[list[str]] = [[]]
+    done = 0
+    for mark in _MARKS.finditer(line):
+        open_parts[-1].append(line[done:mark.start()])
+        done = mark.end()
+        if mark[0] in ("[", "{"):
+            open_parts.append([mark[0]])
+        elif mark[0] in ("]", "}") and len(open_parts) > 1:
+            container = "".join(open_parts.pop()) + mark[0]
+            _decoder.decode(container)
+            open_parts[-1].append("null" if len(open_parts) > 1 else container)
+        else:
+            open_parts[-1].append(mark[0])
+    if len(open_parts) > 1:
+        raise ValueError("not JSON: a container is not closed")
+    return _decoder.decode("".join(open_parts[0]) + line[done:])
+
+
+def _decode(line: str):
+    try:
+        return _decoder.decode(line)
+    except RecursionError:
+        return _decode_deep(line)
+
+
 def parse_line(line: str | None) -> tuple:
     """(good, id, title, content, ccnc_cat, ccnc_label) for one line."""
     if line is None:
         return (False,) + (None,) * len(ARTICLE_FIELDS)
     try:
-        obj = _decoder.decode(line)
-    except (ValueError, RecursionError):
+        obj = _decode(line)
+    except ValueError:
         return (False,) + (None,) * len(ARTICLE_FIELDS)
     if not isinstance(obj, dict):
         return (False,) + (None,) * len(ARTICLE_FIELDS)

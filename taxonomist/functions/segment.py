@@ -20,7 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonomist.session import ship_package
+from taxonomist.functions.lookup import row_count_within
+from taxonomist.session import materialize, ship_package
 
 # Runs of Han characters (U+4E00..U+9FFF), or runs of other letters/digits.
 _PIECE = re.compile("[\u4e00-\u9fff]+|[^\\W_\u4e00-\u9fff]+")
@@ -70,48 +71,38 @@ def _word_list(df: DataFrame) -> DataFrame:
 class Segmenter:
     """Lexicon tokens and stop-word-free terms of text columns.
 
-    With a lexicon within the broadcast bound, segmentation is a per-row
-    column expression (usable on streams). Above the bound the lexicon stays
-    distributed: ``add_terms`` then shuffle-joins each Han run's candidate
-    substrings against it and cuts each run with only the words found in it.
+    With a lexicon and a stop list within the broadcast bounds, ``add_terms``
+    segments row by row without a shuffle. Above them both stay distributed:
+    each Han run's candidate substrings are joined with the lexicon, each run
+    is cut with only the words found in it, and stop words leave by a join.
     """
 
     spark: SparkSession
     broadcast: object
     lexicon: DataFrame
     max_len: int
-    stop_words: frozenset
+    stop_words: DataFrame | None
 
     @property
     def distributed(self) -> bool:
         return self.broadcast is None
 
-    def _udf(self, drop_stop_words: bool):
-        if self.distributed:
-            raise ValueError("the lexicon is above the broadcast bound; use add_terms on a keyed table")
-        return _segment_udf(self.broadcast, drop_stop_words)
-
-    def tokens(self, text: Column) -> Column:
-        return self._udf(False)(text)
-
-    def terms(self, text: Column) -> Column:
-        return self._udf(True)(text)
-
-    def title_content_terms(self, title: Column, content: Column) -> Column:
-        return F.concat(self.terms(title), self.terms(content))
-
-    def add_terms(self, df: DataFrame, key: str, fields: tuple[str, ...] = ("title", "content"),
+    def add_terms(self, df: DataFrame, key: str | None, fields: tuple[str, ...] = ("title", "content"),
                   out: str | None = "terms", drop_stop_words: bool = True) -> DataFrame:
         """Adds the tokens of ``fields``: one column ``out`` (fields in order) or,
         with ``out=None``, one ``<field>_tokens`` column per field.
 
-        ``key`` must be non-null and unique per row.
+        ``key`` must be non-null and unique per row; without one, the rows are
+        numbered and stored first where a join needs a key.
         """
         if not self.distributed:
-            udf = self._udf(drop_stop_words)
+            udf = _segment_udf(self.broadcast, drop_stop_words)
             if out is None:
                 return df.select("*", *[udf(F.col(f)).alias(f"{f}_tokens") for f in fields])
             return df.withColumn(out, F.concat(*[udf(F.col(f)) for f in fields]))
+        if key is None:
+            numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
+            return _join_segment(self, numbered, "_row", fields, out, drop_stop_words).drop("_row")
         return _join_segment(self, df, key, fields, out, drop_stop_words)
 
 
@@ -140,11 +131,10 @@ def _cut_udf(max_len: int):
     return cut
 
 
-def _field_tokens(i: int) -> Column:
-    def of_field(p):
-        return p["field"] == i
-
-    return F.flatten(F.transform(F.filter("_parts", of_field), lambda p: p["toks"]))
+def _words_of(i: int | None) -> Column:
+    """The collected words in text order, of field number ``i`` or of all fields."""
+    words = F.col("_words") if i is None else F.filter("_words", lambda w: w["field"] == i)
+    return F.transform(words, lambda w: w["word"])
 
 
 def _join_segment(seg: "Segmenter", df: DataFrame, key: str, fields: tuple[str, ...],
@@ -169,16 +159,15 @@ def _join_segment(seg: "Segmenter", df: DataFrame, key: str, fields: tuple[str,
            .select(key, "field", "pos",
                    _cut_udf(seg.max_len)(F.col("piece"), F.col("found")).alias("toks")))
     plain = pieces.where(~is_han).select(key, "field", "pos", F.array("piece").alias("toks"))
-    both = cut.unionByName(plain)
-    if drop_stop_words and seg.stop_words:
-        stops = F.array(*[F.lit(w) for w in sorted(seg.stop_words)])
-        both = both.withColumn("toks", F.filter("toks", lambda t: ~F.array_contains(stops, t)))
-    grouped = both.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("field", "pos", "toks")))
-                                    .alias("_parts"))
+    words = cut.unionByName(plain).select(key, "field", "pos", F.posexplode("toks").alias("i", "word"))
+    if drop_stop_words and seg.stop_words is not None:
+        words = words.join(_word_list(seg.stop_words), "word", "left_anti")
+    grouped = words.groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("field", "pos", "i", "word"))).alias("_words"))
     if out is None:
-        cols = [_field_tokens(i).alias(f"{f}_tokens") for i, f in enumerate(fields)]
+        cols = [_words_of(i).alias(f"{f}_tokens") for i, f in enumerate(fields)]
     else:
-        cols = [F.flatten(F.transform("_parts", lambda p: p["toks"])).alias(out)]
+        cols = [_words_of(None).alias(out)]
     per_row = grouped.select(key, *cols)
     joined = df.join(per_row, key, "left")
     names = [f"{f}_tokens" for f in fields] if out is None else [out]
@@ -194,23 +183,19 @@ def make_segmenter(spark: SparkSession, lexicon: DataFrame, stop_words: DataFram
     """Build the segmenter from the lexicon(word) and stop_words(word) tables.
 
     Stop words match exactly as stored: case-sensitive, untrimmed, so an entry
-    with a leading space or a byte-order mark matches no token. The lexicon is
-    broadcast when it has at most ``max_lexicon_rows`` words, else it stays a
-    distributed table (see ``Segmenter.add_terms``).
+    with a leading space or a byte-order mark matches no token. Both lists are
+    broadcast when they have at most ``max_lexicon_rows`` and ``max_stop_words``
+    words, else they stay distributed tables (see ``Segmenter``).
     """
     ship_package(spark)
     words = _word_list(lexicon)
-    stops = frozenset()
-    if stop_words is not None:
-        stop_df = _word_list(stop_words)
-        if stop_df.limit(max_stop_words + 1).count() > max_stop_words:
-            raise ValueError(f"stop list above {max_stop_words} entries")
-        stops = frozenset(r[0] for r in stop_df.collect())
-    small = words.limit(max_lexicon_rows + 1).count() <= max_lexicon_rows
+    small = row_count_within(words, max_lexicon_rows) and (
+        stop_words is None or row_count_within(_word_list(stop_words), max_stop_words))
     if small:
+        stops = frozenset() if stop_words is None else frozenset(r[0] for r in _word_list(stop_words).collect())
         lex = frozenset(r[0] for r in words.collect())
         max_len = max((len(w) for w in lex), default=0)
         bc = spark.sparkContext.broadcast((lex, max_len, stops))
-        return Segmenter(spark, bc, lexicon, max_len, stops)
+        return Segmenter(spark, bc, lexicon, max_len, stop_words)
     max_len = words.agg(F.max(F.length("word"))).first()[0] or 0
-    return Segmenter(spark, None, lexicon, int(max_len), stops)
+    return Segmenter(spark, None, lexicon, int(max_len), stop_words)

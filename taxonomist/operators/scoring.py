@@ -2,33 +2,28 @@
 
 A document receives every leaf accepted by its own model *and* by its
 parent's model; several parents may fire, a parent alone yields nothing and
-a missing model rejects. The model table (one row per taxonomy node, checked
-small) reaches the tasks as one constant, read in place by the higher-order
-functions, so classification is a per-row expression: no shuffle, no Python,
-no per-row copy of the weights, and usable unchanged on a stream.
+a missing model rejects. The model table (one row per taxonomy node) reaches
+the tasks as a constant, read in place by the higher-order functions, so
+classification is a per-row expression: no shuffle, no Python and no per-row
+copy of the weights. A model table above the size of one constant is applied
+in groups, storing the rows between them, so no task ever holds all models.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import collected_literal
+from taxonomist.functions.lookup import MAX_CONSTANT_VALUES, constant_groups
 from taxonomist.operators.svm import sparse_margin
 from taxonomist.operators.vectors import doc_join
-
-MAX_MODELS = 1_000_000
-
+from taxonomist.session import materialize
 
 MODEL_STRUCT = "node:string,parent:string,weights:array<double>,intercept:double"
 
 
-def models_column(models: DataFrame) -> Column:
-    """All models as one constant array<struct<node, parent, weights, intercept>>."""
-    return collected_literal(models, ["node", "parent", "weights", "intercept"], MODEL_STRUCT,
-                             MAX_MODELS, "model table")
-
-
 def _accepts(m: Column, indices: Column) -> Column:
     margin = sparse_margin(indices, m["weights"]) + m["intercept"]
     return F.round(margin, 9) > 0
@@ -49,13 +44,20 @@ def gate_leaves(accepted: Column) -> Column:
     return F.array_sort(F.transform(kids, lambda a: a["node"]))
 
 
-def predict(df: DataFrame, indices: str, models: Column, out: str = "predicted") -> DataFrame:
+def predict(df: DataFrame, indices: str, models: DataFrame, out: str = "predicted",
+            max_values: int = MAX_CONSTANT_VALUES) -> DataFrame:
     """Adds ``out``: the hierarchically gated leaves of each row.
 
-    ``models`` is the constant of ``models_column``. Margins are evaluated in
-    one projection and gated in the next, so no margin is computed twice.
+    Margins are evaluated in one projection and gated in the next, so no
+    margin is computed twice. ``max_values`` bounds the weights in a task.
     """
-    staged = df.withColumn("_accepted", accepted_models(F.col(indices), models))
+    staged = df
+    for i, group in enumerate(constant_groups(models, MODEL_STRUCT, max_values)):
+        accepted = accepted_models(F.col(indices), group)
+        if i == 0:
+            staged = staged.withColumn("_accepted", accepted)
+        else:
+            staged = materialize(staged).withColumn("_accepted", F.concat("_accepted", accepted))
     return staged.withColumn(out, gate_leaves(F.col("_accepted"))).drop("_accepted")
 
 
@@ -65,8 +67,9 @@ def score_documents(vectors: DataFrame, models: DataFrame) -> DataFrame:
         margin = sparse_margin(F.col("indices"), m["weights"]) + m["intercept"]
         return F.struct(m["node"].alias("node"), margin.alias("margin"))
 
-    ex = vectors.select("id", "category",
-                        F.explode(F.transform(models_column(models), scored)).alias("s"))
+    ex = reduce(DataFrame.unionByName, [
+        vectors.select("id", "category", F.explode(F.transform(group, scored)).alias("s"))
+        for group in constant_groups(models, MODEL_STRUCT)])
     return ex.select("id", "category", "s.node", "s.margin",
                      (F.round(F.col("s.margin"), 9) > 0).alias("accepted"))
 
@@ -74,7 +77,7 @@ def score_documents(vectors: DataFrame, models: DataFrame) -> DataFrame:
 def classify_documents(docs: DataFrame, vectors: DataFrame, models: DataFrame) -> DataFrame:
     """One row per document: id, category and its predicted leaves."""
     joined = doc_join(docs.select("id", "category"), vectors.select("id", "category", "indices"))
-    return predict(joined, "indices", models_column(models)).select("id", "category", "predicted")
+    return predict(joined, "indices", models).select("id", "category", "predicted")
 
 
 def evaluate(predictions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import checked_broadcast, json_literal, require_bounded
+from taxonomist.functions.lookup import checked_broadcast, json_literal, with_each
 from taxonomist.functions.ratio import (log_ratio, pmi_denominator,
                                         pmi_numerator, ratio_sort, with_ratio)
 from taxonomist.functions.text import parent_code
@@ -25,7 +25,6 @@ from taxonomist.operators.terms import MIN_DF, idf_integer
 from taxonomist.session import materialize
 
 TOP_N = 500
-MAX_CLASSES = 1_000_000
 
 
 def candidate_words(word_counts: DataFrame, min_df: int = MIN_DF) -> DataFrame:
@@ -34,18 +33,13 @@ def candidate_words(word_counts: DataFrame, min_df: int = MIN_DF) -> DataFrame:
             .where(F.col("df") >= min_df))
 
 
-def _class_array(classes: DataFrame) -> Column:
-    require_bounded(classes, MAX_CLASSES, "class table")
-    rows = [{"node": r.node, "n_c": int(r.n_docs)} for r in classes.select("node", "n_docs").collect()]
-    return json_literal(rows, "array<struct<node:string,n_c:bigint>>")
-
-
 def class_grid(candidates: DataFrame, classes: DataFrame, counts: DataFrame) -> DataFrame:
     """Every candidate word against every class, with a (zeros included).
 
     ``counts`` holds a(word, node) for the non-zero pairs only.
     """
-    grid = candidates.select("word", "df", F.inline(_class_array(classes)))
+    sizes = classes.select("node", F.col("n_docs").alias("n_c"))
+    grid = with_each(candidates.select("word", "df"), sizes, "node:string,n_c:bigint")
     return (grid.join(counts, ["word", "node"], "left")
             .select("word", "node", F.coalesce("a", F.lit(0)).cast("long").alias("a"),
                     "df", "n_c"))
@@ -55,12 +49,12 @@ def exact_class_counts(word_counts: DataFrame) -> DataFrame:
     return word_counts.select("word", F.col("category").alias("node"), "a")
 
 
-def ancestor_class_counts(postings: DataFrame) -> DataFrame:
+def ancestor_class_counts(word_counts: DataFrame) -> DataFrame:
     """a(word, node) where a document counts for its code and for its parent."""
     nodes = F.array_distinct(F.array(F.col("category"), parent_code(F.col("category"))))
-    return (postings.select("word", F.explode(nodes).alias("node"))
+    return (word_counts.select("word", F.explode(nodes).alias("node"), "a")
             .where(F.col("node").isNotNull())
-            .groupBy("word", "node").agg(F.count(F.lit(1)).alias("a")))
+            .groupBy("word", "node").agg(F.sum("a").alias("a")))
 
 
 def term_class_counts(word_counts: DataFrame, classes: DataFrame,
@@ -70,11 +64,11 @@ def term_class_counts(word_counts: DataFrame, classes: DataFrame,
                       exact_class_counts(word_counts))
 
 
-def term_ancestor_counts(word_counts: DataFrame, postings: DataFrame, classes: DataFrame,
+def term_ancestor_counts(word_counts: DataFrame, classes: DataFrame,
                          min_df: int = MIN_DF) -> DataFrame:
     """Full grid where a document also counts for its parent class."""
     return class_grid(candidate_words(word_counts, min_df), classes,
-                      ancestor_class_counts(postings))
+                      ancestor_class_counts(word_counts))
 
 
 def with_pmi(grid: DataFrame, n_docs: Column) -> DataFrame:
@@ -186,20 +180,37 @@ def assign_feature_index(best: DataFrame) -> DataFrame:
     return ranked.select(F.col("idx").cast("int").alias("idx"), "word")
 
 
-def top_term_class_pairs(pmi_grid: DataFrame, k: int = TOP_N) -> DataFrame:
-    """The k best (word, class) pairs; a word may appear for several classes.
+def top_term_class_pairs(word_counts: DataFrame, classes: DataFrame, n_docs: Column,
+                         k: int = TOP_N, min_df: int = MIN_DF) -> DataFrame:
+    """The k best (word, class) pairs by ancestor-counted ratio; a word may appear for several classes.
 
-    A first top-k by the double ratio gives the k-th best value; only rows
-    within ``NEAR`` of it or above are ranked exactly, then cut to k.
+    Only pairs with a common document are scored, unless the k-th best of them
+    is at most 1/2, the highest ratio of a pair without one. That takes fewer
+    than k candidates found in classes, as each has a ratio of 1 or more with
+    some class; then the whole grid is ranked. A top-k by the double ratio
+    comes first; only pairs within ``NEAR`` of its last are compared exactly.
     """
+    counts = ancestor_class_counts(word_counts)
+    candidates = candidate_words(word_counts, min_df)
+    sizes = classes.select("node", F.col("n_docs").alias("n_c"))
     r = double_ratio(F.col("_p"), F.col("_q"))
-    kth = pmi_grid.select(r.alias("_r")).orderBy(F.desc("_r")).limit(k).agg(F.min("_r")).scalar()
-    near = pmi_grid.where(r >= kth * (1 - NEAR))
+
+    def last_of_best(pairs: DataFrame) -> float:
+        best = pairs.select(r.alias("r")).orderBy(F.desc("r")).limit(k)
+        n, last = best.agg(F.count("r"), F.min("r")).first()
+        return last if n == k else 0.0
+
+    pairs = with_pmi(counts.join(checked_broadcast(sizes), "node").join(candidates, "word"), n_docs)
+    last = last_of_best(pairs)
+    if last * (1 - NEAR) <= 0.5:
+        pairs = with_pmi(class_grid(candidates, classes, counts), n_docs)
+        last = last_of_best(pairs)
     order = _order("ratio", "word", "node")
+    near = pairs.where(r >= last * (1 - NEAR))
     top = with_ratio(near, F.col("_p"), F.col("_q")).orderBy(*order).limit(k)
     return top.select((F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"),
-                      "word", "node", "df", "idf", "score")
-
+                      "word", "node", "df", idf_integer(n_docs, F.col("df")).alias("idf"),
+                      F.col("pmi").alias("score"))
 
 
 def vocabulary_by_class(word_counts: DataFrame, classes: DataFrame, n_docs: Column,

@@ -8,11 +8,12 @@ start), for labels y in {-1, +1} and the n rows of one model::
     stop after t >= 2 when |w' - w| < 0.001 * max(|w'|, 1), keeping w'
 
 Every iteration is one distributed pass over the examples for *all* models
-still running: the current weights travel to the tasks as one constant
-(model-sized: nodes x vocabulary, at most ``MAX_MODEL_CELLS`` doubles), read
+still running: the current weights travel to the tasks as one constant, read
 in place by the higher-order functions so examples carry only (node, y,
 margin); each task emits partial gradient sums per (model, feature), and only
-those sums reach the driver for the update.
+those sums reach the driver for the update. Models whose weights together
+exceed the size of one constant are trained in groups, one after another, so
+neither the driver nor a task holds more than one group.
 With 0/1 features the gradient sums are integers, so the result does not
 depend on partitioning.
 """
@@ -20,20 +21,23 @@ depend on partitioning.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import json_literal, require_bounded
+from taxonomist.functions.lookup import MAX_CONSTANT_VALUES, json_literal
 from taxonomist.session import materialize
 
 ITERATIONS = 10
 STEP = 1.0
 REG = 0.01
 TOLERANCE = 0.001
-MAX_MODEL_CELLS = 5_000_000
 MODEL_SCHEMA = "node string, parent string, n bigint, weights array<double>, intercept double"
+DENSE_SCHEMA = "label int, n bigint, weights array<double>, intercept double"
 
 
 def _update(w: np.ndarray, g: np.ndarray, n: int, t: int) -> np.ndarray:
@@ -45,12 +49,24 @@ def _converged(w_new: np.ndarray, w_old: np.ndarray) -> bool:
     return float(np.linalg.norm(w_new - w_old)) < TOLERANCE * max(float(np.linalg.norm(w_new)), 1.0)
 
 
-def _weights_literal(state: dict, dim: int, extra: dict) -> Column:
-    if len(state) * max(dim, 1) > MAX_MODEL_CELLS:
-        raise ValueError("model set too large to ship to tasks")
-    rows = [{"node": node, "parent": extra[node], "w": [float(v) for v in w]}
-            for node, w in state.items()]
-    return json_literal(rows, "array<struct<node:string,parent:string,w:array<double>>>")
+def _groups(models: DataFrame, dim: int, max_values: int) -> Iterator[list[Row]]:
+    """The rows of ``models`` in groups whose weights fit into one constant."""
+    rows = models.toLocalIterator(prefetchPartitions=True)
+    while group := list(islice(rows, max(1, max_values // max(dim, 1)))):
+        yield group
+
+
+def _trained_table(data: DataFrame, groups: Iterator[list[tuple]], schema: str) -> DataFrame:
+    """The trained groups as one table; several groups are stored as they finish."""
+    spark = data.sparkSession
+    tables: list[DataFrame] = []
+    for rows in groups:
+        if len(tables) == 1:
+            tables[0] = materialize(tables[0])
+        table = spark.createDataFrame(rows, schema)
+        tables.append(materialize(table) if tables else table)
+    data.unpersist()
+    return reduce(DataFrame.unionByName, tables) if tables else spark.createDataFrame([], schema)
 
 
 def sparse_margin(indices: Column, weights: Column) -> Column:
@@ -63,31 +79,37 @@ def hinge_active(y: Column, margin: Column) -> Column:
     return y * F.round(margin, 9) < 1
 
 
-def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int,
-                    iterations: int = ITERATIONS) -> DataFrame:
+def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int, iterations: int = ITERATIONS,
+                    max_values: int = MAX_CONSTANT_VALUES) -> DataFrame:
     """One model per parent (all documents) and per leaf (its parent's documents).
 
     ``vectors``: id, category, parent, indices (0/1 features, length ``dim``).
     Returns node, parent (null for parents), n, weights, intercept.
     """
-    spark = vectors.sparkSession
-    require_bounded(taxonomy, 1_000_000, "taxonomy")
-    tax = taxonomy.collect()
-    parent_of: dict[str, str | None] = {}
-    for row in tax:
-        parent_of[row["parent"]] = None
-        for leaf in row["children"]:
-            parent_of[leaf] = row["parent"]
-    data = materialize(vectors.select("category", "parent", "indices")).persist()
-    total = data.count()
-    under = dict(data.groupBy("parent").count().collect())
-    n_rows = {node: (total if par is None else under.get(par, 0)) for node, par in parent_of.items()}
-    weights = {node: np.zeros(dim) for node in parent_of}
-    active = {node for node, n in n_rows.items() if n > 0}
+    data = materialize(vectors.groupBy("category", "parent", "indices")
+                       .agg(F.count(F.lit(1)).alias("copies"))).persist()
+    total = data.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
+    under = data.groupBy("parent").agg(F.sum("copies").alias("n"))
+    parents = taxonomy.select(F.col("parent").alias("node"), F.lit(None).cast("string").alias("parent"),
+                              F.lit(total).cast("long").alias("n"))
+    leaves = (taxonomy.select("parent", F.explode("children").alias("node")).join(under, "parent", "left")
+              .select("node", "parent", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    nodes = parents.unionByName(leaves).orderBy("node")
+    examples = data.where(F.size("indices") > 0)  # the others never change a gradient
+    return _trained_table(data, (_train_nodes(examples, group, dim, iterations)
+                                 for group in _groups(nodes, dim, max_values)), MODEL_SCHEMA)
+
+
+def _train_nodes(examples: DataFrame, nodes: list[Row], dim: int, iterations: int) -> list[tuple]:
+    """(node, parent, n, weights, intercept) of each node, trained on equal examples counted once."""
+    weights = {m.node: np.zeros(dim) for m in nodes}
+    active = {m.node for m in nodes if m.n > 0}
     for t in range(1, iterations + 1):
         if not active:
             break
-        models = _weights_literal({k: weights[k] for k in sorted(active)}, dim, parent_of)
+        models = json_literal([{"node": m.node, "parent": m.parent, "w": weights[m.node].tolist()}
+                               for m in nodes if m.node in active],
+                              "array<struct<node:string,parent:string,w:array<double>>>")
 
         def example(m):
             own = F.when(m["parent"].isNull(), F.col("parent")).otherwise(F.col("category"))
@@ -97,54 +119,52 @@ def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int,
 
         applicable = F.filter(models, lambda m: m["parent"].isNull()
                               | (m["parent"] == F.col("parent")))
-        ex = data.select("indices", F.explode(F.transform(applicable, example)).alias("e"))
-        ex = ex.select("indices", "e.node", "e.y", "e.margin")
+        ex = examples.select("indices", "copies", F.explode(F.transform(applicable, example)).alias("e"))
+        ex = ex.select("indices", "copies", "e.node", "e.y", "e.margin")
         grads = (ex.where(hinge_active(F.col("y"), F.col("margin")))
-                 .select("node", "y", F.explode("indices").alias("idx"))
+                 .select("node", (F.col("y") * F.col("copies")).alias("y"), F.explode("indices").alias("idx"))
                  .groupBy("node", "idx").agg(F.sum("y").alias("g"))
                  .collect())
         g = {node: np.zeros(dim) for node in active}
         for row in grads:
             g[row["node"]][row["idx"]] = float(row["g"])
-        for node in sorted(active):
-            new = _update(weights[node], g[node], n_rows[node], t)
-            done = t >= 2 and _converged(new, weights[node])
-            weights[node] = new
-            if done:
-                active.discard(node)
-    data.unpersist()
-    rows = [(node, parent_of[node], int(n_rows[node]), [float(v) for v in weights[node]], 0.0)
-            for node in sorted(parent_of)]
-    return spark.createDataFrame(rows, MODEL_SCHEMA)
+        for m in nodes:
+            if m.node in active:
+                new = _update(weights[m.node], g[m.node], m.n, t)
+                if t >= 2 and _converged(new, weights[m.node]):
+                    active.discard(m.node)
+                weights[m.node] = new
+    return [(m.node, m.parent, m.n, weights[m.node].tolist(), 0.0) for m in nodes]
 
 
-def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str,
-                            iterations: int = ITERATIONS) -> DataFrame:
+def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str, iterations: int = ITERATIONS,
+                            max_values: int = MAX_CONSTANT_VALUES) -> DataFrame:
     """One model per distinct non-null label on dense vectors (y = +1 for that label).
 
     Null elements count 0 and shorter vectors are zero-padded to the longest.
     Returns label, n, weights, intercept.
     """
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
-    spark = rows.sparkSession
     base = rows.where(F.col(features).isNotNull())
     dim = base.agg(F.max(F.size(features))).first()[0] or 0
-    labels_df = base.select(label).where(F.col(label).isNotNull()).distinct()
-    require_bounded(labels_df, 100_000, "label set")
-    labels = sorted(r[0] for r in labels_df.collect())
     x = F.transform(F.sequence(F.lit(0), F.lit(max(dim - 1, 0))),
                     lambda i: F.coalesce(F.get(F.col(features), i).cast("double"), F.lit(0.0)))
     data = materialize(base.select(x.alias("x"), F.col(label).alias("label"))).persist()
     n = data.count()
+    labels = data.select("label").where(F.col("label").isNotNull()).distinct().orderBy("label")
+    return _trained_table(data, (_train_labels(data, [r.label for r in group], n, dim, iterations)
+                                 for group in _groups(labels, dim, max_values)), DENSE_SCHEMA)
+
+
+def _train_labels(data: DataFrame, labels: list[int], n: int, dim: int, iterations: int) -> list[tuple]:
+    """(label, n, weights, intercept) of each label over all rows of ``data``."""
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
     weights = {c: np.zeros(dim) for c in labels}
-    active = set(labels) if n > 0 and dim > 0 else set()
+    active = set(labels) if dim > 0 else set()
     for t in range(1, iterations + 1):
         if not active:
             break
-        if len(active) * max(dim, 1) > MAX_MODEL_CELLS:
-            raise ValueError("model set too large to ship to tasks")
         models = json_literal([{"c": int(c), "w": [float(v) for v in weights[c]]}
                                for c in sorted(active)], "array<struct<c:int,w:array<double>>>")
 
@@ -169,6 +189,4 @@ def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str,
             weights[c] = new
             if done:
                 active.discard(c)
-    data.unpersist()
-    out = [(int(c), int(n), [float(v) for v in weights[c]], 0.0) for c in labels]
-    return spark.createDataFrame(out, "label int, n bigint, weights array<double>, intercept double")
+    return [(int(c), int(n), weights[c].tolist(), 0.0) for c in labels]

@@ -12,11 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.functions.lookup import checked_broadcast, json_literal, require_bounded
+from taxonomist.functions.lookup import checked_broadcast, with_each
 from taxonomist.functions.text import parent_code
 
-MAX_NODES = 1_000_000
-
 
 def build_taxonomy(docs: DataFrame) -> DataFrame:
     """parent -> sorted distinct leaf codes, over validly labelled documents."""
@@ -48,9 +46,7 @@ def filter_subtree(vectors: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def parent_examples(vectors: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Every (parent node, document): label 1 when the document is under it."""
-    require_bounded(taxonomy, MAX_NODES, "taxonomy")
-    nodes = json_literal([r.parent for r in taxonomy.select("parent").collect()], "array<string>")
-    ex = vectors.select("*", F.explode(nodes).alias("node"))
+    ex = with_each(vectors, taxonomy.select(F.col("parent").alias("node")), "node:string")
     label = F.coalesce((F.col("parent") == F.col("node")), F.lit(False)).cast("int")
     return ex.select("node", "id", "category", label.alias("label"), F.lit(1).alias("level"))
 

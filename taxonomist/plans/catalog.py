@@ -190,21 +190,20 @@ def vocabulary_by_class(spark: SparkSession, d: str) -> DataFrame:
 def term_ancestor_counts(spark: SparkSession, d: str) -> DataFrame:
     """Every candidate word against every class, a document also counting for its parent."""
     m = _model(spark, d)
-    return selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
+    return selection.term_ancestor_counts(m.word_counts, m.classes)
 
 
 def term_ancestor_pmi(spark: SparkSession, d: str) -> DataFrame:
     """Smoothed PMI of every candidate word and class under ancestor counting."""
     m = _model(spark, d)
-    grid = selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
+    grid = selection.term_ancestor_counts(m.word_counts, m.classes)
     return selection.term_ancestor_pmi(grid, m.n).drop("_p", "_q")
 
 
 def top_term_class_pairs(spark: SparkSession, d: str) -> DataFrame:
     """The 500 best (word, class) pairs under ancestor counting."""
     m = _model(spark, d)
-    grid = selection.term_ancestor_counts(m.word_counts, m.postings, m.classes)
-    return selection.top_term_class_pairs(selection.term_ancestor_pmi(grid, m.n))
+    return selection.top_term_class_pairs(m.word_counts, m.classes, m.n)
 
 
 # --- vectors ------------------------------------------------------------------------
@@ -531,10 +530,10 @@ def classify_stream(spark: SparkSession, d: str) -> DataFrame:
     """The feed classified by a stream, once per delivered line."""
     root = work_dir(spark, "classify_stream")
     seg, vocab, models = _stream_inputs(spark, d)
-    qs = feed_stream.start_classifier(stream_table(spark, d, "feed_lines", FEED_SCHEMA), seg, vocab,
-                                      models, f"{root}/out", f"{root}/checkpoint", available_now=True)
-    feed_stream.run_to_end(qs)
-    return spark.read.parquet(f"{root}/out/predictions")
+    q = feed_stream.start_classifier(stream_table(spark, d, "feed_lines", FEED_SCHEMA), seg, vocab,
+                                     models, f"{root}/out", f"{root}/checkpoint", available_now=True)
+    feed_stream.run_to_end(q)
+    return feed_stream.stored_predictions(spark, f"{root}/out")
 
 
 def stream_prediction_counts(spark: SparkSession, d: str) -> DataFrame:

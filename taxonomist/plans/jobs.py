@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import Segmenter, make_segmenter
-from taxonomist.functions.lookup import json_literal, require_bounded
+from taxonomist.functions.lookup import json_literal
 from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
 from taxonomist.operators import scoring, selection, terms, vectors
@@ -95,9 +95,8 @@ def holdout_evaluation(spark: SparkSession, articles: DataFrame, lexicon: DataFr
     return scoring.evaluate(scoring.classify_documents(docs, vectorised, trained.models))
 
 
-def vocabulary_literals(vocabulary: DataFrame, limit: int = 10_000_000):
+def vocabulary_literals(vocabulary: DataFrame):
     """(words, word -> idx map) of a vocabulary as constants (it has at most k words)."""
-    require_bounded(vocabulary, limit, "vocabulary")
     rows = vocabulary.select("word", "idx").collect()
     words = json_literal([r.word for r in rows], "array<string>")
     lookup = json_literal({r.word: int(r.idx) for r in rows}, "map<string,int>")
@@ -116,11 +115,10 @@ def document_indices(terms_col: Column, words: Column, lookup: Column) -> Column
 def classify_articles(articles: DataFrame, segmenter: Segmenter, vocabulary: DataFrame,
                       models: DataFrame) -> DataFrame:
     """Each article row is one document: id, category and predicted leaves."""
-    terms_col = segmenter.title_content_terms(F.col("title"), F.col("content"))
     words, lookup = vocabulary_literals(vocabulary)
-    indexed = (articles.select("*", terms_col.alias("_terms"))
+    indexed = (segmenter.add_terms(articles, None, out="_terms")
                .withColumn("_indices", document_indices(F.col("_terms"), words, lookup)))
-    ready = scoring.predict(indexed, "_indices", scoring.models_column(models))
+    ready = scoring.predict(indexed, "_indices", models)
     return ready.select("id", normalize_code(F.col("ccnc_cat")).alias("category"), "predicted")
 
 
@@ -217,8 +215,7 @@ def local_feature_selection_job(spark: SparkSession, chunks: DataFrame, lexicon:
                                 stop_words: DataFrame, k: int = selection.TOP_N) -> DataFrame:
     """Best k (word, class) pairs of the XML corpus by ancestor-counted PMI."""
     model = xml_corpus_model(spark, chunks, lexicon, stop_words)
-    grid = selection.term_ancestor_counts(model.word_counts, model.postings, model.classes)
-    return selection.top_term_class_pairs(selection.term_ancestor_pmi(grid, model.n), k)
+    return selection.top_term_class_pairs(model.word_counts, model.classes, model.n, k)
 
 
 def build_vocabulary_from_xml(spark: SparkSession, chunks: DataFrame, lexicon: DataFrame,

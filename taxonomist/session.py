@@ -74,8 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names a shared file system folder and is always
-    read from the session. Only when it is unset (local runs and tests) a fresh
-    folder is created and registered as the checkpoint folder.
+    read from the session; without it a cluster job stops here. Only a local
+    session gets a fresh folder, registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None)
@@ -83,6 +83,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="taxonomist-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

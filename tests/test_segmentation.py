@@ -55,3 +55,16 @@ def test_distributed_lexicon_matches_broadcast(spark, data_root, folder):
     for r in per_field:
         assert list(r.title_tokens) == segment_text(r.title, lex, 4)
         assert list(r.content_tokens) == segment_text(r.content, lex, 4)
+
+
+def test_long_lists_without_a_row_key(spark):
+    """A stop list above its bound leaves by a join; repeated and empty rows keep their own terms."""
+    rows = [("甲乙丙 the cat", "乙丙"), ("甲乙丙 the cat", "乙丙"), ("the", None), (None, "")]
+    texts = spark.createDataFrame(rows, "title string, content string")
+    lexicon = spark.createDataFrame([("甲乙",), ("乙丙",)], "word string")
+    stops = spark.createDataFrame([("the",), ("丙",)], "word string")
+    small, big = make_segmenter(spark, lexicon, stops), make_segmenter(spark, lexicon, stops, max_stop_words=1)
+    assert big.distributed and not small.distributed
+    for seg in (small, big):
+        got = sorted(list(r.terms) for r in seg.add_terms(texts, None).collect())
+        assert got == [[], [], ["甲乙", "cat", "乙丙"], ["甲乙", "cat", "乙丙"]]

@@ -26,6 +26,17 @@ def test_rejected_lines(line):
     assert parse_line(line)[0] is False
 
 
+@pytest.mark.parametrize("tail, good", [("", True), ("]", False), (" {}", False), (", NaN", False)])
+def test_deeply_nested_json(tail, good):
+    """Made-up lines nested deeper than a recursive parser can follow."""
+    nested = "[" * 50_000 + '{"id": "]\\"["}' + "]" * 50_000
+    line = '{"id": 14.10, "title": "a ] \\" [", "content": ' + nested + "}" + tail
+    assert parse_line(line) == ((True, "14.10", 'a ] " [', None, None, None) if good else (False,) + (None,) * 5)
+    assert parse_line(line.replace("]]", "]}", 1))[0] is False
+    assert parse_line("[" * 50_000)[0] is False
+    assert parse_line(nested)[0] is False
+
+
 def test_accepted_lines():
     assert parse_line("{}") == (True, None, None, None, None, None)
     good, ident, title, content, cat, label = parse_line(

@@ -1,11 +1,14 @@
 """A ten-document corpus worked through by hand: counts, vocabulary, vectors,
 weights and hierarchical predictions. The articles are invented for the test."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter
 from taxonomist.operators import corpus, scoring, selection, terms, vectors
+from taxonomist.operators.svm import train_hierarchy
 from taxonomist.plans.corpus import CorpusModel
 
 DOCS = [
@@ -109,7 +112,7 @@ def test_idf_variants(model):
 
 def test_ancestor_and_exact_pmi_for_farm(model):
     anc = selection.term_ancestor_pmi(
-        selection.term_ancestor_counts(model.word_counts, model.postings, model.classes), model.n)
+        selection.term_ancestor_counts(model.word_counts, model.classes), model.n)
     row = anc.where((F.col("word") == "farm") & (F.col("node") == "14")).first()
     assert row.score == pytest.approx(0.661398, abs=1e-6)
     exact = selection.term_class_pmi(
@@ -119,14 +122,32 @@ def test_ancestor_and_exact_pmi_for_farm(model):
 
 
 def test_top_pairs_repeat_words(model):
-    anc = selection.term_ancestor_pmi(
-        selection.term_ancestor_counts(model.word_counts, model.postings, model.classes), model.n)
-    top = selection.top_term_class_pairs(anc, 12).collect()
+    top = selection.top_term_class_pairs(model.word_counts, model.classes, model.n, 12).collect()
     farm = sorted(r.node for r in top if r.word == "farm")
     assert farm == ["14", "14.03"]
     assert [r.rank for r in top] == list(range(12))
 
 
+@pytest.mark.parametrize("k", [1, 12, 50, 500])
+def test_top_pairs_equal_the_ranked_grid(model, k):
+    """With k above the number of common pairs, pairs without a common document follow."""
+    grid = selection.term_ancestor_counts(model.word_counts, model.classes).collect()
+    want = sorted(grid, key=lambda r: (-Fraction(r.a * 10 + 1, r.df * r.n_c + 1), r.word, r.node))[:k]
+    assert k < 50 or any(r.a == 0 for r in want)
+    got = selection.top_term_class_pairs(model.word_counts, model.classes, model.n, k).orderBy("rank").collect()
+    assert [(r.word, r.node) for r in got] == [(r.word, r.node) for r in want]
+
+
+def test_models_in_groups_equal_one_group(model):
+    """Weights of all models above the size of one constant: three models at a time."""
+    dim = model.vocabulary_size
+    grouped = train_hierarchy(model.binary_vectors, model.taxonomy, dim, max_values=3 * dim)
+    assert sorted(grouped.collect()) == sorted(model.models.collect())
+    one_by_one = scoring.predict(model.binary_vectors, "indices", grouped, max_values=1)
+    together = scoring.predict(model.binary_vectors, "indices", model.models)
+    assert {r.id: r.predicted for r in one_by_one.collect()} == {r.id: r.predicted for r in together.collect()}
+
+
 def test_empty_vector_report(model):
     rep = {r.id: r.kind for r in vectors.empty_vector_report(
         model.documents, model.postings, model.vocabulary).collect()}
