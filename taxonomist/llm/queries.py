@@ -86,7 +86,8 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
 def weakly_labelled_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality score from a classifier trained on weak labels, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    score = weak_quality.quality_score(weak_quality.fit_scorer(docs), F.col("text"))
+    scorer = weak_quality.fit_scorer(docs, read_table(spark, sf_dir, "labels"))
+    score = weak_quality.quality_score(scorer, F.col("text"))
     return docs.select("doc_id", score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
 
 

@@ -1,4 +1,4 @@
-"""A document quality classifier trained without labels.
+"""A document quality classifier trained on weak labels.
 
 Heuristic labellers vote good, bad or nothing on every document. Their votes
 overlap and err, so expectation-maximisation estimates how each labeller votes
@@ -7,6 +7,9 @@ corpus. The posterior of each pattern then labels a bounded sample of
 documents, which trains a linear scorer over hashed words and traits. The scorer
 judges every document.
 
+No list of insults covers every language. Where some documents are known to be
+toxic or clean, the abuse labeller also looks for words that set them apart.
+
 Defined results: a null text counts as empty and is bad. Repeated rows are
 judged alike. With an empty corpus the scorer keeps its starting weights and
 there is nothing to judge.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -25,30 +29,73 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.llm.shingles import word_hashes
+from taxonomist.llm.text import LOWER, UPPER
 from taxonomist.session import ship_package
 
 BAD, GOOD, NONE = 0, 1, 2
 WORD_BUCKETS, TRAIT_BUCKETS = 1 << 16, 64
 TRAINING_DOCS = 6_000
+LABELLED_DOCS = 50_000
 PRIOR_SHARE = 1.0
 EM_STEPS, FIT_STEPS, LEARNING_RATE, DECAY = 100, 150, 0.5, 1e-4
 
-#: Insults that mark a text as abusive wherever they stand as words.
-ABUSIVE_WORDS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
+#: Insults that mark a text as abusive wherever they stand as words: English, German, French, Spanish.
+ABUSIVE_WORDS = (
+    "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
+    "abschaum", "dummkopf", "ekelhaft", "erbärmlich", "idioten", "trottel", "versager", "wertlos",
+    "crétin", "dégoûtant", "idiote", "imbécile", "minable", "pathétique", "stupide",
+    "asqueroso", "escoria", "estúpido", "idiota", "imbécil", "patético", "perdedor")
 _ABUSIVE = re.compile(rb"(?<![a-z])(?:" + "|".join(ABUSIVE_WORDS).encode() + rb")(?![a-z])", re.IGNORECASE)
 
+#: Learned words stand in this many toxic texts, and are this many times as frequent there as in clean ones.
+MIN_TOXIC_TEXTS, MIN_TOXIC_RATIO = 3, 10
+#: A text is abusive with two different learned words that make up this share of all its words.
+MIN_ABUSIVE_SHARE = 0.003
+_LETTERS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
+
 
 def _share(value: float, bad_from: float, good_to: float) -> int:
     return BAD if value >= bad_from else GOOD if value <= good_to else NONE
 
 
-def votes(text: bytes) -> tuple[int, ...]:
-    """One vote of each labeller: symbols, shouting, separators, length, repeated lines, abuse."""
+def toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                labelled_docs: int = LABELLED_DOCS) -> frozenset[bytes]:
+    """Words, as runs of letters, typical of documents labelled toxic (``labels``: id, ``toxic`` 0 or 1).
+
+    At most ``labelled_docs`` labels are used, chosen by a hash of the id.
+    Equal texts count once, as toxic if any is labelled so.
+    """
+    known = (labels.where(F.col(id_col).isNotNull() & F.col("toxic").isNotNull())
+             .groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").alias("toxic"))
+             .orderBy(F.xxhash64("id"), "id").limit(labelled_docs))
+    texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+             .join(F.broadcast(known), "id").groupBy("text").agg(F.max("toxic").alias("toxic")))
+    letters = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(r"[a-z\x{80}-\x{10FFFF}]+"), 0)
+    counts = (texts.select("toxic", F.explode(F.array_distinct(letters)).alias("word"))
+              .groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("in_toxic"), F.count_if(F.col("toxic") == 0).alias("in_clean"))
+              .where(F.col("in_toxic") >= MIN_TOXIC_TEXTS))
+    sizes = texts.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
+    typical = F.col("in_toxic") * sizes["clean"] >= MIN_TOXIC_RATIO * (F.col("in_clean") + 1) * sizes["toxic"]
+    return frozenset(row["word"].encode() for row in counts.where(typical).select("word").collect())
+
+
+def _is_abusive(text: bytes, learned: frozenset[bytes]) -> bool:
+    if _ABUSIVE.search(text):
+        return True
+    if not learned:
+        return False
+    words = text.translate(_LETTERS).split()
+    return len(learned.intersection(words)) > 1 and sum(w in learned for w in words) >= MIN_ABUSIVE_SHARE * len(words)
+
+
+def votes(text: bytes, learned: frozenset[bytes] = frozenset()) -> tuple[int, ...]:
+    """One vote of each labeller: symbols, shouting, separators, length, repeated lines, repeated words, abuse."""
     chars = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     count = lambda symbols: int(chars[list(symbols)].sum())
-    n = len(text.split())
+    words = text.split()
+    n = len(words)
     if not n:
-        return (NONE, NONE, NONE, BAD, NONE, NONE)
+        return (NONE, NONE, NONE, BAD, NONE, NONE, NONE)
     upper, lower = int(chars[65:91].sum()), int(chars[97:123].sum())
     lines = [line for line in text.split(b"\n") if line.strip()]
     return (
@@ -57,7 +104,8 @@ def votes(text: bytes) -> tuple[int, ...]:
         _share(count(b"|") / n, 0.2, 0.0),
         BAD if n < 10 else GOOD if n >= 50 else NONE,
         _share(1 - len(set(lines)) / len(lines), 0.3, 0.0) if len(lines) > 3 else NONE,
-        BAD if _ABUSIVE.search(text) else GOOD,
+        _share(sum(map(eq, words, words[1:])) / n, 0.2, 0.02),
+        BAD if _is_abusive(text, learned) else GOOD,
     )
 
 
@@ -86,10 +134,10 @@ def estimate(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], floa
     return dict(zip(patterns, good.tolist()))
 
 
-def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes, learned: frozenset[bytes] = frozenset()) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features and values: words share one unit of length, traits count in full."""
     words = (word_hashes(text) % np.uint64(WORD_BUCKETS)).astype(np.int64)
-    traits = np.array([WORD_BUCKETS + 3 * i + v for i, v in enumerate(votes(text))])
+    traits = np.array([WORD_BUCKETS + 3 * i + v for i, v in enumerate(votes(text, learned))])
     return (np.concatenate([words, traits]),
             np.concatenate([np.full(len(words), 1 / np.sqrt(max(len(words), 1))), np.ones(len(traits))]))
 
@@ -97,19 +145,20 @@ def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 @dataclass(frozen=True)
 class LinearScorer:
     weights: np.ndarray
+    learned: frozenset[bytes] = frozenset()
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good."""
-        at, values = features(text)
+        at, values = features(text, self.learned)
         return float(1 / (1 + np.exp(-np.clip(self.weights[at] @ values, -30, 30))))
 
 
-def fit_linear(texts: list[bytes], labels: np.ndarray) -> LinearScorer:
+def fit_linear(texts: list[bytes], labels: np.ndarray, learned: frozenset[bytes] = frozenset()) -> LinearScorer:
     """Logistic regression on soft labels by full gradient steps."""
     weights = np.zeros(WORD_BUCKETS + TRAIT_BUCKETS)
     if not texts:
-        return LinearScorer(weights)
-    rows = [features(t) for t in texts]
+        return LinearScorer(weights, learned)
+    rows = [features(t, learned) for t in texts]
     at, values = np.concatenate([r[0] for r in rows]).astype(np.int32), np.concatenate([r[1] for r in rows])
     lengths = np.array([len(r[0]) for r in rows])
     starts = np.cumsum(lengths) - lengths
@@ -117,25 +166,32 @@ def fit_linear(texts: list[bytes], labels: np.ndarray) -> LinearScorer:
         scores = np.add.reduceat(weights[at] * values, starts)
         miss = labels - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
         weights += LEARNING_RATE * (np.bincount(at, values * np.repeat(miss / len(texts), lengths), len(weights)) - DECAY * weights)
-    return LinearScorer(weights)
+    return LinearScorer(weights, learned)
+
+
+def _count_patterns(texts: DataFrame, learned: frozenset[bytes]) -> dict[tuple[int, ...], int]:
+    def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [bytes(votes(t.as_py() or b"", learned)) for t in batch.column(0).cast(pa.large_binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["votes"])
 
+    counted = texts.select("text").mapInArrow(patterns, "votes binary").groupBy("votes").count()
+    return {tuple(r["votes"]): r["count"] for r in counted.collect()}  # at most 3 ** 7 patterns
 
-def _patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [bytes(votes(t.as_py() or b"")) for t in batch.column(0).cast(pa.large_binary())]
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["votes"])
 
+def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
+               training_docs: int = TRAINING_DOCS) -> LinearScorer:
+    """A scorer for these documents; ``labels`` (see ``toxic_words``) are optional.
 
-def fit_scorer(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", training_docs: int = TRAINING_DOCS) -> LinearScorer:
-    """Votes are counted over all documents; at most ``training_docs`` of them, by a hash of the id, train the scorer."""
+    Votes are counted over all documents; at most ``training_docs`` of them, by a hash of the id, train the scorer."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
-    counted = texts.select("text").mapInArrow(_patterns, "votes binary").groupBy("votes").count().collect()
-    belief = estimate({tuple(r["votes"]): r["count"] for r in counted})  # at most 3 ** 6 patterns
+    learned = frozenset() if labels is None else toxic_words(docs, labels, id_col, text_col)
+    belief = estimate(_count_patterns(texts, learned))
     chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(training_docs).distinct()
     sample = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").limit(training_docs)
     sample = [(r["text"] or "").encode() for r in sample.select("text").toLocalIterator()]
-    return fit_linear(sample, np.array([belief[votes(t)] for t in sample]))
+    return fit_linear(sample, np.array([belief[votes(t, learned)] for t in sample]), learned)
 
 
 def quality_score(scorer: LinearScorer, text: Column) -> Column:

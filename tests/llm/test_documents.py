@@ -171,11 +171,25 @@ def test_empty_tables_give_empty_results(no_docs):
 
 def test_classifiers_agree_with_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
-    score = weak_quality.quality_score(weak_quality.fit_scorer(docs), F.col("text"))
+    score = weak_quality.quality_score(weak_quality.fit_scorer(docs, labels.where("doc_id % 2 = 0")), F.col("text"))
     known = docs.join(labels, "doc_id")
-    weak = known.select("quality", "toxic", (score >= 0.5).alias("kept")).toPandas()
+    weak = known.where("doc_id % 2 = 1").select("quality", "toxic", (score >= 0.5).alias("kept")).toPandas()
     trusted = quality_rules.trusted_ids(labels.where("doc_id % 2 = 0"))
     judged = quality_rules.judge(known.where("doc_id % 2 = 1"), quality_rules.fit_ratio(docs, trusted), -0.06).toPandas()
     for found in (weak, judged[~judged.base_failed]):
         assert found[(found.quality == 1) & (found.toxic == 0)].kept.mean() > 0.9
         assert found[found.quality == 0].kept.mean() < 0.4
+    assert weak[weak.quality == 0].kept.mean() < 0.1
+
+
+def test_toxic_words_are_learned_from_labels(spark):
+    """Made-up insults in a made-up language; equal texts count once, null labels not at all."""
+    texts = [f"Grumpf! blarg, w{i} common" for i in range(4)] + [f"clean w{i} common" for i in range(60)]
+    texts += ["copied common"] * 5 + [None, "unlabelled blarg"]
+    rows = [(i, t, None if t == "unlabelled blarg" else int(i < 4 or t == "copied common")) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    learned = weak_quality.toxic_words(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert learned == {b"grumpf", b"blarg"}
+    assert weak_quality.votes("GRUMPF. a blarg".encode(), learned)[-1] == weak_quality.BAD
+    assert weak_quality.votes(b"only blarg here", learned)[-1] == weak_quality.GOOD
+    assert weak_quality.toxic_words(table, table.where("false")) == frozenset()
