@@ -3,7 +3,7 @@
 The reader tolerates unclosed and misnested tags. A block is the text between
 two block-level tags or line breaks; inline tags do not split it. Every block
 carries its path of element labels (tag and first class), whether it stands in
-an article, and how much of it is link text.
+an article, how much of it is link text, and whether its markup names furniture.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ class Block:
     text: str
     linked: int       # characters of link text
     in_article: bool
+    named: bool = False  # its own markup names it furniture
 
 
 @dataclass
@@ -64,21 +65,22 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
                    in_article, parent.in_link or tag == "a")
 
 
-def read_blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, without furniture that its own markup names."""
+def read_blocks(page: str, with_named: bool = False) -> list[Block]:
+    """The page's text blocks in order, with or without furniture that its own markup names."""
     stack = [Element("", "", False, False, False, False)]
     blocks: list[Block] = []
-    parts: list[str] = []
-    linked = 0
+    # Named furniture inside a line of text is a block of its own and does not split the line.
+    parts: tuple[list[str], list[str]] = ([], [])
+    linked = [0, 0]
 
     def end_block(at: Element) -> None:
-        nonlocal linked
-        if parts:
-            text = SPACE.sub(" ", html.unescape("".join(parts))).strip(" ")
-            if text:
-                blocks.append(Block(at.path, text, linked, at.in_article))
-            parts.clear()
-            linked = 0
+        for named in (False, True):
+            if parts[named]:
+                text = SPACE.sub(" ", html.unescape("".join(parts[named]))).strip(" ")
+                if text:
+                    blocks.append(Block(at.path, text, linked[named], at.in_article, named))
+                parts[named].clear()
+                linked[named] = 0
 
     owner = stack[0]
     for token in TOKEN.finditer(page):
@@ -86,9 +88,10 @@ def read_blocks(page: str) -> list[Block]:
         at = stack[-1]
         if text is not None:
             header_ok = not at.in_header or (at.in_article and any(e.tag in HEADINGS for e in stack))
-            if not at.outside and header_ok:
-                parts.append(text)
-                linked += len(text) * at.in_link
+            named = at.outside or not header_ok
+            if with_named or not named:
+                parts[named].append(text)
+                linked[named] += len(text) * at.in_link
             continue
         if tag is None:
             continue

@@ -42,6 +42,19 @@ def test_wrappers_find_constant_text_and_link_lists(spark):
     assert found == {i: f"text {i} more {i}" for i in range(8)} | {8: "", 9: "Same words"}
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://h/x", page) for i, page in enumerate(pages)]
+    found = html_extract.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_wrappers_also_decide_inside_articles_and_named_elements(spark):
+    page = "<body><nav><a>menu</a></nav><article><h1>T{0}</h1><p>text {0}</p><div>Read on in our app</div></article>"
+    assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"T{i} text {i}" for i in range(8)]
+    page = "<body><nav><a>menu</a></nav><div class='social-story'><p>text {0}</p></div><footer>Same words</footer>"
+    assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"text {i}" for i in range(8)]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     slots = lambda *paths: [html_extract.Slot(p, "t", 1, 1, 0, False) for p in paths]
     wrapper = html_extract.align(html_extract.fold(slots("a", "b", "c", "b", "c")), slots("a", "d", "b", "c"))
