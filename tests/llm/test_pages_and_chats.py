@@ -48,6 +48,11 @@ def page_texts(spark, pages):
     return [r.text for r in sorted(found, key=lambda r: r.page_id)]
 
 
+def test_only_blocks_in_furniture_slots_are_dropped(spark):
+    page = "<body><h1>T{0}</h1><p>Long text {0}</p><ul><li>x{0}</li></ul><p><a>More stories</a></p></body>"
+    assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"T{i} Long text {i} x{i}" for i in range(8)]
+
+
 def test_wrappers_also_decide_inside_articles_and_named_elements(spark):
     page = "<body><nav><a>menu</a></nav><article><h1>T{0}</h1><p>text {0}</p><div>Read on in our app</div></article>"
     assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"T{i} text {i}" for i in range(8)]
