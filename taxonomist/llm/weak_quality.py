@@ -39,7 +39,7 @@ LABELLED_DOCS = 50_000
 PRIOR_SHARE = 1.0
 EM_STEPS, FIT_STEPS, LEARNING_RATE, DECAY = 100, 150, 0.5, 1e-4
 
-#: Insults that mark a text as abusive wherever they stand as words: English, German, French, Spanish.
+#: Insults that mark a text as abusive when they make up a share of its words: English, German, French, Spanish.
 ABUSIVE_WORDS = (
     "clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
     "abschaum", "dummkopf", "ekelhaft", "erbärmlich", "idioten", "trottel", "versager", "wertlos",
@@ -49,7 +49,7 @@ _ABUSIVE = re.compile(rb"(?<![a-z])(?:" + "|".join(ABUSIVE_WORDS).encode() + rb"
 
 #: Learned words stand in this many toxic texts, and are this many times as frequent there as in clean ones.
 MIN_TOXIC_TEXTS, MIN_TOXIC_RATIO = 3, 10
-#: A text is abusive with two different learned words that make up this share of all its words.
+#: A text is abusive when listed words, or two different learned ones, make up this share of all its words.
 MIN_ABUSIVE_SHARE = 0.003
 _LETTERS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
 
@@ -80,11 +80,12 @@ def toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 
 def _is_abusive(text: bytes, learned: frozenset[bytes]) -> bool:
-    if _ABUSIVE.search(text):
-        return True
-    if not learned:
+    listed = len(_ABUSIVE.findall(text))
+    if not listed and not learned:
         return False
     words = text.translate(_LETTERS).split()
+    if listed and listed >= MIN_ABUSIVE_SHARE * len(words):
+        return True
     return len(learned.intersection(words)) > 1 and sum(w in learned for w in words) >= MIN_ABUSIVE_SHARE * len(words)
 
 

@@ -182,6 +182,13 @@ def test_classifiers_agree_with_held_out_labels(spark, data_root):
     assert weak[weak.quality == 0].kept.mean() < 0.1
 
 
+def test_one_listed_insult_does_not_condemn_a_long_text():
+    story = " ".join(f"word{i}" for i in range(1000)).encode()
+    assert weak_quality.votes(story + b" took out the trash")[-1] == weak_quality.GOOD
+    assert weak_quality.votes(story + b" you stupid clown" * 3)[-1] == weak_quality.BAD
+    assert weak_quality.votes(b"what a loser")[-1] == weak_quality.BAD
+
+
 def test_toxic_words_are_learned_from_labels(spark):
     """Made-up insults in a made-up language; equal texts count once, null labels not at all."""
     texts = [f"Grumpf! blarg, w{i} common" for i in range(4)] + [f"clean w{i} common" for i in range(60)]
