@@ -11,13 +11,14 @@ is rejected when its smoothed share reaches the threshold.
 
 Defined results: a null address or one without ``://`` has an empty host and
 path and still belongs to a template (of the empty host). Repeated addresses
-are judged alike. Segments below the tree's depth are one wildcard tail. With
-no labelled address nothing is rejected.
+are judged alike. The tree is as deep as the longest path. With no labelled
+address nothing is rejected.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    depth: int = 4            # levels with templates of their own
     literal_share: float = 0.02  # a literal segment has at least this share of its branch
     literal_count: int = 3    # ... and at least this many addresses
     prior_weight: float = 5.0  # labelled addresses that a prior counts for
@@ -61,12 +61,13 @@ def path_templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
     """``paths`` (host, path, n, ...) with ``template``: literal segments and wildcards."""
     cur = (paths.withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
            .withColumn("template", F.lit("")))
-    for level in range(settings.depth):
+    for level in count():
         cur = materialize(cur.withColumn("_segment", F.get("_segments", F.lit(level))))
-        if cur.where(F.col("_segment").isNotNull()).isEmpty():
-            break
         branch = cur.where(F.col("_segment").isNotNull()).groupBy("host", "template", "_segment").agg(F.sum("n").alias("_n"))
-        total = branch.groupBy("host", "template").agg(F.sum("_n").alias("_total"))
+        total = (branch.groupBy("host", "template").agg(F.sum("_n").alias("_total"))
+                 .where(F.col("_total") >= settings.literal_count))
+        if total.isEmpty():  # no branch can have a literal segment from here on
+            break
         literal = (branch.join(total, ["host", "template"])
                    .where((F.col("_n") >= settings.literal_count)
                           & (F.col("_n") >= settings.literal_share * F.col("_total")))
@@ -75,8 +76,8 @@ def path_templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
             F.col("_literal"), F.concat(F.lit("/"), F.col("_segment"))).otherwise("/*")
         cur = (cur.join(literal, ["host", "template", "_segment"], "left")
                .withColumn("template", F.concat("template", part)).drop("_literal"))
-    tail = F.when(F.size("_segments") > settings.depth, "/**").otherwise("")
-    return cur.withColumn("template", F.concat("template", tail)).drop("_segments", "_segment")
+    rest = F.repeat(F.lit("/*"), F.greatest(F.size("_segments") - level, F.lit(0)))
+    return cur.withColumn("template", F.concat("template", rest)).drop("_segments", "_segment")
 
 
 def template_purity(leaves: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -86,3 +86,10 @@ def test_templates_learn_from_labelled_addresses(spark):
     urls = [(f"http://h.net/{kind}/{start}{i}",) for kind in ("bad", "good") for start in "ab" for i in range(40)]
     found = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), rules)
     assert {(r.path.split("/")[1], r.verdict) for r in found.where("rule is null").collect()} == {("bad", "block"), ("good", "allow")}
+
+
+def test_templates_reach_the_deepest_segment(spark):
+    rules = [("h.net/a/b/c/d/bad/a", "block"), ("h.net/a/b/c/d/good/a", "allow")]
+    urls = [(f"http://h.net/a/b/c/d/{kind}/{start}{i}",) for kind in ("bad", "good") for start in "ab" for i in range(60)]
+    found = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), rules).where("rule is null").collect()
+    assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow")}
