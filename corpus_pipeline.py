@@ -32,8 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or left out until every source meets its share of words."""
-    return mixing.mixed_rows(docs)
+    """Whole documents repeated or left out until every source is as near as possible to its share of words."""
+    return mixing.mixed_rows(docs, whole_documents=True)
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -92,13 +92,18 @@ def first_words(text, count):
 
 
 def mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+               id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+               whole_documents: bool = False) -> DataFrame:
     """The mixture itself: every document's row as often as the mix takes it, a last partial copy cut after its words.
 
+    With ``whole_documents`` no text is cut: a partial copy is taken whole or
+    not at all, whichever is nearer to the source's target.
     Rows are told apart by their place in their files, so ids may repeat or be null.
     """
     placed = located(docs)
     mixed = mix_documents(placed, weights, share, most, id_col, text_col, source_col, carry=PLACE)
+    if whole_documents:
+        mixed = mixed.withColumn("extra", F.when(2 * F.col("extra") >= F.col("size"), F.col("size")).otherwise(0))
     whole = F.col("copies") + (F.col("extra") == F.col("size")).cast("long")
     part = F.when((F.col("extra") > 0) & (F.col("extra") < F.col("size")), F.array(F.col("extra"))).otherwise(F.array().cast("array<bigint>"))
     taken = mixed.where("size > 0").select(

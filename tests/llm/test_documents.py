@@ -107,6 +107,14 @@ def test_mixture_meets_every_target(docs):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(totals.values())
 
 
+def test_mixture_of_whole_documents_cuts_no_text(docs):
+    taken = Counter(r.text for r in mixing.mixed_rows(docs, whole_documents=True).collect())
+    expected = Counter()
+    for r in mixing.mix_documents(docs).collect():
+        expected[TEXTS[r.id]] += r.copies + (2 * r.extra >= r.size) if r.size else 0
+    assert taken == +expected
+
+
 def test_token_blocks_round_trip():
     rng = np.random.default_rng(0)
     for n in (0, 1, 127, 128, 129, 3000):
