@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.llm import (
-    chat_format, exact_dedup, html_extract, mixing, near_dedup, packing, quality_rules, token_output, url_filter, weak_quality,
+    chat_format, exact_dedup, html_extract, mixing, near_dedup, packing, quality_rules, target_sampling, token_output, url_filter,
+    weak_quality,
 )
+from taxonomist.llm.collocations import collocations
+from taxonomist.llm.personal_data import KINDS, learn_field, personal_data
 from taxonomist.session import work_dir
 from taxonomist.sources.tables import read_table
 
@@ -95,3 +98,25 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_extract.extract_text(read_table(spark, sf_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language that stand together far more often than their parts would by chance."""
+    return collocations(read_table(spark, sf_dir, "documents"), min_count=100, longest=5, top=2000)
+
+
+def private_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the pattern matches, and all spans."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("matched", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return personal_data(docs, learn_field(docs)).select(
+        F.col("id").alias("doc_id"), *[count(kind) for kind in KINDS],
+        F.sha2(listed("matched"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, with every document's weight and score."""
+    drawn = target_sampling.sample_like(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
+                                        percent=10, seed=2024, min_words=20, longest=1, buckets=10_000)
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")

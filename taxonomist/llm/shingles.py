@@ -28,6 +28,17 @@ def _powers(n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
+def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each word data[start:end] of bytes whose letters A-Z count as a-z."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    lengths = ends - starts
+    firsts = np.cumsum(lengths) - lengths
+    place = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
+    letters = _LOWER[data[place + np.repeat(starts, lengths)]]
+    return mix(np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * _powers(int(lengths.max()))[place], firsts))
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One hash per word of a text whose letters A-Z count as a-z."""
     out, at = [], 0
@@ -39,12 +50,7 @@ def word_hashes(text: bytes) -> np.ndarray:
         inside = ~_SPACE[data]
         edge = np.diff(np.concatenate([[0], inside.view(np.int8), [0]]))
         starts, ends = np.nonzero(edge == 1)[0], np.nonzero(edge == -1)[0]
-        if len(starts):
-            lengths = ends - starts
-            firsts = np.cumsum(lengths) - lengths
-            place = np.arange(lengths.sum()) - np.repeat(firsts, lengths)
-            terms = (_LOWER[data[inside]].astype(np.uint64) + np.uint64(1)) * _powers(int(lengths.max()))[place]
-            out.append(mix(np.add.reduceat(terms, firsts)))
+        out.append(word_codes(data, starts, ends))
         at = end
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
