@@ -7,6 +7,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +98,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
+    """A new folder path for data that nothing reads after the block; it is removed at its end."""
+    path = work_dir(spark, name)
+    yield path
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by a reliable checkpoint into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
@@ -126,5 +137,5 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath()) for s in fs.listStatus(hpath)]
 
 
-__all__ = ["build_session", "checkpoint_root", "work_dir", "materialize",
+__all__ = ["build_session", "checkpoint_root", "work_dir", "scratch_dir", "materialize",
            "path_exists", "is_dir", "list_files"]
