@@ -1,11 +1,13 @@
 """Phrases whose words stand together far more often than chance, per language.
 
-1. Every phrase of one to five words is hashed. Tasks count the hashes of a few
-   megabytes of text at a time and store the counts by hash partition.
+1. Tasks hash the phrases in a few megabytes of text at a time, count the
+   hashes, and store the counts by hash partition.
 2. The counts of each hash partition are merged into a Misra-Gries summary. Its
    capacity exceeds the partition's mass divided by the frequency threshold, so
    every frequent phrase survives. Survivors become a bit table of fixed size.
-3. A second pass over the texts counts exactly the phrases whose hash is in the
+   Single words go first, then pairs: a phrase is frequent only if its parts
+   are, so phrases with a rare word or pair are left out before they are stored.
+3. A last pass over the texts counts exactly the phrases whose hash is in the
    table. A false hit there costs one more row and changes no count.
 4. Joins among the frequent phrases give each one its weakest cut, and whether a
    longer phrase explains it.
@@ -19,6 +21,7 @@ phrases are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +31,13 @@ from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import checked_broadcast
 from taxonomist.llm.shingles import mix, word_codes
-from taxonomist.session import ship_package, work_dir
+from taxonomist.session import scratch_dir, ship_package, work_dir
 
 NO_LANGUAGE = "und"
-BUFFER_BYTES, SLICE_BYTES = 8 << 20, 2 << 20
+BUFFER_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
 PARTITION_ENTRIES = 1 << 20
 FILTER_BITS = 1 << 27
+COUNTED_AT_ONCE = 400_000
 KEY_BYTES = 6  # phrases are summarised by 48-bit keys; a shared key can only let more of them through
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -43,6 +47,8 @@ _KIND[[ord(c) for c in ".,;:!?\n\x0b\x0c\r"]] = 2
 _WORD_END = re.compile(rb"[\x09-\x0D .,;:!?]")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
+#: A mark for each word where a frequent phrase starts, and the length of those phrases.
+Known = tuple[np.ndarray, int]
 SUMMARIES = "part int, mass bigint, keys binary, counts binary"
 
 
@@ -57,17 +63,22 @@ class Words:
         at = len(self.hashes) - n
         return Words(self.hashes[at:], self.starts[at:], self.ends[at:], self.pieces[at:], n)
 
-    def phrases(self, width: int, language: np.uint64) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and first word of each phrase of ``width`` words that ends in this slice."""
+    def phrases(self, width: int, language: np.uint64, known: Known | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of each phrase of ``width`` words that ends in this slice, if all its parts are ``known``."""
         n = len(self.hashes) - width + 1
         first = max(self.seen - width + 1, 0)
         if n <= first:
             return self.hashes[:0], np.empty(0, np.int64)
-        total = np.full(n - first, language + np.uint64(width))
-        for k in range(width):
-            total = total * _STEP + self.hashes[first + k:n + k]
         whole = self.pieces[first:n] == self.pieces[first + width - 1:]
-        return mix(total[whole]), np.nonzero(whole)[0] + first
+        if known:
+            marks, part = known
+            for k in range(width - part + 1):
+                whole &= marks[first + k:n + k]
+        at = np.nonzero(whole)[0] + first
+        total = np.full(len(at), language + np.uint64(width))
+        for k in range(width):
+            total = total * _STEP + self.hashes[at + k]
+        return mix(total), at
 
 
 def word_slices(text: bytes, longest: int) -> Iterator[Words]:
@@ -144,12 +155,39 @@ def _counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
     return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
-def _summaries(parts: int, longest: int):
+class PhraseTable:
+    """A bit for each hash that may be frequent, in a table of fixed size cut by hash partition."""
+
+    def __init__(self, parts: int, bits: bytearray | None = None):
+        self.parts, self.slots = parts, max(FILTER_BITS // parts // 8, 1) * 8
+        self.bits = bits or bytearray(parts * self.slots // 8)
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        at = _part(hashes, self.parts).astype(np.int64) * self.slots + _slot(hashes, self.slots)
+        return (np.frombuffer(self.bits, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+
+    def known(self, words: Words, language: np.uint64, longest: int) -> list[Known | None]:
+        """For each width up to ``longest``, the frequent phrases of one word less, at most pairs."""
+        every, out = Words(words.hashes, words.starts, words.ends, words.pieces, 0), [None, None]
+        for width in range(1, min(longest, 3)):
+            hashes, at = every.phrases(width, language, out[-1])
+            marks = np.zeros(len(words.hashes), bool)
+            marks[at] = self.holds(hashes)
+            out.append((marks, width))
+        return out + out[-1:] * (longest - 3)
+
+
+def _summaries(parts: int, widths: range, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for texts in _language_texts(batches):
-            found = [words.phrases(width, _language_code(language))[0] for language, text in texts.items()
-                     for words in word_slices(text, longest) for width in range(1, longest + 1)]
-            keys, counts = _counted(np.concatenate(found)) if found else _counted(np.empty(0, np.uint64))
+            found = [np.empty(0, np.uint64)]
+            for language, text in texts.items():
+                code = _language_code(language)
+                for words in word_slices(text, widths[-1]):
+                    known = table.known(words, code, widths[-1]) if table else [None, None]
+                    found += [words.phrases(width, code, known[width])[0] for width in widths]
+            keys, counts = _counted(np.concatenate(found))
             cuts = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
             rows = [(p, int(counts[a:b].sum()), pack_keys(keys[a:b]), counts[a:b].astype("<u4").tobytes())
                     for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
@@ -201,51 +239,68 @@ def _slot(keys: np.ndarray, slots: int) -> np.ndarray:
 
 def _survivors(threshold: int, slots: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, summary = None, None
-
-        def table() -> pa.RecordBatch:
-            bits = np.zeros(slots, np.uint8)
-            bits[_slot(summary.frequent(threshold), slots)] = 1
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())],
-                                              ["part", "bits"])
-
+        summaries: dict[int, Summary] = {}
         for batch in batches:
-            for p, mass, keys, counts in zip(*[batch.column(c) for c in ("part", "mass", "keys", "counts")]):
-                if p.as_py() != part:
-                    if summary:
-                        yield table()
-                    part, summary = p.as_py(), Summary(mass.as_py() // threshold + 1)
+            for part, mass, keys, counts in zip(*[batch.column(c) for c in ("part", "mass", "keys", "counts")]):
+                summary = summaries.setdefault(part.as_py(), Summary(mass.as_py() // threshold + 1))
                 summary.add(unpack_keys(keys.as_py()), np.frombuffer(counts.as_py(), "<u4").astype(np.int64))
-        if summary:
-            yield table()
+        for part, summary in summaries.items():
+            bits = np.zeros(slots, np.uint8)
+            bits[_slot(summary.frequent(threshold), slots)] = 1
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())],
+                                             ["part", "bits"])
 
     return run
 
 
-def _exact_counts(parts: int, slots: int, longest: int, table):
+def _exact_counts(longest: int, shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(table.value, np.uint8)
+        table, found = shared.value, defaultdict(Counter)
+
         for texts in _language_texts(batches):
-            rows: dict[tuple[str, bytes], int] = {}
             for language, text in texts.items():
+                code, counts = _language_code(language), found[language]
                 for words in word_slices(text, longest):
-                    rows[language, b""] = rows.get((language, b""), 0) + len(words.hashes) - words.seen
+                    counts[b""] += len(words.hashes) - words.seen
+                    known = table.known(words, code, longest)
                     for width in range(1, longest + 1):
-                        hashes, first = words.phrases(width, _language_code(language))
-                        at = _part(hashes, parts).astype(np.int64) * slots + _slot(hashes, slots)
-                        hit = (bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-                        _, where, counts = np.unique(hashes[hit], return_index=True, return_counts=True)
-                        for i, n in zip(first[hit][where].tolist(), counts.tolist()):
+                        hashes, first = words.phrases(width, code, known[width])
+                        hit = table.holds(hashes)
+                        _, where, times = np.unique(hashes[hit], return_index=True, return_counts=True)
+                        for i, n in zip(first[hit][where].tolist(), times.tolist()):
                             spans = zip(words.starts[i:i + width].tolist(), words.ends[i:i + width].tolist())
-                            phrase = b" ".join([text[a:b] for a, b in spans])
-                            rows[language, phrase] = rows.get((language, phrase), 0) + n
-            yield pa.RecordBatch.from_arrays([
-                pa.array([language for language, _ in rows], pa.string()), pa.array([phrase for _, phrase in rows], pa.binary()),
-                pa.array(rows.values(), pa.int64())], ["lang", "phrase", "f"])
+                            counts[b" ".join([text[a:b] for a, b in spans])] += n
+            if sum(map(len, found.values())) >= COUNTED_AT_ONCE:
+                yield _count_batch(found)
+                found.clear()
+        yield _count_batch(found)
 
     return run
 
 
+def _count_batch(found: dict[str, Counter]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array([language for language, counts in found.items() for _ in counts], pa.string()),
+        pa.array([phrase for counts in found.values() for phrase in counts], pa.binary()),
+        pa.array([n for counts in found.values() for n in counts.values()], pa.int64())], ["lang", "phrase", "f"])
+
+
+def _add_survivors(table: PhraseTable, texts: DataFrame, min_count: int, widths: range) -> None:
+    """Marks all phrases of these widths in ``texts`` (lang, text) that may occur ``min_count`` times."""
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(PhraseTable(table.parts, bytearray(table.bits)) if widths[0] > 1 else None)
+    with scratch_dir(spark, "phrase-summaries") as path:
+        texts.mapInArrow(_summaries(table.parts, widths, shared), SUMMARIES).write.parquet(path)
+        stored = spark.read.schema(SUMMARIES).parquet(path)
+        masses = stored.groupBy("part").agg(F.sum("mass").alias("mass"))  # one row per hash partition
+        merged = (stored.drop("mass").join(F.broadcast(masses), "part").select("part", "mass", "keys", "counts")
+                  .repartition("part").mapInArrow(_survivors(min_count, table.slots), "part int, bits binary"))
+        size = table.slots // 8
+        for row in merged.toLocalIterator():  # FILTER_BITS in all, whatever the size of the corpus
+            at = slice(row["part"] * size, (row["part"] + 1) * size)
+            table.bits[at] = (np.frombuffer(table.bits[at], np.uint8) | np.frombuffer(row["bits"], np.uint8)).tobytes()
+
+
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFrame:
     """(lang, phrase, f) of all phrases with f >= ``min_count``; the phrase '' counts all words of a language.
 
@@ -253,25 +308,15 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int) -> DataFram
     """
     spark = texts.sparkSession
     ship_package(spark)
+    texts = texts.select("lang", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # A phrase starts at each word, and two words take at least three bytes.
+    # A phrase starts at each word, and a word with what follows it takes at least two bytes.
     entries = longest * (size // 2 + 1) // min_count
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries // PARTITION_ENTRIES))
-    slots = max(FILTER_BITS // parts // 8, 1) * 8
-
-    path = work_dir(spark, "phrase-summaries")
-    texts.select("lang", "text").mapInArrow(_summaries(parts, longest), SUMMARIES).write.parquet(path)
-    stored = spark.read.schema(SUMMARIES).parquet(path)
-    masses = stored.groupBy("part").agg(F.sum("mass").alias("mass"))  # one row per hash partition
-    merged = (stored.drop("mass").join(F.broadcast(masses), "part").select("part", "mass", "keys", "counts")
-              .repartition("part").sortWithinPartitions("part").mapInArrow(_survivors(min_count, slots), "part int, bits binary"))
-    table = bytearray(parts * slots // 8)  # FILTER_BITS in all, whatever the size of the corpus
-    for row in merged.toLocalIterator():
-        table[row["part"] * slots // 8:(row["part"] + 1) * slots // 8] = row["bits"]
-
-    shared = spark.sparkContext.broadcast(bytes(table))
-    counted = texts.select("lang", "text").mapInArrow(_exact_counts(parts, slots, longest, shared),
-                                                      "lang string, phrase binary, f bigint")
+    table = PhraseTable(max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-entries // PARTITION_ENTRIES)))
+    for widths in (range(1, 2), range(2, 3), range(3, longest + 1)):
+        if widths and widths[0] <= longest:
+            _add_survivors(table, texts, min_count, widths)
+    counted = texts.mapInArrow(_exact_counts(longest, spark.sparkContext.broadcast(table)), "lang string, phrase binary, f bigint")
     return (counted.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("f").alias("f"))
             .where((F.col("f") >= min_count) | (F.col("phrase") == "")))
 
