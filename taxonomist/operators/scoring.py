@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import MAX_CONSTANT_VALUES, constant_groups
+from taxonomist.functions.text import parent_code
 from taxonomist.operators.svm import sparse_margin
 from taxonomist.operators.vectors import doc_join
 from taxonomist.session import materialize
@@ -44,20 +45,27 @@ def gate_leaves(accepted: Column) -> Column:
     return F.array_sort(F.transform(kids, lambda a: a["node"]))
 
 
+def with_accepted(df: DataFrame, indices: str, models: DataFrame, out: str = "_accepted",
+                  max_values: int = MAX_CONSTANT_VALUES) -> DataFrame:
+    """Adds ``out``: (node, parent) of every model that accepts the row. ``max_values`` bounds the weights in a task."""
+    staged = df
+    for i, group in enumerate(constant_groups(models, MODEL_STRUCT, max_values)):
+        accepted = accepted_models(F.col(indices), group)
+        if i == 0:
+            staged = staged.withColumn(out, accepted)
+        else:
+            staged = materialize(staged).withColumn(out, F.concat(out, accepted))
+    return staged
+
+
 def predict(df: DataFrame, indices: str, models: DataFrame, out: str = "predicted",
             max_values: int = MAX_CONSTANT_VALUES) -> DataFrame:
     """Adds ``out``: the hierarchically gated leaves of each row.
 
     Margins are evaluated in one projection and gated in the next, so no
-    margin is computed twice. ``max_values`` bounds the weights in a task.
+    margin is computed twice.
     """
-    staged = df
-    for i, group in enumerate(constant_groups(models, MODEL_STRUCT, max_values)):
-        accepted = accepted_models(F.col(indices), group)
-        if i == 0:
-            staged = staged.withColumn("_accepted", accepted)
-        else:
-            staged = materialize(staged).withColumn("_accepted", F.concat("_accepted", accepted))
+    staged = with_accepted(df, indices, models, max_values=max_values)
     return staged.withColumn(out, gate_leaves(F.col("_accepted"))).drop("_accepted")
 
 
@@ -99,3 +107,30 @@ def evaluate(predictions: DataFrame) -> DataFrame:
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     return agg.select("leaf", "tp", "fp", "fn", ratio(tp, tp + fp).alias("precision"),
                       ratio(tp, tp + fn).alias("recall"), ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def missed_labels(rows: DataFrame) -> DataFrame:
+    """Per true leaf, where its rows lose it.
+
+    ``rows`` has category, indices and ``_accepted`` (see ``with_accepted``).
+    Each row counts in the first group that fits: no vocabulary word, rejected
+    by the parent's model, rejected by the leaf's own model, found.
+    """
+    accepts = lambda node, parent: F.exists("_accepted", lambda m: (m["node"] == node) & F.equal_null(m["parent"], parent))
+    parent = parent_code(F.col("category"))
+    group = (F.when(F.size("indices") == 0, "n_no_vocabulary")
+             .when(~accepts(parent, F.lit(None)), "n_parent_rejected")
+             .when(~accepts(F.col("category"), parent), "n_leaf_rejected")
+             .otherwise("n_found"))
+    found = rows.where(F.col("category").isNotNull()).select(F.col("category").alias("leaf"), group.alias("group"))
+    count = lambda name: F.count_if(F.col("group") == name).alias(name)
+    return found.groupBy("leaf").agg(F.count(F.lit(1)).alias("n_articles"), *[
+        count(name) for name in ("n_no_vocabulary", "n_parent_rejected", "n_leaf_rejected", "n_found")])
+
+
+def compare_evaluations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two results of ``evaluate`` side by side: per leaf the counts and F1 of both, counts 0 where a leaf is absent."""
+    figures = lambda df, name: df.select("leaf", *[F.col(c).alias(f"{name}_{c}") for c in ("tp", "fp", "fn", "f1")])
+    both = figures(old, "old").join(figures(new, "new"), "leaf", "full")
+    counts = [F.coalesce(f"{name}_{c}", F.lit(0)).alias(f"{name}_{c}") for name in ("old", "new") for c in ("tp", "fp", "fn")]
+    return both.select("leaf", *counts, "old_f1", "new_f1")

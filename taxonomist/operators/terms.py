@@ -20,9 +20,18 @@ def row_words(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode(F.array_distinct("terms")).alias("word"), "id", "category")
 
 
-def distinct_postings(rows: DataFrame) -> DataFrame:
-    """Each distinct word once per document (id, category) containing it."""
-    return row_words(rows).distinct()
+def distinct_postings(rows: DataFrame, merged: DataFrame | None = None) -> DataFrame:
+    """Each distinct word once per document (id, category) containing it.
+
+    ``merged`` lists the documents (id, category) made of several rows. Only
+    their words can repeat, so only they are shuffled to become distinct.
+    """
+    if merged is None:
+        return row_words(rows).distinct()
+    keys = checked_broadcast(merged.select(F.col("id").alias("_id"), F.col("category").alias("_category")))
+    same = F.equal_null("id", "_id") & F.equal_null("category", "_category")
+    several = row_words(rows.join(keys, same, "left_semi")).distinct()
+    return row_words(rows.join(keys, same, "left_anti")).unionByName(several)
 
 
 def word_category_counts(postings: DataFrame) -> DataFrame:
@@ -77,20 +86,18 @@ def term_idf(df_table: DataFrame, n_docs: Column, real_division: bool = False) -
 def term_space(doc_tokens: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
     """Corpus-wide df and total occurrences per word; each input row is a document.
 
-    Both counts come from one shuffle: distinct words of a row add to ``df``,
-    all tokens add to ``total_tf``. Stop words (exact match) leave through a
-    hash anti join before the shuffle.
+    The tokens of a row are sorted and exploded once; the first of each run of
+    equal words adds to ``df``, every one to ``total_tf``. Stop words (exact
+    match) leave through a hash anti join before the shuffle.
     """
-    per_token = doc_tokens.select(F.explode("tokens").alias("word"),
-                                  F.lit(0).alias("d"), F.lit(1).alias("t"))
-    per_doc = doc_tokens.select(F.explode(F.array_distinct("tokens")).alias("word"),
-                                F.lit(1).alias("d"), F.lit(0).alias("t"))
-    both = per_token.unionByName(per_doc)
+    ordered = doc_tokens.select(F.array_sort("tokens").alias("tokens"))
+    is_first = lambda word, i: F.coalesce(F.get("tokens", i - 1) != word, F.lit(True))
+    found = ordered.select(F.inline(F.transform("tokens", lambda word, i: F.struct(
+        word.alias("word"), is_first(word, i).alias("first")))))
     if stop_words is not None:
         stops = stop_words.select("word").where(F.col("word").isNotNull()).distinct()
-        both = both.join(checked_broadcast(stops), "word", "left_anti")
-    return (both.groupBy("word")
-            .agg(F.sum("d").cast("long").alias("df"), F.sum("t").cast("long").alias("total_tf")))
+        found = found.join(checked_broadcast(stops), "word", "left_anti")
+    return found.groupBy("word").agg(F.count_if("first").alias("df"), F.count(F.lit(1)).alias("total_tf"))
 
 
 # Reference SQL (DuckDB): df and occurrences of non-stop tokens, each distinct row a document.

@@ -16,7 +16,7 @@ from taxonomist.functions.segment import make_segmenter
 from taxonomist.functions.text import normalize_code, tokenize_title_content
 from taxonomist.operators import approx, corpus, scoring, selection, taxonomy, terms, vectors
 from taxonomist.operators.svm import train_dense_one_vs_rest
-from taxonomist.plans import jobs
+from taxonomist.plans import jobs, segmented
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.session import work_dir
 from taxonomist.sources import answer_key, artifacts, jsonl, xml
@@ -387,7 +387,8 @@ def models_round_trip(spark: SparkSession, d: str) -> DataFrame:
 
 # --- jobs --------------------------------------------------------------------------------
 
-def _run_jobs(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
+def _trained_set(spark: SparkSession, d: str) -> tuple[str, DataFrame]:
+    """(folder with a stored space and models, labelled test articles) after jobs one and two."""
     root = work_dir(spark, "jobs")
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     articles = read_articles(spark, d)
@@ -395,11 +396,41 @@ def _run_jobs(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
     jobs.train_model_job(spark, articles, lexicon, stops, f"{root}/space", f"{root}/models")
     tests = jobs.label_test_set_job(spark, read_table(spark, d, "testset_xml"),
                                     read_table(spark, d, "answer_lines"), f"{root}/testset")
+    return root, tests
+
+
+def _run_jobs(spark: SparkSession, d: str) -> tuple[DataFrame, str]:
+    root, tests = _trained_set(spark, d)
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
     preds, _missing = jobs.classify_job(spark, tests, lexicon, stops, f"{root}/space",
                                         f"{root}/models", f"{root}/classified")
     return preds, root
 
 
+def missed_label_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per leaf, where test articles lose their true label: vocabulary, parent model or leaf model."""
+    root, tests = _trained_set(spark, d)
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    return jobs.missed_label_report(spark, tests, lexicon, stops, f"{root}/space", f"{root}/models")
+
+
+def retrain_with_feed(spark: SparkSession, d: str) -> DataFrame:
+    """Models trained with the feed's labelled articles beside those in use, on the answered test set."""
+    root, tests = _trained_set(spark, d)
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    feed = segmented.ingest(spark, stream_table(spark, d, "feed_lines", FEED_SCHEMA), f"{root}/feed")
+    return jobs.retrain_with_feed(spark, read_articles(spark, d), feed, lexicon, stops, tests,
+                                  f"{root}/space", f"{root}/models", f"{root}/retrained")
+
+
+def segmented_corpus_job(spark: SparkSession, d: str) -> DataFrame:
+    """The stored terms of all articles, grown by the feed's labelled ones: one row per document."""
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    rows = segmented.segmented_corpus_job(spark, read_articles(spark, d), stream_table(spark, d, "feed_lines", FEED_SCHEMA),
+                                          lexicon, stops, work_dir(spark, "segmented_corpus"))
+    return segmented.document_terms(rows)
+
+
 def generate_space_job(spark: SparkSession, d: str) -> DataFrame:
     """Job one: class counts and vocabulary selected and stored."""
     lexicon, stops = _tables(spark, d, "lexicon", "stop_words")

@@ -72,7 +72,7 @@ class CorpusModel:
 
     @cached_property
     def postings(self) -> DataFrame:
-        return terms.distinct_postings(self.rows)
+        return terms.distinct_postings(self.rows, self.documents.where("n_rows > 1"))
 
     @cached_property
     def word_counts(self) -> DataFrame:

@@ -19,7 +19,9 @@ from taxonomist.operators import corpus as corpus_ops
 from taxonomist.operators import scoring, selection, terms, vectors
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
+from taxonomist.plans.segmented import article_terms, grown_corpus
 from taxonomist.sources import answer_key, artifacts, jsonl, xml
+from taxonomist.sources.tables import ARTICLE_SCHEMA
 from taxonomist.session import materialize
 
 
@@ -45,17 +47,23 @@ class SpacePaths:
     def vocabulary_table(self) -> str:
         return f"{self.root}/vocabulary"
 
+    @property
+    def terms(self) -> str:
+        return f"{self.root}/terms"
+
 
 def generate_space_job(spark: SparkSession, articles: DataFrame, lexicon: DataFrame,
                        stop_words: DataFrame, out_dir: str, min_df: int = terms.MIN_DF,
-                       top_n: int = selection.TOP_N) -> DataFrame:
+                       top_n: int = selection.TOP_N, terms_dir: str | None = None) -> DataFrame:
     """Job one: count classes and select the vocabulary; store both.
 
+    The segmented articles are stored too, in ``terms_dir`` or beside the rest,
+    for job two and for later runs (see ``plans.segmented``).
     Returns the stored vocabulary table (idx, word, df, idf, score).
     """
     paths = SpacePaths(out_dir)
-    model = CorpusModel.from_tables(spark, articles, lexicon, stop_words,
-                                    min_df=min_df, top_n=top_n)
+    rows = article_terms(spark, articles, lexicon, stop_words, terms_dir or paths.terms)
+    model = CorpusModel(rows, min_df=min_df, top_n=top_n)
     artifacts.write_class_counts(model.classes, paths.class_counts_text, paths.class_counts_table)
     artifacts.write_vocabulary(model.vocabulary, paths.vocabulary_text, paths.vocabulary_table)
     model.release()
@@ -63,16 +71,18 @@ def generate_space_job(spark: SparkSession, articles: DataFrame, lexicon: DataFr
 
 
 def train_model_job(spark: SparkSession, articles: DataFrame, lexicon: DataFrame,
-                    stop_words: DataFrame, space_dir: str, models_dir: str) -> tuple[DataFrame, DataFrame]:
+                    stop_words: DataFrame, space_dir: str, models_dir: str,
+                    terms_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Job two: vectorise with the stored vocabulary, train every model, store them.
 
+    Articles that job one has segmented are read from its stored terms.
     Returns (stored models, taxonomy nodes left without a model).
     """
     paths = SpacePaths(space_dir)
     classes = spark.read.parquet(paths.class_counts_table)
     vocab = spark.read.parquet(paths.vocabulary_table)
-    model = CorpusModel.from_tables(spark, articles, lexicon, stop_words,
-                                    vocabulary=vocab, classes=classes)
+    rows = article_terms(spark, articles, lexicon, stop_words, terms_dir or paths.terms)
+    model = CorpusModel(rows, vocabulary=vocab, classes=classes)
     artifacts.save_models(model.models, models_dir)
     model.release()
     models, missing = artifacts.load_models(spark, models_dir, taxonomy_from_class_codes(classes))
@@ -112,13 +122,17 @@ def document_indices(terms_col: Column, words: Column, lookup: Column) -> Column
     return F.array_sort(F.transform(present, lambda w: F.element_at(lookup, w)))
 
 
+def vectorised_articles(articles: DataFrame, segmenter: Segmenter, vocabulary: DataFrame) -> DataFrame:
+    """``articles`` with ``_indices``: the vocabulary words of each row."""
+    words, lookup = vocabulary_literals(vocabulary)
+    return (segmenter.add_terms(articles, None, out="_terms")
+            .withColumn("_indices", document_indices(F.col("_terms"), words, lookup)))
+
+
 def classify_articles(articles: DataFrame, segmenter: Segmenter, vocabulary: DataFrame,
                       models: DataFrame) -> DataFrame:
     """Each article row is one document: id, category and predicted leaves."""
-    words, lookup = vocabulary_literals(vocabulary)
-    indexed = (segmenter.add_terms(articles, None, out="_terms")
-               .withColumn("_indices", document_indices(F.col("_terms"), words, lookup)))
-    ready = scoring.predict(indexed, "_indices", models)
+    ready = scoring.predict(vectorised_articles(articles, segmenter, vocabulary), "_indices", models)
     return ready.select("id", normalize_code(F.col("ccnc_cat")).alias("category"), "predicted")
 
 
@@ -154,6 +168,34 @@ def classify_job(spark: SparkSession, test_articles: DataFrame, lexicon: DataFra
     return stored, artifacts.report_missing_models(missing, f"{out_dir}/missing_models")
 
 
+def missed_label_report(spark: SparkSession, test_articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame,
+                        space_dir: str, models_dir: str) -> DataFrame:
+    """Per leaf, at which step of the classification labelled test articles lose their true label."""
+    vocabulary = spark.read.parquet(SpacePaths(space_dir).vocabulary_table)
+    rows = vectorised_articles(test_articles, make_segmenter(spark, lexicon, stop_words), vocabulary)
+    rows = rows.select(normalize_code(F.col("ccnc_cat")).alias("category"), F.col("_indices").alias("indices"))
+    return scoring.missed_labels(scoring.with_accepted(rows, "indices", spark.read.parquet(models_dir)))
+
+
+def retrain_with_feed(spark: SparkSession, articles: DataFrame, feed_articles: DataFrame, lexicon: DataFrame,
+                      stop_words: DataFrame, test_articles: DataFrame, space_dir: str, models_dir: str,
+                      out_dir: str) -> DataFrame:
+    """Train a second set of models on the corpus grown by the feed, and compare both on labelled test articles.
+
+    The grown corpus, its class counts and vocabulary and the new models are
+    stored under ``out_dir``; the set in use (``space_dir``, ``models_dir``) is
+    only read. Articles segmented for the set in use are not segmented again.
+    """
+    grown_corpus(articles, feed_articles).write.mode("overwrite").parquet(f"{out_dir}/corpus")
+    corpus = spark.read.schema(ARTICLE_SCHEMA).parquet(f"{out_dir}/corpus")
+    new_space, new_models, stored_terms = f"{out_dir}/space", f"{out_dir}/models", SpacePaths(space_dir).terms
+    generate_space_job(spark, corpus, lexicon, stop_words, new_space, terms_dir=stored_terms)
+    train_model_job(spark, corpus, lexicon, stop_words, new_space, new_models, terms_dir=stored_terms)
+    old, new = (scoring.evaluate(classify_job(spark, test_articles, lexicon, stop_words, space, models, f"{out_dir}/{name}")[0])
+                for name, space, models in (("classified_old", space_dir, models_dir), ("classified_new", new_space, new_models)))
+    return scoring.compare_evaluations(old, new)
+
+
 def xml_documents(chunks: DataFrame) -> DataFrame:
     """Articles of an XML corpus, each its own document with category and parent."""
     arts = xml.read_news_xml(chunks)

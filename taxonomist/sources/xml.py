@@ -7,10 +7,11 @@ records, so documents are cut out with patterns instead:
 
 * each chunk is split just before every ``<doc`` opening tag;
 * every piece gets the number of the document it belongs to, counted over
-  the whole file (a running sum of openings over the chunks of a file,
-  computed on a three-column projection and broadcast back when small), so a
-  document that continues into the next chunk is stitched back together by a
-  group-by over chunk edges only;
+  the whole file, so a document that continues into the next chunk is stitched
+  back together by a group-by over chunk edges only. The count is a running
+  sum in two levels: within ranges of chunks, then over the ranges of a file,
+  so one large file is spread over many tasks. It is computed once, on a
+  narrow projection, stored, and broadcast back when small;
 * a document ends at its ``</doc>`` or at the next opening tag, so a
   neighbour's missing end tag never swallows it.
 
@@ -24,19 +25,22 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from taxonomist.functions.lookup import checked_broadcast
 from taxonomist.functions.text import normalize_code
-from taxonomist.session import ship_package
+from taxonomist.session import materialize
 
 _OPENING = r"(?i)(?=<doc[\s>/])"
 _STARTS_OPEN = r"(?is)^<doc[\s>/].*"
 _CUT_OPENING = r"(?i)<(?:d(?:oc?)?)?$"
 _ID = r"""(?is)^<doc\b[^>]*?\sid\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_NOT_IN_XML = r"[^\x09\x0A\x0D\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 _BODY = r"(?is)^(.*?)(?:</doc\s*>|$)"
 
 LABELLED_FIELDS = ("title", "content", "ccnc_cat", "ccnc_label")
 MAX_BROADCAST_CHUNKS = 2_000_000
+RANGE_CHUNKS = 10_000
 UNLABELLED_FIELDS = ("title", "content")
 
 
@@ -58,6 +62,32 @@ def element_text(body: Column, name: str) -> Column:
     return clean_text(F.array_join(parts, " "))
 
 
+def chunk_offsets(counts: DataFrame) -> DataFrame:
+    """(file_name, chunk_no, cut, before): documents opened before each chunk, and the ``<doc`` cut off in front of it.
+
+    ``counts`` has file_name, chunk_no, n_open, head and tail for each chunk.
+    """
+    counts = materialize(counts.withColumn("range", F.floor(F.col("chunk_no") / RANGE_CHUNKS)))
+    in_range = Window.partitionBy("file_name", "range").orderBy("chunk_no")
+    in_file = Window.partitionBy("file_name").orderBy("range")
+    ranges = ["file_name", "range"]
+
+    last = counts.groupBy(*ranges).agg(F.max_by("tail", "chunk_no").alias("tail"))
+    counts = counts.join(last.select(*ranges, F.lag("tail").over(in_file).alias("tail_before")), ranges)
+    cut = F.when(F.row_number().over(in_range) == 1, F.col("tail_before")).otherwise(F.lag("tail").over(in_range))
+    counts = counts.withColumn("cut", F.coalesce(cut, F.lit("")))
+    completed = (F.col("cut") != "") & F.concat("cut", "head").rlike(_STARTS_OPEN)
+    counts = counts.withColumn("cut", F.when(completed, F.col("cut")).otherwise(""))
+    counts = counts.withColumn("n_open", F.col("n_open") + (F.col("cut") != "").cast("int"))
+
+    def earlier(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("n_open").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sums = counts.groupBy(*ranges).agg(F.sum("n_open").alias("n_open"))
+    return (counts.join(sums.select(*ranges, earlier(in_file).alias("before_range")), ranges)
+            .select("file_name", "chunk_no", "cut", (F.col("before_range") + earlier(in_range)).alias("before")))
+
+
 def doc_records(chunks: DataFrame) -> DataFrame:
     """(file_name, doc_no, text) per ``<doc>`` element, stitched across chunks.
 
@@ -72,18 +102,10 @@ def doc_records(chunks: DataFrame) -> DataFrame:
     pieces = pieces.select(
         "file_name", "chunk_no", "pieces",
         F.when(F.get(F.col("pieces"), 0).rlike(_STARTS_OPEN), 1).otherwise(0).alias("o0"))
-    in_file = Window.partitionBy("file_name").orderBy("chunk_no")
-    counts = pieces.select(
+    offsets = materialize(chunk_offsets(pieces.select(
         "file_name", "chunk_no", (F.size("pieces") - 1 + F.col("o0")).alias("n_open"),
         F.substring(F.get("pieces", F.lit(0)), 1, 5).alias("head"),
-        F.regexp_extract(F.element_at("pieces", -1), _CUT_OPENING, 0).alias("tail"))
-    counts = counts.withColumn("cut", F.coalesce(F.lag("tail").over(in_file), F.lit("")))
-    completed = (F.col("cut") != "") & F.concat("cut", "head").rlike(_STARTS_OPEN)
-    counts = counts.withColumn("cut", F.when(completed, F.col("cut")).otherwise(""))
-    n_open = F.col("n_open") + (F.col("cut") != "").cast("int")
-    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("file_name", "chunk_no", "cut",
-                            F.coalesce(F.sum(n_open).over(before), F.lit(0)).alias("before"))
+        F.regexp_extract(F.element_at("pieces", -1), _CUT_OPENING, 0).alias("tail"))))
     placed = pieces.join(checked_broadcast(offsets, MAX_BROADCAST_CHUNKS), ["file_name", "chunk_no"])
     placed = placed.withColumn("o0", F.when(F.col("cut") != "", 1).otherwise(F.col("o0")))
     exploded = placed.select("file_name", "chunk_no", "before", "o0", "cut",
@@ -133,48 +155,15 @@ def read_unlabelled_xml(chunks: DataFrame) -> DataFrame:
     return parsed.select("file_name", "id", *UNLABELLED_FIELDS)
 
 
-def _escape(c: Column) -> Column:
-    s = F.replace(c, F.lit("&"), F.lit("&amp;"))
-    s = F.replace(s, F.lit("<"), F.lit("&lt;"))
-    s = F.replace(s, F.lit(">"), F.lit("&gt;"))
-    return F.replace(s, F.lit('"'), F.lit("&quot;"))
-
-
-def doc_element(id_col: Column, fields: dict[str, Column]) -> Column:
-    """One ``<doc id=...>`` element; null fields are left out."""
-    parts = [F.concat(F.lit('<doc id="'), _escape(F.coalesce(id_col, F.lit(""))), F.lit('">'))]
-    for name, value in fields.items():
-        parts.append(F.when(value.isNotNull(),
-                            F.concat(F.lit(f"<{name}>"), _escape(value), F.lit(f"</{name}>")))
-                     .otherwise(F.lit("")))
-    parts.append(F.lit("</doc>"))
-    return F.concat(*parts)
-
-
 def write_xml(articles: DataFrame, path: str, root: str = "docs",
               fields: tuple[str, ...] = LABELLED_FIELDS) -> None:
-    """Write one XML document per output file, with a root element around the docs.
+    """Write one XML document per output file, with a root element around the ``<doc id=...>`` elements.
 
-    Each task writes its partition's ``<doc>`` elements between the root's
-    opening and closing lines, so the output scales with the partitions.
+    Null fields are left out. Characters that XML cannot hold become spaces.
     """
-    elements = articles.select(doc_element(F.col("id"), {f: F.col(f) for f in fields})
-                               .alias("value"))
-    ship_package(articles.sparkSession)
-    wrapped = elements.mapInPandas(_wrap_root(root), "value string")
-    wrapped.write.mode("overwrite").text(path)
-
-
-def _wrap_root(root: str):
-    def wrap(batches):
-        import pandas as pd
-
-        yield pd.DataFrame({"value": [f"<{root}>"]})
-        for batch in batches:
-            yield batch
-        yield pd.DataFrame({"value": [f"</{root}>"]})
-
-    return wrap
+    text = lambda name: F.regexp_replace(F.col(name).cast("string"), _NOT_IN_XML, " ").alias(name)
+    rows = articles.select(F.coalesce(text("id"), F.lit("")).alias("_id"), *[text(f) for f in fields])
+    rows.write.mode("overwrite").option("rootTag", root).option("rowTag", "doc").option("declaration", "").xml(path)
 
 
 def read_xml_files(spark, path: str) -> DataFrame:
