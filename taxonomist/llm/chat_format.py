@@ -5,11 +5,11 @@ roles whose text is learned. A finite-state machine over the roles checks the
 order of turns. Control strings inside texts and roles are escaped, so the
 formatted text can be read back exactly.
 
-Template text: ``### role: escaped text</turn>\\n`` per turn. A backslash
-follows any character that would complete a control string: every backslash
-is doubled, ``</turn>`` becomes ``<\\/turn>`` and ``###`` becomes ``#\\##``;
-in roles ``:`` becomes ``\\:``. Removing the backslash of each pair restores
-the original.
+Template text: ``### role: escaped text</turn>\\n`` per turn. Escaping follows
+from the template's marks: every backslash is doubled, and one is put behind
+the first character of each mark (``</turn>`` becomes ``<\\/turn>``), or before
+a mark of a single character (``:`` becomes ``\\:`` in roles). Removing the
+backslash of each pair restores the original.
 
 Defined results: a null text or role reads as empty. Turns are ordered by
 turn, then role, then text, null turns first; repeated rows stay. A
@@ -19,6 +19,7 @@ conversation whose roles the machine rejects is formatted all the same and has
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -46,11 +47,21 @@ class ChatTemplate:
         ("answered", "user"): "asked",
     })
 
+    def __post_init__(self) -> None:
+        end = self.end_mark.strip()
+        if min(len(end), len(self.open_mark.strip())) < 2 or any(end.endswith(end[:k]) for k in range(1, len(end))):
+            raise ValueError("opening and end marks need two characters, and an end mark must not overlap itself")
+        if "\\" in self.open_mark + self.role_end + self.end_mark or not self.role_end.strip():
+            raise ValueError("marks must not hold a backslash, and the role's end needs a visible character")
 
-def escape(text: Column) -> Column:
+
+def escape(text: Column, marks: tuple[str, ...]) -> Column:
+    """``text`` without any of the marks, white space around them aside."""
     text = F.replace(text, F.lit("\\"), F.lit("\\\\"))
-    text = F.replace(text, F.lit("</turn>"), F.lit("<\\/turn>"))
-    return F.regexp_replace(text, "#(?=##)", r"#\\")
+    for mark in map(str.strip, marks):
+        first, rest = re.escape(mark[:1]), re.escape(mark[1:])
+        text = F.regexp_replace(text, f"({first})(?={rest})", r"$1\\") if rest else F.replace(text, F.lit(mark), F.lit(f"\\{mark}"))
+    return text
 
 
 def unescape(text: Column) -> Column:
@@ -72,11 +83,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
                                             whole_text("text").alias("text")).alias("row"))
     talks = rows.groupBy("conv_id").agg(F.array_sort(F.collect_list("row")).alias("rows"))
 
+    marks = (template.end_mark, template.open_mark)
+
     def segments(row: Column) -> Column:
-        header = F.concat(F.lit(template.open_mark), F.replace(escape(row["role"]), F.lit(":"), F.lit("\\:")),
-                          F.lit(template.role_end))
+        header = F.concat(F.lit(template.open_mark), escape(row["role"], (*marks, template.role_end)), F.lit(template.role_end))
         piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
-        return F.array(piece(header, F.lit(False)), piece(escape(row["text"]), row["role"].isin(*template.learned)),
+        return F.array(piece(header, F.lit(False)), piece(escape(row["text"], marks), row["role"].isin(*template.learned)),
                        piece(F.lit(template.end_mark), F.lit(False)))
 
     talks = talks.select("conv_id", F.transform("rows", lambda r: r["role"]).alias("roles"),
@@ -87,10 +99,9 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The (role, text) turns of a formatted conversation, unescaped."""
-    header = r"(?s)^### ((?:[^\\:]|\\.)*+): (.*)$"
-    if (template.open_mark, template.role_end) != ("### ", ": "):
-        raise ValueError("only the default marks can be read back")
-    parts = F.filter(F.split(formatted, template.end_mark), lambda p: p != "")
+    opened, role_end, first = (re.escape(m) for m in (template.open_mark, template.role_end, template.role_end.strip()))
+    header = rf"(?s)^{opened}((?:\\.|(?!{first})[^\\])*+){role_end}(.*)$"
+    parts = F.filter(F.split(formatted, re.escape(template.end_mark)), lambda p: p != "")
     return F.transform(parts, lambda p: F.struct(unescape(F.regexp_extract(p, header, 1)).alias("role"),
                                                  unescape(F.regexp_extract(p, header, 2)).alias("text")))
 

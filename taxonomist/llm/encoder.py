@@ -39,10 +39,14 @@ def id_type(spec: str) -> str:
 
 
 class Encoder:
-    def __init__(self, spec: str):
+    """``special_as_text``: a special token's string in a text, such as an end mark, is read as ordinary text."""
+
+    def __init__(self, spec: str, special_as_text: bool = True):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special)) if special and not special_as_text else None
         self.dtype = np.dtype(id_type(spec))
         line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.line_end = line_end[0] if len(line_end) == 1 else None
@@ -59,6 +63,8 @@ class Encoder:
             known.update((p, self.old[p]) for p in new if p in self.old)
             new = [p for p in new if p not in known]
         plain = [p for p in new if p and not _SPACE.search(p)] if lead and self.line_end else []
+        if self.special:
+            plain = [p for p in plain if not self.special.search(p)]
         for at in range(0, len(plain), JOINED_PIECES):
             # A line end between pieces is a token of its own and leaves them as they are.
             part = plain[at:at + JOINED_PIECES]
@@ -86,14 +92,14 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def task_encoder(spec: str) -> Encoder:
+def task_encoder(spec: str, special_as_text: bool) -> Encoder:
     """One encoder for each Python worker: later tasks find its pieces."""
-    return Encoder(spec)
+    return Encoder(spec, special_as_text)
 
 
-def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
+def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str, end_id: int, special_as_text: bool) -> Iterator[tuple[int | None, np.ndarray]]:
     """(id, token ids with the end id) for Arrow batches of (id, text)."""
-    encoder = task_encoder(spec)
+    encoder = task_encoder(spec, special_as_text)
     for batch in batches:
         ids, texts, size = [], [], 0
         for doc_id, text in zip(batch.column(0), batch.column(1)):

@@ -32,6 +32,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",  # for all partitions of an executor
+    "spark.sql.streaming.stateStore.maintenanceInterval": "15s",  # states of an ended stream are unloaded then
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no reserved space for each partition's log
 }
 PLACE = ("_located_file", "_located_row")

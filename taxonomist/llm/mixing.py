@@ -49,9 +49,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 def balanced_rates(targets: DataFrame) -> DataFrame:
     """``targets`` with ``rate``: exp of the dual coefficient at which source_size * rate = target."""
     ratio = F.col("target") / F.col("source_size")
-    # Newton's step on the dual source_size * exp(x) - target * x.
+    # Newton's step on the dual source_size * exp(x) - target * x, upwards by 1 at most: a full one would overshoot.
     dual = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                       lambda x, _: x - (1 - ratio * F.exp(-x)))
+                       lambda x, _: x + F.least(ratio * F.exp(-x) - 1, F.lit(1.0)))
     return targets.withColumn("rate", F.when(F.col("target") > 0, F.exp(dual)).otherwise(0.0))
 
 

@@ -40,7 +40,7 @@ def _locality(tokens: np.ndarray) -> int:
     return int(mixed.min() >> np.uint64(1)) if len(pairs) else 0
 
 
-def _encoded(spec: str, end_id: int):
+def _encoded(spec: str, end_id: int, special_as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
 
@@ -50,7 +50,7 @@ def _encoded(spec: str, end_id: int):
                 pa.array([r[1].tobytes() for r in rows], pa.binary()),
             ], ["doc_id", "locality", "tokens"])
 
-        for row in encoded_rows(batches, spec, end_id):
+        for row in encoded_rows(batches, spec, end_id, special_as_text):
             rows.append(row)
             size += len(row[1])
             if size >= SHARD_TOKENS:
@@ -178,13 +178,13 @@ def binary_lengths(pieces: list[tuple]) -> Iterator[list[tuple]]:
 
 
 def pack_documents(docs: DataFrame, end_id: int = 1, window: int = WINDOW_TOKENS, tokenizer: str | None = None,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", special_as_text: bool = True) -> DataFrame:
     """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset, ids (u4, little-endian)."""
     spark = docs.sparkSession
     ship_package(spark)
     path, spec = work_dir(spark, "encoded-documents"), tokenizer_spec(tokenizer)
     (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-     .mapInArrow(_encoded(spec, end_id), "doc_id bigint, locality bigint, tokens binary")
+     .mapInArrow(_encoded(spec, end_id, special_as_text), "doc_id bigint, locality bigint, tokens binary")
      .write.option("compression", "zstd").parquet(path))
     order = ["locality", "doc_id"]
     return (spark.read.parquet(path).repartitionByRange(*order).sortWithinPartitions(*order, F.xxhash64("tokens"))

@@ -62,13 +62,13 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def token_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents written as packed token ids and read back: each one's span and checksum."""
     path = work_dir(spark, "token-segments")
-    token_output.write_tokens(read_table(spark, sf_dir, "documents"), path, end_id=0)
+    token_output.write_tokens(read_table(spark, sf_dir, "documents"), path, end_id=0, special_as_text=False)
     return token_output.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents packed into windows of 2048 tokens: one row per piece."""
-    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), end_id=1, window=2048)
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"), end_id=1, window=2048, special_as_text=False)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -29,7 +29,7 @@ SEGMENTS = ("shard int, segment int, first_token bigint, n_tokens bigint, "
             "doc_ids array<bigint>, doc_tokens array<bigint>, blocks binary")
 
 
-def _segments(spec: str, end_id: int):
+def _segments(spec: str, end_id: int, special_as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, count, first = TaskContext.get().partitionId(), 0, 0
         ids, parts, size = [], [], 0
@@ -42,7 +42,7 @@ def _segments(spec: str, end_id: int):
                 pa.array([[len(p) for p in parts]], pa.list_(pa.int64())), pa.array([packed], pa.binary()),
             ], ["shard", "segment", "first_token", "n_tokens", "doc_ids", "doc_tokens", "blocks"])
 
-        for doc_id, tokens in encoded_rows(batches, spec, end_id):
+        for doc_id, tokens in encoded_rows(batches, spec, end_id, special_as_text):
             ids.append(doc_id)
             parts.append(tokens)
             size += len(tokens)
@@ -56,12 +56,12 @@ def _segments(spec: str, end_id: int):
 
 
 def write_tokens(docs: DataFrame, path: str, end_id: int = 0, tokenizer: str | None = None,
-                 id_col: str = "doc_id", text_col: str = "text") -> None:
+                 id_col: str = "doc_id", text_col: str = "text", special_as_text: bool = True) -> None:
     """Encode every whole text and write the token segments to a new folder ``path``."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     (rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
-     .mapInArrow(_segments(tokenizer_spec(tokenizer), end_id), SEGMENTS).write.parquet(path))
+     .mapInArrow(_segments(tokenizer_spec(tokenizer), end_id, special_as_text), SEGMENTS).write.parquet(path))
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,9 +3,10 @@
 Heuristic labellers vote good, bad or nothing on every document. Their votes
 overlap and err, so expectation-maximisation estimates how each labeller votes
 on good and on bad documents, from the counts of vote patterns over the whole
-corpus. The posterior of each pattern then labels a bounded sample of
-documents, which trains a linear scorer over hashed words and traits. The scorer
-judges every document.
+corpus. Known labels, where there are any, are the votes of one more labeller
+that hardly errs; they show which of the others do. The posterior of each
+pattern then labels a bounded sample of documents, which trains a linear scorer
+over hashed words and traits. The scorer judges every document.
 
 No list of insults covers every language. Where some documents are known to be
 toxic or clean, the abuse labeller also looks for words that set them apart.
@@ -25,7 +26,7 @@ from operator import eq
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taxonomist.llm.shingles import word_hashes
@@ -36,7 +37,8 @@ BAD, GOOD, NONE = 0, 1, 2
 WORD_BUCKETS, TRAIT_BUCKETS = 1 << 16, 64
 TRAINING_DOCS = 6_000
 LABELLED_DOCS = 50_000
-PRIOR_SHARE = 1.0
+#: The starting beliefs count as this many votes, and a document without a known label as this share of one with it.
+PRIOR_VOTES, UNLABELLED_WEIGHT = 100.0, 0.1
 EM_STEPS, FIT_STEPS, LEARNING_RATE, DECAY = 100, 150, 0.5, 1e-4
 
 #: Insults that mark a text as abusive when they make up a share of its words: English, German, French, Spanish.
@@ -110,29 +112,47 @@ def votes(text: bytes, learned: frozenset[bytes] = frozenset()) -> tuple[int, ..
     )
 
 
-def estimate(patterns: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
-    """Each vote pattern's probability of a good document, by expectation-maximisation.
+@dataclass(frozen=True)
+class LabelModel:
+    """What the votes say: each pattern's probability of a good document, and how often each labeller votes bad."""
+
+    belief: dict[tuple[int, ...], float]
+    bad_votes_on_good: list[float]
+    bad_votes_on_bad: list[float]
+
+
+def estimate(patterns: dict[tuple[int, ...], int]) -> LabelModel:
+    """Expectation-maximisation over vote patterns and their counts; the last vote is the known label, if any.
 
     A labeller looks for one defect: a bad vote is usually right, while most bad
-    documents pass most labellers. The starting beliefs say so, and so do prior
-    votes worth ``PRIOR_SHARE`` of the corpus. Both classes count as equally
-    likely, so a rare defect is not taken for an error. Missing votes say nothing.
+    documents pass most labellers. The starting beliefs say so. They count as
+    ``PRIOR_VOTES``, so a labeller whose bad votes fall on documents known to be
+    good is overruled. Defects seldom meet in one document, so without known
+    labels no vote could confirm another; then the starting beliefs weigh as
+    much as the corpus. Missing votes say nothing.
     """
     if not patterns:
-        return {}
+        return LabelModel({}, [], [])
     table = np.array(list(patterns))
     weight = np.array(list(patterns.values()), float)
-    good = np.where((table == BAD).any(axis=1), 0.05, 0.95)
-    prior = PRIOR_SHARE * weight.sum()
+    known = table[:, -1]
+    labelled = bool((known != NONE).any())
+    prior = PRIOR_VOTES if labelled else weight.sum()
+    weight[known == NONE] *= UNLABELLED_WEIGHT if labelled else 1.0
+    start = {1: [0.001] * (table.shape[1] - 1) + [0.001], -1: [0.3] * (table.shape[1] - 1) + [0.999]}
+    good = np.where(known == NONE, ~(table[:, :-1] == BAD).any(axis=1), known == GOOD) * 0.9 + 0.05
     for _ in range(EM_STEPS):
-        odds = np.zeros(len(table))
-        for label, belief, bad_votes in ((1, good, 0.001), (-1, 1 - good, 0.3)):
-            mass = weight * belief
-            for vote in table.T:
-                seen = np.bincount(vote, mass, 3)[:NONE] + prior * np.array([bad_votes, 1 - bad_votes])
+        odds, rates = np.zeros(len(table)), {}
+        for label, belief in ((1, good), (-1, 1 - good)):
+            mass, rates[label] = weight * belief, []
+            odds += label * np.log(mass.sum() + PRIOR_VOTES) if labelled else 0.0  # else a rare defect would seem an error
+            for i, (vote, bad) in enumerate(zip(table.T, start[label])):
+                firm = prior * (100 if i == table.shape[1] - 1 else 1)
+                seen = np.bincount(vote, mass, 3)[:NONE] + firm * np.array([bad, 1 - bad])
                 odds += label * np.append(np.log(seen / seen.sum()), 0.0)[vote]
+                rates[label].append(float(seen[BAD] / seen.sum()))
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return dict(zip(patterns, good.tolist()))
+    return LabelModel(dict(zip(patterns, good.tolist())), rates[1], rates[-1])
 
 
 def features(text: bytes, learned: frozenset[bytes] = frozenset()) -> tuple[np.ndarray, np.ndarray]:
@@ -154,45 +174,77 @@ class LinearScorer:
         return float(1 / (1 + np.exp(-np.clip(self.weights[at] @ values, -30, 30))))
 
 
-def fit_linear(texts: list[bytes], labels: np.ndarray, learned: frozenset[bytes] = frozenset()) -> LinearScorer:
-    """Logistic regression on soft labels by full gradient steps."""
+def fit_linear(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression on soft labels, by full gradient steps over (features, values) rows."""
     weights = np.zeros(WORD_BUCKETS + TRAIT_BUCKETS)
-    if not texts:
-        return LinearScorer(weights, learned)
-    rows = [features(t, learned) for t in texts]
+    if not rows:
+        return weights
     at, values = np.concatenate([r[0] for r in rows]).astype(np.int32), np.concatenate([r[1] for r in rows])
     lengths = np.array([len(r[0]) for r in rows])
     starts = np.cumsum(lengths) - lengths
     for _ in range(FIT_STEPS):
         scores = np.add.reduceat(weights[at] * values, starts)
         miss = labels - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-        weights += LEARNING_RATE * (np.bincount(at, values * np.repeat(miss / len(texts), lengths), len(weights)) - DECAY * weights)
-    return LinearScorer(weights, learned)
+        weights += LEARNING_RATE * (np.bincount(at, values * np.repeat(miss / len(rows), lengths), len(weights)) - DECAY * weights)
+    return weights
+
+
+def known_quality(labels: DataFrame, id_col: str, limit: int) -> DataFrame:
+    """(id, known) for at most ``limit`` labelled ids, chosen by a hash: bad if any row says bad or toxic."""
+    bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    vote = F.when(bad, BAD).when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), GOOD)
+    return (labels.select(F.col(id_col).alias("id"), vote.alias("known")).where("id is not null and known is not null")
+            .groupBy("id").agg(F.min("known").alias("known")).orderBy(F.xxhash64("id"), "id").limit(limit))
 
 
 def _count_patterns(texts: DataFrame, learned: frozenset[bytes]) -> dict[tuple[int, ...], int]:
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bytes(votes(t.as_py() or b"", learned)) for t in batch.column(0).cast(pa.large_binary())]
+            found = [bytes((*votes(t.as_py() or b"", learned), known)) for t, known in
+                     zip(batch.column(0).cast(pa.large_binary()), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["votes"])
 
-    counted = texts.select("text").mapInArrow(patterns, "votes binary").groupBy("votes").count()
-    return {tuple(r["votes"]): r["count"] for r in counted.collect()}  # at most 3 ** 7 patterns
+    counted = texts.select("text", "known").mapInArrow(patterns, "votes binary").groupBy("votes").count()
+    return {tuple(r["votes"]): r["count"] for r in counted.collect()}  # at most 3 ** 8 patterns
+
+
+def _sample_features(sample: DataFrame, learned: frozenset[bytes]) -> list[Row]:
+    """Votes and merged features of each sampled text: at most one value per bucket, however long the text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for text, known in zip(batch.column(0).cast(pa.large_binary()), batch.column(1).to_pylist()):
+                text = text.as_py() or b""
+                at, values = features(text, learned)
+                buckets, place = np.unique(at, return_inverse=True)
+                rows.append((bytes((*votes(text, learned), known)), buckets.astype("<i4").tobytes(), np.bincount(place, values).tobytes()))
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in columns], ["votes", "at", "values"])
+
+    return sample.select("text", "known").mapInArrow(run, "votes binary, at binary, values binary").collect()
 
 
 def fit_scorer(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text",
                training_docs: int = TRAINING_DOCS) -> LinearScorer:
-    """A scorer for these documents; ``labels`` (see ``toxic_words``) are optional.
+    """A scorer for these documents; ``labels`` (id, quality and toxic, each 0 or 1) are optional.
 
-    Votes are counted over all documents; at most ``training_docs`` of them, by a hash of the id, train the scorer."""
+    Votes are counted over all documents, with at most ``LABELLED_DOCS`` known labels. At most
+    ``training_docs`` documents, by a hash of the id, train the scorer."""
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(text_col).cast("string").alias("text"), F.col(id_col).alias("id"))
-    learned = frozenset() if labels is None else toxic_words(docs, labels, id_col, text_col)
-    belief = estimate(_count_patterns(texts, learned))
+    learned = frozenset()
+    if labels is None:
+        texts = texts.withColumn("known", F.lit(NONE))
+    else:
+        learned = toxic_words(docs, labels, id_col, text_col)
+        known = F.broadcast(known_quality(labels, id_col, LABELLED_DOCS))
+        texts = texts.join(known, "id", "left").withColumn("known", F.coalesce("known", F.lit(NONE)))
+    belief = estimate(_count_patterns(texts, learned)).belief
     chosen = texts.select("id").orderBy(F.xxhash64("id"), "id").limit(training_docs).distinct()
     sample = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").limit(training_docs)
-    sample = [(r["text"] or "").encode() for r in sample.select("text").toLocalIterator()]
-    return fit_linear(sample, np.array([belief[votes(t, learned)] for t in sample]), learned)
+    rows = _sample_features(sample, learned)
+    made = [(np.frombuffer(r["at"], "<i4"), np.frombuffer(r["values"])) for r in rows]
+    return LinearScorer(fit_linear(made, np.array([belief[tuple(r["votes"])] for r in rows])), learned)
 
 
 def quality_score(scorer: LinearScorer, text: Column) -> Column:

@@ -190,6 +190,37 @@ def test_classifiers_agree_with_held_out_labels(spark, data_root):
     assert weak[weak.quality == 0].kept.mean() < 0.1
 
 
+def test_a_poor_labeller_is_overruled():
+    """Two labellers and the known label: the first votes bad on good documents, the second only on bad ones."""
+    bad, good, none = weak_quality.BAD, weak_quality.GOOD, weak_quality.NONE
+    known = {(good, good, good): 500, (bad, good, good): 50, (good, bad, bad): 100, (good, good, bad): 30}
+    seen = Counter()
+    for p, n in known.items():
+        seen[*p[:2], none] += 20 * n
+    model = weak_quality.estimate(known | dict(seen))
+    assert model.belief[bad, good, none] > 0.5 > model.belief[good, bad, none]
+    assert model.bad_votes_on_good[0] == pytest.approx(50 / 550, abs=0.03) and model.bad_votes_on_good[1] < 0.01
+    assert model.bad_votes_on_bad[1] > 0.5
+    alone = weak_quality.estimate(seen)
+    assert alone.belief[bad, good, none] < 0.5 < alone.belief[good, good, none]
+
+
+def test_special_tokens_are_text_or_tokens():
+    spec = encoder.tokenizer_spec()
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>  y\n", "plain text here"]
+    for as_text in (True, False):
+        plain = Tokenizer.from_str(spec)
+        plain.encode_special_tokens = as_text
+        found = encoder.Encoder(spec, as_text).encode(texts)
+        assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("rate", [1e-6, 0.5, 1.0, 2.0, 100.0, 1e6])
+def test_balanced_rates_reach_any_target(spark, rate):
+    found = mixing.balanced_rates(spark.createDataFrame([(1000, 1000 * rate)], "source_size bigint, target double")).first()
+    assert found.rate == pytest.approx(rate)
+
+
 def test_one_listed_insult_does_not_condemn_a_long_text():
     story = " ".join(f"word{i}" for i in range(1000)).encode()
     assert weak_quality.votes(story + b" took out the trash")[-1] == weak_quality.GOOD

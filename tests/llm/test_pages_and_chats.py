@@ -1,5 +1,7 @@
 """Web pages, addresses and conversations on small made-up rows."""
 
+import itertools
+
 import pytest
 
 from taxonomist.llm import chat_format, html_extract, url_filter
@@ -93,3 +95,20 @@ def test_templates_reach_the_deepest_segment(spark):
     urls = [(f"http://h.net/a/b/c/d/{kind}/{start}{i}",) for kind in ("bad", "good") for start in "ab" for i in range(60)]
     found = url_filter.judge_urls(spark.createDataFrame(urls, "url string"), rules).where("rule is null").collect()
     assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow")}
+
+
+@pytest.mark.parametrize("template", [
+    chat_format.ChatTemplate("<|start|>", "<|sep|>", "<|end|>"), chat_format.ChatTemplate("[$1 ", "|", "^$]\n")])
+def test_any_template_is_escaped(spark, template):
+    """Made-up turns that hold the marks of their own template."""
+    marks = [template.open_mark, template.role_end, template.end_mark, "\\", "x"]
+    texts = ["".join(p) for p in itertools.product(marks, repeat=3)] + [template.end_mark[:-1], template.end_mark[1:] * 2]
+    turns = spark.createDataFrame([(i, 0, t, t + template.end_mark) for i, t in enumerate(texts)], "conv_id int, turn int, role string, text string")
+    made = chat_format.format_conversations(turns, template).select("conv_id", chat_format.read_turns(F.col("formatted"), template).alias("turns"))
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in made.collect()} == {i: [(t, t + template.end_mark)] for i, t in enumerate(texts)}
+
+
+def test_marks_that_cannot_be_escaped_are_refused():
+    for mark in ("aba", "|", "<\\end>"):
+        with pytest.raises(ValueError):
+            chat_format.ChatTemplate(end_mark=mark)
