@@ -478,6 +478,12 @@ def holdout_evaluation(spark: SparkSession, d: str) -> DataFrame:
     return jobs.holdout_evaluation(spark, read_articles(spark, d), lexicon, stops)
 
 
+def choose_vocabulary_settings(spark: SparkSession, d: str) -> DataFrame:
+    """Accuracy on validation articles for eight pairs of minimum document frequency and vocabulary size."""
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    return jobs.choose_vocabulary_settings(spark, read_articles(spark, d), lexicon, stops)
+
+
 def codes_without_model(spark: SparkSession, d: str) -> DataFrame:
     """Codes of training, feed and test articles that no trained leaf model covers."""
     m = _model(spark, d)

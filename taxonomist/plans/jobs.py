@@ -25,6 +25,10 @@ from taxonomist.sources.tables import ARTICLE_SCHEMA
 from taxonomist.session import materialize
 
 
+VOCABULARY_SETTINGS = ("min_df int, top_n int, n_words bigint, n_empty bigint, tp bigint, fp bigint, fn bigint, "
+                       "f1 double, best boolean")
+
+
 @dataclass(frozen=True)
 class SpacePaths:
     """Where job one stores its outputs."""
@@ -105,6 +109,40 @@ def holdout_evaluation(spark: SparkSession, articles: DataFrame, lexicon: DataFr
     return scoring.evaluate(scoring.classify_documents(docs, vectorised, trained.models))
 
 
+def choose_vocabulary_settings(spark: SparkSession, articles: DataFrame, lexicon: DataFrame, stop_words: DataFrame,
+                               min_dfs: tuple[int, ...] = (2, 20), top_ns: tuple[int, ...] = (500, 1000, 2000, 4000)) -> DataFrame:
+    """Accuracy on validation articles for each combination of minimum document frequency and vocabulary size.
+
+    Ids are dealt into fifths by CRC-32: the first stays unused, so that
+    ``holdout_evaluation`` remains a fair test of the choice, the second
+    validates and the others train. Words are counted and ranked once; every
+    vocabulary is a cut of that ranking. A null id trains.
+    """
+    rows = materialize(corpus_ops.term_rows(articles, make_segmenter(spark, lexicon, stop_words)))
+    fifth = F.coalesce(F.crc32("id") % 5, F.lit(2))
+    trained, tested = CorpusModel(rows.where(fifth >= 2), min_df=min(min_dfs)), rows.where(fifth == 1)
+    ranking = materialize(trained.best)
+    docs = materialize(corpus_ops.corpus_documents(tested).where("valid"))
+    n_docs = docs.count()
+    out = []
+    for min_df in min_dfs:
+        for top_n in top_ns:
+            vocabulary = materialize(selection.build_vocabulary(ranking.where(F.col("df") >= min_df), trained.n, top_n))
+            model = CorpusModel(trained.rows, vocabulary=vocabulary, classes=trained.classes)
+            n_words = vocabulary.count()
+            tp, fp, fn, n_empty = 0, 0, n_docs, n_docs  # an empty vocabulary predicts nothing
+            if n_words and n_docs:
+                vectorised = materialize(vectors.binary_vectors(docs, terms.row_words(tested), vocabulary, model.vocabulary_size))
+                labels = scoring.classify_documents(docs, vectorised, model.models)
+                tp, fp, fn = scoring.evaluate(labels).agg(F.sum("tp"), F.sum("fp"), F.sum("fn")).first()
+                n_empty = n_docs - vectorised.where(F.size("indices") > 0).count()
+            model.release()
+            f1 = 2 * tp / (2 * tp + fp + fn) if tp + fp + fn else None
+            out.append((min_df, top_n, n_words, n_empty, tp, fp, fn, f1))
+    best = min(out, key=lambda r: (1.0 if r[7] is None else -r[7], r[1], r[0]))
+    return spark.createDataFrame([(*r, r is best) for r in out], VOCABULARY_SETTINGS)
+
+
 def vocabulary_literals(vocabulary: DataFrame):
     """(words, word -> idx map) of a vocabulary as constants (it has at most k words)."""
     rows = vocabulary.select("word", "idx").collect()
