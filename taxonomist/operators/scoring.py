@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import MAX_CONSTANT_VALUES, constant_groups
-from taxonomist.functions.text import parent_code
+from taxonomist.functions.text import is_dotted, parent_code
 from taxonomist.operators.svm import sparse_margin
 from taxonomist.operators.vectors import doc_join
 from taxonomist.session import materialize
@@ -128,6 +128,20 @@ def missed_labels(rows: DataFrame) -> DataFrame:
         count(name) for name in ("n_no_vocabulary", "n_parent_rejected", "n_leaf_rejected", "n_found")])
 
 
+def accuracy_by_day(rows: DataFrame) -> DataFrame:
+    """Per day, how many articles reach the models and how many labelled ones get their label.
+
+    ``rows`` has day, category, indices (vocabulary words) and predicted; further predicted leaves do no harm.
+    """
+    labelled = is_dotted(F.col("category"))
+    count = lambda condition, name: F.count_if(condition).alias(name)
+    days = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_articles"), count(F.size("indices") == 0, "n_no_vocabulary"),
+        count(F.size("predicted") > 0, "n_predicted"), count(labelled, "n_labelled"),
+        count(labelled & F.array_contains("predicted", F.col("category")), "n_correct"))
+    return days.withColumn("recall", F.when(F.col("n_labelled") > 0, F.col("n_correct") / F.col("n_labelled")))
+
+
 def compare_evaluations(old: DataFrame, new: DataFrame) -> DataFrame:
     """Two results of ``evaluate`` side by side: per leaf the counts and F1 of both, counts 0 where a leaf is absent."""
     figures = lambda df, name: df.select("leaf", *[F.col(c).alias(f"{name}_{c}") for c in ("tp", "fp", "fn", "f1")])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter
 from taxonomist.functions.text import normalize_code, tokenize_title_content
-from taxonomist.operators import approx, corpus, scoring, selection, taxonomy, terms, vectors
+from taxonomist.operators import approx, corpus, scoring, selection, similarity, taxonomy, terms, vectors
 from taxonomist.operators.svm import train_dense_one_vs_rest
 from taxonomist.plans import jobs, segmented
 from taxonomist.plans.corpus import CorpusModel
@@ -484,6 +484,12 @@ def choose_vocabulary_settings(spark: SparkSession, d: str) -> DataFrame:
     return jobs.choose_vocabulary_settings(spark, read_articles(spark, d), lexicon, stops)
 
 
+def suspect_labels(spark: SparkSession, d: str) -> DataFrame:
+    """Training articles whose text resembles another category more than their own, with that category."""
+    m = _model(spark, d)
+    return similarity.suspect_labels(similarity.unit_weights(m.term_frequency, terms.term_idf(m.document_frequency, m.n)))
+
+
 def codes_without_model(spark: SparkSession, d: str) -> DataFrame:
     """Codes of training, feed and test articles that no trained leaf model covers."""
     m = _model(spark, d)
@@ -573,6 +579,12 @@ def classify_stream(spark: SparkSession, d: str) -> DataFrame:
     return feed_stream.stored_predictions(spark, f"{root}/out")
 
 
+def feed_accuracy_by_day(spark: SparkSession, d: str) -> DataFrame:
+    """Per arrival day of the feed: articles without vocabulary words, labels predicted, and recall."""
+    articles = segmented.ingest(spark, stream_table(spark, d, "feed_lines", FEED_SCHEMA), work_dir(spark, "feed_accuracy"))
+    return jobs.feed_accuracy_by_day(articles, *_stream_inputs(spark, d))
+
+
 def stream_prediction_counts(spark: SparkSession, d: str) -> DataFrame:
     """Running counts of predicted leaves over the classified stream."""
     root = work_dir(spark, "prediction_counts")

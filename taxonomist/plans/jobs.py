@@ -215,6 +215,14 @@ def missed_label_report(spark: SparkSession, test_articles: DataFrame, lexicon:
     return scoring.missed_labels(scoring.with_accepted(rows, "indices", spark.read.parquet(models_dir)))
 
 
+def feed_accuracy_by_day(feed_articles: DataFrame, segmenter: Segmenter, vocabulary: DataFrame, models: DataFrame) -> DataFrame:
+    """How well vocabulary and models fit the ingested feed, per UTC day of each article's first arrival."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("first_received_at") / 86_400).cast("int"))
+    rows = vectorised_articles(feed_articles, segmenter, vocabulary).select(
+        day.alias("day"), normalize_code(F.col("ccnc_cat")).alias("category"), F.col("_indices").alias("indices"))
+    return scoring.accuracy_by_day(scoring.predict(rows, "indices", models))
+
+
 def retrain_with_feed(spark: SparkSession, articles: DataFrame, feed_articles: DataFrame, lexicon: DataFrame,
                       stop_words: DataFrame, test_articles: DataFrame, space_dir: str, models_dir: str,
                       out_dir: str) -> DataFrame:
