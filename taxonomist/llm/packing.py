@@ -86,6 +86,12 @@ class Index:
         postings = np.arange(df.sum()) + np.repeat(self.starts[at] - np.cumsum(df) + df, df)
         return np.bincount(self.doc[postings], self.weight[postings], self.n)
 
+    def ranked(self, seed: np.ndarray) -> Iterator[int]:
+        """Documents that share a term with the seed, best first, ties in order."""
+        scores = self.scores(seed)
+        found = np.nonzero(scores)[0]
+        return iter(found[np.argsort(-scores[found], kind="stable")].tolist())
+
 
 def fill_windows(docs: list[tuple], carried: list[tuple], window: int) -> Iterator[list[tuple]]:
     """Full windows of pieces (doc_id, ids, start, length) from one shard of (doc_id, ids).
@@ -94,21 +100,25 @@ def fill_windows(docs: list[tuple], carried: list[tuple], window: int) -> Iterat
     shard before and on return for the next one.
     """
     index = Index([ids for _, ids in docs])
-    unused = np.ones(len(docs), bool)
+    unused, first = np.ones(len(docs), bool), 0
     room = window - sum(piece[3] for piece in carried)
-    ranked = index.scores(carried[0][1]) if carried else None
+    ranked = index.ranked(carried[0][1]) if carried else iter(())
     for _ in docs:
-        pick = int(np.argmax(unused if ranked is None else np.where(unused, ranked, -1.0)))
+        pick = next((at for at in ranked if unused[at]), None)
+        if pick is None:  # no neighbour is left: the next document in order
+            while not unused[first]:
+                first += 1
+            pick = first
         unused[pick] = False
         doc_id, ids = docs[pick]
         start, left = 0, len(ids)
         while left >= room:
             yield [*carried, (doc_id, ids, start, room)]
-            start, left, room, ranked = start + room, left - room, window, None
+            start, left, room, ranked = start + room, left - room, window, iter(())
             carried.clear()
         if left:
             if not carried:
-                ranked = index.scores(ids)
+                ranked = index.ranked(ids)
             carried.append((doc_id, ids, start, left))
             room -= left
 
