@@ -36,6 +36,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.maintenanceInterval": "15s",  # states of an ended stream are unloaded then
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # no reserved space for each partition's log
 }
+LARGE_GROUP = 1000    # copies
+MOST_LARGE = 100_000  # large groups sent to every task
 PLACE = ("_located_file", "_located_row")
 LOCATOR = "file string, row bigint"
 ARRIVAL = f"digest string, no_id boolean, id bigint, {LOCATOR}"
@@ -93,6 +95,17 @@ def _run_index(spark: SparkSession, arrivals_dir: str) -> DataFrame:
             .agg(F.min("first").alias("first"), F.max("size").alias("size")))
 
 
+def _with_group(arrivals: DataFrame, groups: DataFrame, large: int = LARGE_GROUP) -> DataFrame:
+    """Each arrival with its group. The copies of a large group are spread over tasks.
+
+    At most ``MOST_LARGE`` groups can exceed the size bound, which grows with the number of arrivals, so these are broadcast.
+    """
+    bound = max(large, arrivals.count() // MOST_LARGE)
+    copied = F.broadcast(groups.where(F.col("size") > bound))
+    others = arrivals.join(copied, "digest", "left_anti")
+    return arrivals.join(copied, "digest").unionByName(others.join(groups.where(F.col("size") <= bound), "digest"))
+
+
 def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  digest: Callable[[Column], Column] = text_digest) -> DataFrame:
     """One row per document: id, file, row, digest, keep_id, group_size, kept."""
@@ -106,7 +119,7 @@ def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     groups = _run_index(spark, arrivals_dir)
 
     found_dir = work_dir(spark, "digest-decisions")
-    arrivals.join(groups, "digest").write.parquet(found_dir)
+    _with_group(arrivals, groups).write.parquet(found_dir)
     found = spark.read.parquet(found_dir)
 
     # Hits only: a group's full texts are all the same when its least and greatest are.
