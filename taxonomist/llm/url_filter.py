@@ -18,14 +18,15 @@ address nothing is rejected.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxonomist.functions.lookup import checked_broadcast
 from taxonomist.llm.text import LOWER, UPPER
-from taxonomist.session import materialize
+from taxonomist.session import materialize, work_dir
 
+BROADCAST_BRANCHES = 500_000
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -57,27 +58,51 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
     return found
 
 
+def _shared_start(least: Column, greatest: Column) -> Column:
+    """How many leading segments two paths have in common."""
+    differs = F.zip_with(least, greatest, lambda a, b: ~F.equal_null(a, b))
+    at = F.array_position(differs, True)
+    return F.when(at == 0, F.size(least)).otherwise(at - 1).cast("int")
+
+
 def path_templates(paths: DataFrame, settings: TreeSettings) -> DataFrame:
-    """``paths`` (host, path, n, ...) with ``template``: literal segments and wildcards."""
-    cur = (paths.withColumn("_segments", F.array_remove(F.split("path", "/"), ""))
-           .withColumn("template", F.lit("")))
-    for level in count():
-        cur = materialize(cur.withColumn("_segment", F.get("_segments", F.lit(level))))
-        branch = cur.where(F.col("_segment").isNotNull()).groupBy("host", "template", "_segment").agg(F.sum("n").alias("_n"))
-        total = (branch.groupBy("host", "template").agg(F.sum("_n").alias("_total"))
-                 .where(F.col("_total") >= settings.literal_count))
-        if total.isEmpty():  # no branch can have a literal segment from here on
-            break
-        literal = (branch.join(total, ["host", "template"])
-                   .where((F.col("_n") >= settings.literal_count)
-                          & (F.col("_n") >= settings.literal_share * F.col("_total")))
-                   .select("host", "template", "_segment", F.lit(True).alias("_literal")))
+    """``paths`` (host, path, n, ...) with ``template``: literal segments and wildcards.
+
+    Each round first passes all segments that the paths of a branch share, then
+    decides on the one where they part. Paths that have ended, and those of
+    branches too small for a literal segment, leave after the round.
+    """
+    spark, out_dir = paths.sparkSession, work_dir(paths.sparkSession, "path-templates")
+    branch = ["host", "template"]
+    cur = paths.withColumn("_rest", F.array_remove(F.split("path", "/"), "")).withColumn("template", F.lit(""))
+    while True:
+        cur = materialize(cur)
+        open_paths = cur.where(F.size("_rest") > 0)
+        total = F.sum("n").alias("_total")
+        large = materialize(open_paths.groupBy(*branch).agg(total, F.min("_rest").alias("least"), F.max("_rest").alias("greatest"))
+                            .where(F.col("_total") >= settings.literal_count)
+                            .select(*branch, _shared_start(F.col("least"), F.col("greatest")).alias("_shared")))
+        large = checked_broadcast(large, BROADCAST_BRANCHES)
+        ended = cur.join(large, branch, "left").where(F.col("_shared").isNull() | (F.size("_rest") == 0))
+        (ended.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("_rest"))))
+         .drop("_rest", "_shared").write.mode("append").parquet(out_dir))
+        if large.isEmpty():
+            return spark.read.parquet(out_dir)
+
+        passed = F.transform(F.slice("_rest", F.lit(1), F.col("_shared")), lambda s: F.concat(F.lit("/"), s))
+        cur = (open_paths.join(large, branch).withColumn("template", F.concat("template", F.array_join(passed, "")))
+               .withColumn("_rest", F.slice("_rest", F.col("_shared") + 1, F.size("_rest")))
+               .drop("_shared").withColumn("_segment", F.get("_rest", F.lit(0))))
+        counts = cur.where(F.col("_segment").isNotNull()).groupBy(*branch, "_segment").agg(F.sum("n").alias("_n"))
+        totals = counts.groupBy(*branch).agg(F.sum("_n").alias("_total"))
+        literal = (counts.where(F.col("_n") >= settings.literal_count).join(totals, branch)
+                   .where(F.col("_n") >= settings.literal_share * F.col("_total"))
+                   .select(*branch, "_segment", F.lit(True).alias("_literal")))
         part = F.when(F.col("_segment").isNull(), "").when(
             F.col("_literal"), F.concat(F.lit("/"), F.col("_segment"))).otherwise("/*")
-        cur = (cur.join(literal, ["host", "template", "_segment"], "left")
-               .withColumn("template", F.concat("template", part)).drop("_literal"))
-    rest = F.repeat(F.lit("/*"), F.greatest(F.size("_segments") - level, F.lit(0)))
-    return cur.withColumn("template", F.concat("template", rest)).drop("_segments", "_segment")
+        cur = (cur.join(checked_broadcast(literal, BROADCAST_BRANCHES), [*branch, "_segment"], "left")
+               .withColumn("template", F.concat("template", part))
+               .withColumn("_rest", F.slice("_rest", F.lit(2), F.size("_rest"))).drop("_literal", "_segment"))
 
 
 def template_purity(leaves: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -114,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url_col: str = "u
     paths = urls.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("found.verdict").alias("labelled"),
         F.count_if(F.col("found.verdict") == "block").alias("bad"))
-    placed = materialize(path_templates(paths, settings))
+    placed = path_templates(paths, settings)
     leaves = placed.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "bad")])
     judged = placed.select("host", "path", "template").join(template_purity(leaves, settings), ["host", "template"])
     by_tree = F.when(F.col("purity") >= settings.reject_share, "block").otherwise("allow")

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -155,6 +156,40 @@ def test_retrieval_ranks_shared_rare_tokens_first():
     assert np.argsort(-packing.Index(docs).scores(docs[0]))[:2].tolist() == [0, 2]
 
 
+def test_windows_take_the_best_unused_neighbour():
+    """Against a scan of all documents for every pick, with copies, ties and documents without neighbours."""
+    rng = np.random.default_rng(3)
+    docs = [(i, rng.integers(2, 60 if i % 3 else 10**6, rng.integers(1, 30)).astype("<u4")) for i in range(300)] + [(300 + i, np.array([1], "<u4")) for i in range(50)]
+    index, unused, order, filled, seed = packing.Index([ids for _, ids in docs]), set(range(len(docs))), [], 0, None
+    while unused:
+        scores = np.zeros(len(docs)) if seed is None else index.scores(docs[seed][1])
+        pick = min(unused, key=lambda at: (-scores[at], at))
+        unused.remove(pick)
+        order.append(pick)
+        filled += len(docs[pick][1])
+        if filled >= 64:
+            filled, seed = filled - 64, pick if filled > 64 else None
+        elif seed is None:
+            seed = pick
+    carried = []
+    windows = [*packing.fill_windows(docs, carried, 64), carried]
+    assert list(dict.fromkeys(piece[0] for pieces in windows for piece in pieces)) == order
+
+
+def test_many_empty_texts_pack_quickly():
+    docs, begun = [(i, np.array([1], "<u2")) for i in range(200_000)], time.monotonic()
+    assert sum(map(len, packing.fill_windows(docs, [], 2048))) == 200_000 // 2048 * 2048
+    assert time.monotonic() - begun < 20
+
+
+def test_large_groups_of_copies_get_the_same_group(spark):
+    arrivals = spark.createDataFrame([(c, i) for i, c in enumerate("aaaaaabbbcd")], "digest string, id long")
+    groups = arrivals.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    want = sorted(map(tuple, arrivals.join(groups, "digest").collect()))
+    for large in (0, 1, 3, 100):
+        assert sorted(map(tuple, exact_dedup._with_group(arrivals, groups, large).collect())) == want
+
+
 def repeated_window_words(words):
     seen = Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
     return len({i + k for i in range(len(words) - 4) if seen[tuple(words[i:i + 5])] > 1 for k in range(5)})

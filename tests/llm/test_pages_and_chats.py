@@ -1,6 +1,7 @@
 """Web pages, addresses and conversations on small made-up rows."""
 
 import itertools
+import random
 
 import pytest
 
@@ -97,6 +98,38 @@ def test_templates_reach_the_deepest_segment(spark):
     assert {(r.template, r.verdict) for r in found} == {("/a/b/c/d/bad/*", "block"), ("/a/b/c/d/good/*", "allow")}
 
 
+def templates_by_level(paths, settings):
+    """The tree of one host, one segment at a time."""
+    found = {p: "" for p in paths}
+    for level in range(max(len(p.split("/")) for p in paths)):
+        parts = {p: [s for s in p.split("/") if s][level:level + 1] for p in paths}
+        before = dict(found)
+        for p in paths:
+            if parts[p]:
+                branch = [q for q in paths if parts[q] and before[q] == before[p]]
+                n, total = sum(paths[q] for q in branch if parts[q] == parts[p]), sum(paths[q] for q in branch)
+                literal = n >= max(settings.literal_count, settings.literal_share * total)
+                found[p] += "/" + parts[p][0] if literal else "/*"
+    return found
+
+
+def test_templates_equal_a_tree_built_segment_by_segment(spark):
+    rng, settings = random.Random(5), url_filter.TreeSettings(literal_share=0.2)
+    paths = {"/".join(["", *rng.choices("abcde", [9, 4, 2, 1, 1], k=rng.randrange(7))]): rng.randrange(1, 4) for _ in range(150)}
+    paths |= {"/x/y/z/1": 2, "/x/y/z/2": 1, "//x//y/": 1, "/only/once": 1}
+    rows = spark.createDataFrame([("h", p, n) for p, n in paths.items()], "host string, path string, n long")
+    found = {r.path: r.template for r in url_filter.path_templates(rows, settings).collect()}
+    assert found == templates_by_level(paths, settings)
+    assert url_filter.path_templates(rows.limit(0), settings).count() == 0
+
+
+def test_a_very_deep_path_takes_few_rounds(spark):
+    deep = "/a/b" * 500
+    rows = spark.createDataFrame([("h", f"{deep}/{i}", 1) for i in range(60)] + [("h", "/c" * 1000, 3)], "host string, path string, n long")
+    settings = url_filter.TreeSettings()
+    assert {r.template for r in url_filter.path_templates(rows, settings).collect()} == {f"{deep}/*", "/c" * 1000}
+
+
 @pytest.mark.parametrize("template", [
     chat_format.ChatTemplate("<|start|>", "<|sep|>", "<|end|>"), chat_format.ChatTemplate("[$1 ", "|", "^$]\n")])
 def test_any_template_is_escaped(spark, template):
