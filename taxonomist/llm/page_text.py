@@ -17,6 +17,7 @@ TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
+NUMBERED = re.compile(r"[^-_]*[0-9][^-_]*")  # parts of a name such as post-123, which differ from page to page
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -59,7 +60,7 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = [n for found in NAMED.findall(attributes) for n in "".join(found).lower().split()] if "=" in attributes else []
     parts = {part for name in names for part in re.split(r"[-_]+", name)}
     in_article = parent.in_article or tag in ("article", "main") or "main" in names
-    return Element(tag, f"{parent.path}/{tag}{'.' + names[0] if names else ''}",
+    return Element(tag, f"{parent.path}/{tag}{'.' + NUMBERED.sub('#', names[0]) if names else ''}",
                    parent.outside or tag in OUTSIDE_TAGS or not parts.isdisjoint(OUTSIDE_NAMES),
                    parent.in_header or tag == "header" or not parts.isdisjoint(OUTSIDE_HEADER),
                    in_article, parent.in_link or tag == "a")

@@ -63,6 +63,11 @@ def test_wrappers_also_decide_inside_articles_and_named_elements(spark):
     assert page_texts(spark, [page.format(i) for i in range(8)]) == [f"text {i}" for i in range(8)]
 
 
+def test_ids_of_single_pages_do_not_add_slots():
+    page = lambda i: read_blocks(f"<body><div id='post-{i}a'><p>text {i}</p></div><div id='x_{i}'>more</div></body>", True)
+    assert [b.path for b in page(1)] == [b.path for b in page(27)]
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     slots = lambda *paths: [html_extract.Slot(p, "t", 1, 1, 0, False) for p in paths]
     wrapper = html_extract.align(html_extract.fold(slots("a", "b", "c", "b", "c")), slots("a", "d", "b", "c"))
