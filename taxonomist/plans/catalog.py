@@ -490,6 +490,11 @@ def suspect_labels(spark: SparkSession, d: str) -> DataFrame:
     return similarity.suspect_labels(similarity.unit_weights(m.term_frequency, terms.term_idf(m.document_frequency, m.n)))
 
 
+def discover_words(spark: SparkSession, d: str) -> DataFrame:
+    """Multi-character words found in the articles' text alone, and the lexicon extended by the new ones."""
+    return jobs.discover_words(read_articles(spark, d), read_table(spark, d, "lexicon"), work_dir(spark, "discover_words"))
+
+
 def codes_without_model(spark: SparkSession, d: str) -> DataFrame:
     """Codes of training, feed and test articles that no trained leaf model covers."""
     m = _model(spark, d)

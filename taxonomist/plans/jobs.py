@@ -16,7 +16,7 @@ from taxonomist.functions.segment import Segmenter, make_segmenter
 from taxonomist.functions.lookup import json_literal
 from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
-from taxonomist.operators import scoring, selection, terms, vectors
+from taxonomist.operators import new_words, scoring, selection, terms, vectors
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.plans.segmented import article_terms, grown_corpus
@@ -242,6 +242,14 @@ def retrain_with_feed(spark: SparkSession, articles: DataFrame, feed_articles: D
     return scoring.compare_evaluations(old, new)
 
 
+def discover_words(articles: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
+    """Words found in the articles' text alone; stores them and the lexicon extended by the new ones."""
+    new_words.discover_words(articles, lexicon).write.mode("overwrite").parquet(f"{out_dir}/words")
+    words = articles.sparkSession.read.parquet(f"{out_dir}/words")
+    new_words.extended_lexicon(lexicon, words).write.mode("overwrite").parquet(f"{out_dir}/lexicon")
+    return words
+
+
 def xml_documents(chunks: DataFrame) -> DataFrame:
     """Articles of an XML corpus, each its own document with category and parent."""
     arts = xml.read_news_xml(chunks)
