@@ -11,8 +11,10 @@
    leader takes in all members above the match threshold; members close to it
    are settled and skipped from then on, which loses no neighbour (triangle
    inequality), so no posting emits all its pairs.
-4. Connected postings form clusters. Inside a cluster all links are checked on
-   the full shingle sets, in blocks of bounded size, and joined to components.
+4. Connected postings form clusters. Links inside a cluster are checked on the
+   full shingle sets, in blocks of bounded size, and joined to components. Blocks
+   of a large cluster are joined through their best-linked texts; only texts that
+   stay apart are compared with the whole cluster.
 
 Postings above a size limit are first merged in salted parts, then their
 leaders are merged. Nothing is capped: every document passes every step.
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from taxonomist.llm.batches import key_groups
 from taxonomist.llm.components import connected_components
 from taxonomist.llm.shingles import mix, shingled
-from taxonomist.session import ship_package, work_dir
+from taxonomist.session import materialize, ship_package, work_dir
 
 COORDINATES = 64
 POSTED, JOINED = 12, 2
@@ -172,7 +174,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def stars(linked: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric link matrix, the first row of its component."""
+    """For each row of a symmetric link matrix, the row of its component that has the most links."""
     label = np.full(len(linked), -1)
     for i in range(len(linked)):
         if label[i] < 0:
@@ -180,7 +182,9 @@ def stars(linked: np.ndarray) -> np.ndarray:
             while len(edge):
                 edge = np.nonzero(linked[edge].any(axis=0) & (label < 0))[0]
                 label[edge] = i
-    return label
+    order = np.lexsort((-linked.sum(axis=1), label))
+    found, first = np.unique(label[order], return_index=True)
+    return order[first][np.searchsorted(found, label)]
 
 
 def _confirmed(width: int, percent: int):
@@ -197,18 +201,67 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Members (id, cluster, n_shingles) once for each pair of blocks that their block belongs to."""
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+def _with_block(members: DataFrame, *groups: str) -> DataFrame:
+    """Members (id, n_shingles and the groups) with their block and the number of blocks of their group."""
+    sizes = members.groupBy(*groups).agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
     blocks = F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    rows = members.join(sizes.select("cluster", blocks.alias("blocks")), "cluster").withColumn(
+    return members.join(sizes.select(*groups, blocks.alias("blocks")), list(groups)).withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(
-        F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("block")))
-    rows = rows.withColumn("other", F.explode(other))
+
+
+def _unlinked_pairs(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Block pairs that hold every pair of members (id, cluster, n_shingles) which ``links`` leave in different components.
+
+    Members of a cluster's largest component need no comparison with one
+    another, so only blocks of the others meet all blocks.
+    """
+    inside = links.join(members.select(F.col("id").alias("node")), "node", "left_semi")
+    components = connected_components(inside)
+    labelled = members.join(components, F.col("id") == F.col("node"), "left").select(
+        "id", "cluster", "n_shingles", F.coalesce("component", "id").alias("component"))
+    largest = (labelled.groupBy("cluster", "component").agg(F.count("*").alias("docs")).groupBy("cluster")
+               .agg(F.max_by("component", F.struct("docs", "component")).alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").drop("components"))
+    split = _with_block(labelled.join(largest, "cluster").withColumn("rest", F.col("component") != F.col("largest")), "cluster", "rest")
+    counts = split.groupBy("cluster").agg(F.max(F.when(F.col("rest"), F.col("blocks"))).alias("n_rest"),
+                                          F.max(F.when(~F.col("rest"), F.col("blocks"))).alias("n_largest"))
+    rows = split.join(counts, "cluster").withColumn("block", F.col("block") + F.when(F.col("rest"), 0).otherwise(F.col("n_rest")))
+    others = F.sequence(F.lit(0), F.col("n_rest") + F.when(F.col("rest"), F.col("n_largest")).otherwise(0) - 1)
+    rows = rows.withColumn("other", F.explode(F.array_remove(others, F.col("block"))))
     return rows.select("id", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
 
+def cluster_links(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (node, other) that connect all members (id, cluster, n_shingles) of a cluster which similar texts connect.
+
+    Blocks of a cluster are checked on their own. Of a cluster with several
+    blocks, the best-linked text of each component goes on to the next round,
+    so a large group of near copies takes work in proportion to its size.
+    Texts that are still in different components at the end are then compared.
+    """
+    spark = texts.sparkSession
+    path, keys = work_dir(spark, "links"), ["cluster", "low", "high"]
+
+    def confirm(tasks: DataFrame) -> DataFrame:
+        (texts.join(tasks, "id").repartition(*keys).sortWithinPartitions(*keys, "id")
+         .mapInArrow(_confirmed(width, percent), "node bigint, other bigint").write.mode("append").parquet(path))
+        return spark.read.schema("node bigint, other bigint").parquet(path)
+
+    large, before = None, None
+    while True:
+        blocked = _with_block(members, "cluster")
+        links = confirm(blocked.select("id", "cluster", F.col("block").alias("low"), F.col("block").alias("high")))
+        several = blocked.where("blocks > 1").select("id", "cluster", "n_shingles")
+        if large is None:
+            large = materialize(several)
+        members = materialize(several.join(links.select(F.col("node").alias("id")), "id", "left_anti"))
+        left = members.count()
+        if not left or (before and left > before / 2):
+            break
+        before = left
+    return links if large.isEmpty() else confirm(_unlinked_pairs(large, links))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, n_shingles, component_id (smallest id reachable over links), kept."""
@@ -227,10 +280,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     nodes = spark.read.parquet(nodes_path)
 
     clusters = connected_components(candidate_edges(nodes)).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    tasks = _block_pairs(nodes.select("id", "n_shingles", *same[:2]).join(clusters, "id"))
-    keys = ["cluster", "low", "high"]
-    links = (texts.join(tasks, "id").repartition(*keys).sortWithinPartitions(*keys, "id")
-             .mapInArrow(_confirmed(width, percent), "node bigint, other bigint"))
+    links = cluster_links(texts, nodes.select("id", "n_shingles").join(clusters, "id"), width, percent)
     equal = usable.join(nodes.select(*same, F.col("id").alias("other")), same).where("id != other").select(
         F.col("id").alias("node"), "other")
     components = connected_components(links.unionByName(equal))

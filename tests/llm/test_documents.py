@@ -92,6 +92,20 @@ def test_near_duplicates_equal_all_pairs(docs, spark, monkeypatch, rows_in_posti
     assert [found[i].n_shingles for i in range(len(texts))] == [len(shingles(t, 3)) for t in texts]
 
 
+def test_only_texts_that_stay_apart_meet_the_whole_cluster(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_DOCS", 10)
+    members = spark.range(200).select("id", F.lit(1).alias("cluster"), F.lit(5).alias("n_shingles"))
+    joined = spark.range(1, 200).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("other"))
+    assert near_dedup._unlinked_pairs(members, joined).isEmpty()
+    met = near_dedup._unlinked_pairs(members, joined.where("node < 197")).collect()
+    tasks = {}
+    for r in met:
+        tasks.setdefault((r.low, r.high), set()).add(r.id)
+    assert all({a, b} <= set.union(*(t for t in tasks.values() if a in t and b in t), set())
+               for a in (197, 198, 199) for b in range(200))
+    assert len(met) < 300
+
+
 def test_mixture_meets_every_target(docs):
     sizes = [len(WORD.findall(t or "")) for t in TEXTS]
     rows = mixing.mix_documents(docs).collect()
