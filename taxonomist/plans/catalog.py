@@ -490,6 +490,14 @@ def suspect_labels(spark: SparkSession, d: str) -> DataFrame:
     return similarity.suspect_labels(similarity.unit_weights(m.term_frequency, terms.term_idf(m.document_frequency, m.n)))
 
 
+def related_articles(spark: SparkSession, d: str) -> DataFrame:
+    """The ten most similar training documents of every feed article, to file those that no model labels."""
+    m = _model(spark, d)
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    feed = segmented.ingest(spark, stream_table(spark, d, "feed_lines", FEED_SCHEMA), work_dir(spark, "related_articles"))
+    return jobs.related_articles(feed, make_segmenter(spark, lexicon, stops), m)
+
+
 def discover_words(spark: SparkSession, d: str) -> DataFrame:
     """Multi-character words found in the articles' text alone, and the lexicon extended by the new ones."""
     return jobs.discover_words(read_articles(spark, d), read_table(spark, d, "lexicon"), work_dir(spark, "discover_words"))

@@ -16,7 +16,7 @@ from taxonomist.functions.segment import Segmenter, make_segmenter
 from taxonomist.functions.lookup import json_literal
 from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
-from taxonomist.operators import new_words, scoring, selection, terms, vectors
+from taxonomist.operators import new_words, scoring, selection, similarity, terms, vectors
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.plans.segmented import article_terms, grown_corpus
@@ -242,6 +242,15 @@ def retrain_with_feed(spark: SparkSession, articles: DataFrame, feed_articles: D
     return scoring.compare_evaluations(old, new)
 
 
+def related_articles(feed_articles: DataFrame, segmenter: Segmenter, corpus: CorpusModel) -> DataFrame:
+    """The ten most similar documents of ``corpus`` for every feed article, by cosine of tf-idf weights over all words."""
+    idf = materialize(terms.term_idf(corpus.document_frequency, corpus.n))
+    words = segmenter.add_terms(feed_articles, None).select("file_name", "line_no", F.explode("terms").alias("word"))
+    tf = words.groupBy("file_name", "line_no", "word").agg(F.count(F.lit(1)).alias("tf"))
+    return similarity.related_documents(similarity.unit_vectors(tf, idf, "file_name", "line_no"),
+                                        similarity.unit_vectors(corpus.term_frequency, idf, "id", "category"))
+
+
 def discover_words(articles: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
     """Words found in the articles' text alone; stores them and the lexicon extended by the new ones."""
     new_words.discover_words(articles, lexicon).write.mode("overwrite").parquet(f"{out_dir}/words")
