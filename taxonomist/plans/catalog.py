@@ -498,6 +498,14 @@ def related_articles(spark: SparkSession, d: str) -> DataFrame:
     return jobs.related_articles(feed, make_segmenter(spark, lexicon, stops), m)
 
 
+def unlabelled_topics(spark: SparkSession, d: str) -> DataFrame:
+    """Topics of the feed articles that no model labels, to see what the taxonomy or its models miss."""
+    m, root = _model(spark, d), work_dir(spark, "unlabelled_topics")
+    lexicon, stops = _tables(spark, d, "lexicon", "stop_words")
+    feed = segmented.ingest(spark, stream_table(spark, d, "feed_lines", FEED_SCHEMA), f"{root}/feed")
+    return jobs.unlabelled_topics(feed, make_segmenter(spark, lexicon, stops), m, root)
+
+
 def discover_words(spark: SparkSession, d: str) -> DataFrame:
     """Multi-character words found in the articles' text alone, and the lexicon extended by the new ones."""
     return jobs.discover_words(read_articles(spark, d), read_table(spark, d, "lexicon"), work_dir(spark, "discover_words"))

@@ -16,7 +16,7 @@ from taxonomist.functions.segment import Segmenter, make_segmenter
 from taxonomist.functions.lookup import json_literal
 from taxonomist.functions.text import normalize_code, parent_code, tokenize_title_content
 from taxonomist.operators import corpus as corpus_ops
-from taxonomist.operators import new_words, scoring, selection, similarity, terms, vectors
+from taxonomist.operators import new_words, scoring, selection, similarity, terms, topics, vectors
 from taxonomist.operators.taxonomy import taxonomy_from_class_codes
 from taxonomist.plans.corpus import CorpusModel
 from taxonomist.plans.segmented import article_terms, grown_corpus
@@ -251,6 +251,21 @@ def related_articles(feed_articles: DataFrame, segmenter: Segmenter, corpus: Cor
                                         similarity.unit_vectors(corpus.term_frequency, idf, "id", "category"))
 
 
+def unlabelled_topics(feed_articles: DataFrame, segmenter: Segmenter, corpus: CorpusModel, out_dir: str) -> DataFrame:
+    """The feed articles that no model labels, grouped into at most 20 topics.
+
+    ``out_dir/topics`` gets each topic's number of articles and ten heaviest
+    words. Articles without any weighted word have no topic.
+    """
+    rows = scoring.predict(vectorised_articles(feed_articles, segmenter, corpus.vocabulary), "_indices", corpus.models)
+    missed = materialize(rows.where(F.size("predicted") == 0).select(F.struct("file_name", "line_no").alias("key"), "_terms"))
+    tf = missed.select("key", F.explode("_terms").alias("word")).groupBy("key", "word").agg(F.count(F.lit(1)).alias("tf"))
+    weights = similarity.unit_vectors(tf, terms.term_idf(corpus.document_frequency, corpus.n), "key").select("key", F.inline("words"))
+    found, report = topics.group_by_topic(weights)
+    report.withColumnRenamed("n_texts", "n_articles").write.mode("overwrite").parquet(f"{out_dir}/topics")
+    return missed.select("key").join(found, "key", "left").select("key.file_name", "key.line_no", "topic", "similarity")
+
+
 def discover_words(articles: DataFrame, lexicon: DataFrame, out_dir: str) -> DataFrame:
     """Words found in the articles' text alone; stores them and the lexicon extended by the new ones."""
     new_words.discover_words(articles, lexicon).write.mode("overwrite").parquet(f"{out_dir}/words")
