@@ -6,17 +6,19 @@ longest lexicon word starting there is taken, else the single character.
 Outside Han runs a token is a maximal run of letters and digits.
 
 The cut is a sequential walk over each run, which Spark's built-in
-expressions cannot state without quadratic array copies, so it runs as a
-vectorised pandas UDF. The lexicon and the stop list are dimension tables:
+expressions cannot state without quadratic array copies, so it runs as an
+Arrow UDF. The lexicon and the stop list are dimension tables:
 their row counts are checked before they are broadcast to the executors.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ _PIECE = re.compile("[\u4e00-\u9fff]+|[^\\W_\u4e00-\u9fff]+")
 
 DEFAULT_MAX_LEXICON_ROWS = 5_000_000
 DEFAULT_MAX_STOP_WORDS = 1_000_000
+# A task holds about so many tokens as Python strings, which take ten times the memory of Arrow's.
+MAX_HELD_TOKENS = 100_000
 
 
 def cut_han_run(run: str, lexicon: frozenset, max_len: int) -> list[str]:
@@ -96,24 +100,41 @@ class Segmenter:
         numbered and stored first where a join needs a key.
         """
         if not self.distributed:
-            udf = _segment_udf(self.broadcast, drop_stop_words)
+            tokens = _segment_udf(self.broadcast, drop_stop_words)(F.array(*fields))
             if out is None:
-                return df.select("*", *[udf(F.col(f)).alias(f"{f}_tokens") for f in fields])
-            return df.withColumn(out, F.concat(*[udf(F.col(f)) for f in fields]))
+                rows = df.withColumn("_tokens", tokens)
+                return rows.select(*df.columns, *[F.col("_tokens")[i].alias(f"{f}_tokens") for i, f in enumerate(fields)])
+            return df.withColumn(out, F.flatten(tokens))
         if key is None:
             numbered = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
             return _join_segment(self, numbered, "_row", fields, out, drop_stop_words).drop("_row")
         return _join_segment(self, df, key, fields, out, drop_stop_words)
 
 
+def token_lists(rows: pa.Array, tokens_of: Callable[[str | None], list[str]]) -> Iterator[pa.Array]:
+    """The tokens of each text of each row, handed on whenever ``MAX_HELD_TOKENS`` have come together."""
+    kind = pa.list_(pa.list_(pa.string()))
+    held, size = [], 0
+    for texts in rows:
+        held.append([tokens_of(text) for text in texts.as_py()])
+        size += sum(map(len, held[-1]))
+        if size >= MAX_HELD_TOKENS:
+            yield pa.array(held, kind)
+            held, size = [], 0
+    yield pa.array(held, kind)
+
+
 def _segment_udf(bc, drop_stop_words: bool):
-    @F.pandas_udf("array<string>")
-    def segment(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<array<string>>")
+    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon, max_len, stops = bc.value
-        if drop_stop_words:
-            return texts.map(lambda t: [w for w in segment_text(t, lexicon, max_len)
-                                        if w not in stops])
-        return texts.map(lambda t: segment_text(t, lexicon, max_len))
+
+        def tokens_of(text: str | None) -> list[str]:
+            tokens = segment_text(text, lexicon, max_len)
+            return [w for w in tokens if w not in stops] if drop_stop_words else tokens
+
+        for rows in batches:
+            yield from token_lists(rows, tokens_of)
 
     return segment
 

@@ -3,8 +3,10 @@ text, and the distributed-lexicon path against the broadcast one."""
 
 import os
 
+import pyarrow as pa
 import pytest
 
+from taxonomist.functions import segment
 from taxonomist.functions.segment import make_segmenter, segment_text
 from taxonomist.operators import corpus
 from taxonomist.sources.tables import read_articles, read_table
@@ -20,6 +22,15 @@ def test_other_scripts_and_marks():
     assert segment_text(text, frozenset(), 0) == ["ab", "c", "d", "é", "Ｆ１", "x²", "y"]
 
 
+def test_tokens_of_many_texts_are_handed_on_in_parts(monkeypatch):
+    """A task holds the tokens of a few texts, however many come in one batch."""
+    monkeypatch.setattr(segment, "MAX_HELD_TOKENS", 10)
+    rows = pa.array([["a b", None], ["c d e", "f"]] * 50)
+    parts = list(segment.token_lists(rows, lambda t: (t or "").split()))
+    assert max(len(p.flatten().flatten()) for p in parts) <= 14
+    assert [row for p in parts for row in p.to_pylist()] == [[["a", "b"], []], [["c", "d", "e"], ["f"]]] * 50
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_greedy_longest_match(spark, data_root, folder):
     path = os.path.join(data_root, folder)
