@@ -8,10 +8,9 @@ start), for labels y in {-1, +1} and the n rows of one model::
     stop after t >= 2 when |w' - w| < 0.001 * max(|w'|, 1), keeping w'
 
 Every iteration is one distributed pass over the examples for *all* models
-still running: the current weights travel to the tasks as one constant, read
-in place by the higher-order functions so examples carry only (node, y,
-margin); each task emits partial gradient sums per (model, feature), and only
-those sums reach the driver for the update. Models whose weights together
+still running: the current weights are broadcast, each task adds up one
+gradient per model over its examples, and only the sums of those reach the
+driver for the update. Models whose weights together
 exceed the size of one constant are trained in groups, one after another, so
 neither the driver nor a task holds more than one group.
 With 0/1 features the gradient sums are integers, so the result does not
@@ -26,16 +25,23 @@ from functools import reduce
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from taxonomist.functions.lookup import MAX_CONSTANT_VALUES, json_literal
-from taxonomist.session import materialize
+from taxonomist.session import materialize, ship_package
 
 ITERATIONS = 10
 STEP = 1.0
 REG = 0.01
 TOLERANCE = 0.001
+#: The first margin that is 1 when rounded to 9 places.
+FULL_MARGIN = 0.9999999995
+#: Examples whose margins a task computes at once.
+SLICE_ROWS = 1_000
 MODEL_SCHEMA = "node string, parent string, n bigint, weights array<double>, intercept double"
 DENSE_SCHEMA = "label int, n bigint, weights array<double>, intercept double"
 
@@ -100,37 +106,59 @@ def train_hierarchy(vectors: DataFrame, taxonomy: DataFrame, dim: int, iteration
                                  for group in _groups(nodes, dim, max_values)), MODEL_SCHEMA)
 
 
+def _add_gradients(rows: pa.RecordBatch, models: list[tuple], sums: dict[str, np.ndarray]) -> None:
+    """Adds what the examples in ``rows`` contribute to the gradient of each model (node, parent, weights)."""
+    lists = rows["indices"]
+    idx = lists.flatten().to_numpy(zero_copy_only=False)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
+    copies = rows["copies"].to_numpy(zero_copy_only=False)
+    category, parent = (np.array(rows[c].to_pylist(), dtype=object) for c in ("category", "parent"))
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    within = {None: (idx, owner, sizes, copies, parent)}
+    for p in {p for p in parent if p is not None}:
+        mine = parent == p
+        n, entries = np.count_nonzero(mine), mine[owner]
+        within[p] = (idx[entries], np.repeat(np.arange(n), sizes[mine]), sizes[mine], copies[mine], category[mine])
+    for node, under, weights in models:
+        if under in within:
+            at, row, size, times, label = within[under]
+            y = np.where(label == node, 1.0, -1.0)
+            margin = np.bincount(row, weights[at], len(size))
+            part = np.where(y * margin < FULL_MARGIN, y * times, 0.0)
+            sums[node] += np.bincount(at, np.repeat(part, size), len(weights))
+
+
+def _gradients(examples: DataFrame, models: list[tuple], dim: int) -> dict[str, np.ndarray]:
+    """The summed gradient of each model (node, parent, weights) that has examples."""
+    shared = examples.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {node: np.zeros(dim) for node, _, _ in shared.value}
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                _add_gradients(batch.slice(start, SLICE_ROWS), shared.value, sums)
+        for node, g in sums.items():
+            if g.any():
+                yield pa.RecordBatch.from_arrays([pa.array([node]), pa.array([g], pa.list_(pa.float64()))], ["node", "g"])
+
+    parts = examples.select("category", "parent", "indices", "copies").mapInArrow(run, "node string, g array<double>")
+    rows = parts.groupBy("node").agg(Summarizer.sum(array_to_vector("g")).alias("g")).collect()
+    shared.destroy()
+    return {r.node: r.g.toArray() for r in rows}
+
+
 def _train_nodes(examples: DataFrame, nodes: list[Row], dim: int, iterations: int) -> list[tuple]:
     """(node, parent, n, weights, intercept) of each node, trained on equal examples counted once."""
+    ship_package(examples.sparkSession)
     weights = {m.node: np.zeros(dim) for m in nodes}
     active = {m.node for m in nodes if m.n > 0}
     for t in range(1, iterations + 1):
         if not active:
             break
-        models = json_literal([{"node": m.node, "parent": m.parent, "w": weights[m.node].tolist()}
-                               for m in nodes if m.node in active],
-                              "array<struct<node:string,parent:string,w:array<double>>>")
-
-        def example(m):
-            own = F.when(m["parent"].isNull(), F.col("parent")).otherwise(F.col("category"))
-            y = F.when(F.coalesce(own == m["node"], F.lit(False)), 1).otherwise(-1)
-            return F.struct(m["node"].alias("node"), y.alias("y"),
-                            sparse_margin(F.col("indices"), m["w"]).alias("margin"))
-
-        applicable = F.filter(models, lambda m: m["parent"].isNull()
-                              | (m["parent"] == F.col("parent")))
-        ex = examples.select("indices", "copies", F.explode(F.transform(applicable, example)).alias("e"))
-        ex = ex.select("indices", "copies", "e.node", "e.y", "e.margin")
-        grads = (ex.where(hinge_active(F.col("y"), F.col("margin")))
-                 .select("node", (F.col("y") * F.col("copies")).alias("y"), F.explode("indices").alias("idx"))
-                 .groupBy("node", "idx").agg(F.sum("y").alias("g"))
-                 .collect())
-        g = {node: np.zeros(dim) for node in active}
-        for row in grads:
-            g[row["node"]][row["idx"]] = float(row["g"])
+        g = _gradients(examples, [(m.node, m.parent, weights[m.node]) for m in nodes if m.node in active], dim)
         for m in nodes:
             if m.node in active:
-                new = _update(weights[m.node], g[m.node], m.n, t)
+                new = _update(weights[m.node], g.get(m.node, np.zeros(dim)), m.n, t)
                 if t >= 2 and _converged(new, weights[m.node]):
                     active.discard(m.node)
                 weights[m.node] = new
@@ -157,9 +185,6 @@ def train_dense_one_vs_rest(rows: DataFrame, features: str, label: str, iteratio
 
 def _train_labels(data: DataFrame, labels: list[int], n: int, dim: int, iterations: int) -> list[tuple]:
     """(label, n, weights, intercept) of each label over all rows of ``data``."""
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.stat import Summarizer
-
     weights = {c: np.zeros(dim) for c in labels}
     active = set(labels) if dim > 0 else set()
     for t in range(1, iterations + 1):

@@ -133,7 +133,7 @@ def choose_vocabulary_settings(spark: SparkSession, articles: DataFrame, lexicon
             tp, fp, fn, n_empty = 0, 0, n_docs, n_docs  # an empty vocabulary predicts nothing
             if n_words and n_docs:
                 vectorised = materialize(vectors.binary_vectors(docs, terms.row_words(tested), vocabulary, model.vocabulary_size))
-                labels = scoring.classify_documents(docs, vectorised, model.models)
+                labels = materialize(scoring.classify_documents(docs, vectorised, model.models))
                 tp, fp, fn = scoring.evaluate(labels).agg(F.sum("tp"), F.sum("fp"), F.sum("fn")).first()
                 n_empty = n_docs - vectorised.where(F.size("indices") > 0).count()
             model.release()

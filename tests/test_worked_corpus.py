@@ -3,12 +3,13 @@ weights and hierarchical predictions. The articles are invented for the test."""
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.functions.segment import make_segmenter
 from taxonomist.operators import corpus, scoring, selection, terms, vectors
-from taxonomist.operators.svm import train_hierarchy
+from taxonomist.operators.svm import _gradients, train_hierarchy
 from taxonomist.plans.corpus import CorpusModel
 
 DOCS = [
@@ -148,6 +149,15 @@ def test_models_in_groups_equal_one_group(model):
     assert {r.id: r.predicted for r in one_by_one.collect()} == {r.id: r.predicted for r in together.collect()}
 
 
+def test_gradients_of_all_models_in_one_pass(spark):
+    """Parents learn from all examples, leaves from their parent's; a margin of 1 after rounding adds nothing."""
+    examples = spark.createDataFrame([("1.1", "1", [0, 1], 2), ("1.2", "1", [1], 1), ("2.1", "2", [0, 2], 1), (None, None, [2], 3)],
+                                     "category string, parent string, indices array<int>, copies bigint")
+    models = [("1", None, np.array([0.9999999996, 0.0, 0.0])), ("1.1", "1", np.zeros(3)), ("3.1", "3", np.zeros(3))]
+    found = {node: g.tolist() for node, g in _gradients(examples, models, 3).items()}
+    assert found == {"1": [-1.0, 1.0, -4.0], "1.1": [2.0, 1.0, 0.0]}
+
+
 def test_empty_vector_report(model):
     rep = {r.id: r.kind for r in vectors.empty_vector_report(
         model.documents, model.postings, model.vocabulary).collect()}
