@@ -4,6 +4,8 @@ import json
 import math
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from taxonomist.functions.segment import segment_text
@@ -56,6 +58,26 @@ def test_related_documents_of_odd_rows(spark, monkeypatch, block_rows):
     assert similarity.related_documents(queries, corpus.limit(0)).count() == 0
 
 
+def test_only_documents_that_may_be_among_the_nearest_are_compared(monkeypatch):
+    """Few exact products are computed, and the nearest documents are those of all products."""
+    rng, compared = np.random.default_rng(5), []
+
+    def texts(n, key):
+        words = [rng.choice(3_000, 40, replace=False, p=np.arange(3_000, 0, -1) / 4_501_500) for _ in range(n)]
+        weights = [w / np.linalg.norm(w) for w in rng.uniform(0.5, 3, (n, 40))]
+        return pa.table({key: range(n), "words": pa.array(words, pa.list_(pa.int64())), "weights": pa.array(weights, pa.list_(pa.float64()))})
+
+    some = similarity._Texts.with_some
+    monkeypatch.setattr(similarity._Texts, "with_some", lambda self, picks, *a: compared.append(len(picks)) or some(self, picks, *a))
+    documents, articles = texts(4_000, "id"), texts(100, "line")
+    nearest = similarity._nearest(10, ["id"], ["line"])(documents, articles).to_pandas()
+    assert 0 < sum(compared) < 100 * 4_000 / 8
+    every = similarity._nearest(None, ["id"], ["line"])(documents, articles).to_pandas()
+    best = every.sort_values(["line", "product", "id"], ascending=[True, False, True]).groupby("line").head(10)
+    assert nearest[["line", "id"]].values.tolist() == best[["line", "id"]].values.tolist()
+    assert nearest["product"].tolist() == pytest.approx(best["product"].tolist(), abs=1e-12)
+
+
 def test_related_articles_of_a_feed(spark, data_root):
     folder = f"{data_root}/sf0.001"
     table = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
