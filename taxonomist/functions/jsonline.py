@@ -3,7 +3,7 @@
 A line is usable only if it is exactly one RFC 8259 JSON object with white
 space around it. Spark's JSON reader is more lenient (it accepts trailing
 tokens and rewrites numbers such as ``14.10`` to ``14.1``), so validation and
-field extraction run in a small vectorised pandas UDF over Python's standard
+field extraction run in a small Arrow UDF over Python's standard
 parser, with numbers kept as their literal text. The result always has the
 fixed five-field article schema; nothing is inferred.
 """
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,9 @@ from taxonomist.session import ship_package
 
 ARTICLE_FIELDS = ("id", "title", "content", "ccnc_cat", "ccnc_label")
 
+# A task holds about so many characters of lines and their fields as Python strings.
+MAX_HELD_CHARS = 1_000_000
+
 PARSED_SCHEMA = T.StructType(
     [T.StructField("good", T.BooleanType())]
     + [T.StructField(f, T.StringType()) for f in ARTICLE_FIELDS])
@@ -92,10 +96,29 @@ def parse_line(line: str | None) -> tuple:
     return (True,) + tuple(_clean(obj.get(f)) for f in ARTICLE_FIELDS)
 
 
-@F.pandas_udf(PARSED_SCHEMA)
-def _parse_udf(lines: pd.Series) -> pd.DataFrame:
-    rows = [parse_line(x) for x in lines]
-    return pd.DataFrame(rows, columns=["good", *ARTICLE_FIELDS])
+def _columns(rows: list[tuple]) -> pa.StructArray:
+    kinds = [pa.bool_()] + [pa.string()] * len(ARTICLE_FIELDS)
+    return pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], ["good", *ARTICLE_FIELDS])
+
+
+def parsed_parts(lines: pa.Array) -> Iterator[pa.StructArray]:
+    """The parsed lines in order, handed on whenever ``MAX_HELD_CHARS`` have come together."""
+    held, size = [], 0
+    for line in lines:
+        text = line.as_py()
+        held.append(parse_line(text))
+        size += len(text or "")
+        if size >= MAX_HELD_CHARS:
+            yield _columns(held)
+            held, size = [], 0
+    if held:
+        yield _columns(held)
+
+
+@F.arrow_udf(PARSED_SCHEMA)
+def _parse_udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for lines in batches:
+        yield from parsed_parts(lines)
 
 
 def parse_article_json(line: Column) -> Column:

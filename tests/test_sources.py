@@ -5,8 +5,10 @@ import json
 import os
 import re
 
+import pyarrow as pa
 import pytest
 
+from taxonomist.functions import jsonline
 from taxonomist.functions.jsonline import parse_line
 from taxonomist.sources import answer_key, artifacts, jsonl, xml
 from taxonomist.sources.tables import read_table
@@ -45,6 +47,16 @@ def test_accepted_lines():
     assert (good, ident, title, content, cat, label) == (True, "7", "last", None, "14.10", None)
 
 
+def test_parsed_lines_are_handed_on_in_parts(monkeypatch):
+    """A task holds the fields of a few lines, however many come in one batch."""
+    monkeypatch.setattr(jsonline, "MAX_HELD_CHARS", 30)
+    lines = ['{"id": "1", "title": "a"}', None, "[1]", '{"id": 2}'] * 50
+    parts = list(jsonline.parsed_parts(pa.array(lines)))
+    assert max(map(len, parts)) <= 4
+    assert [tuple(row.values()) for p in parts for row in p.to_pylist()] == [parse_line(line) for line in lines]
+    assert not list(jsonline.parsed_parts(pa.array([], pa.string())))
+
+
 def test_jsonl_split(spark):
     feed = _feed(spark, ["{}", "{", '{"id":"1","ccnc_cat":"14.03"}', "null"])
     good = jsonl.read_news_jsonl(feed).collect()
