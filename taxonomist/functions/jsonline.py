@@ -122,6 +122,10 @@ def _parse_udf(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def parse_article_json(line: Column) -> Column:
-    """Struct of ``good`` and the five article fields for a JSON line."""
+    """Struct of ``good`` and the five article fields for a JSON line.
+
+    Marked as non-deterministic, since Spark would otherwise parse every line
+    once to filter by ``good`` and again for the fields, in a second Python worker.
+    """
     ship_package()
-    return _parse_udf(line)
+    return _parse_udf.asNondeterministic()(line)

@@ -65,6 +65,12 @@ def test_jsonl_split(spark):
     assert sorted(r.line for r in bad) == ["null", "{"]
 
 
+def test_lines_are_parsed_once(spark, capsys):
+    """Filtering the usable lines must not parse every line a second time."""
+    jsonl.read_news_jsonl(_feed(spark, ["{}"])).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_jsonl_round_trip(spark, scratch):
     # Invented articles with quotes, backslashes, tabs and line breaks.
     rows = [("1", 'say "hi"\\', "a\tb\r\nc", "14.03", None), ("2", None, "", None, "x|y")]
