@@ -264,6 +264,23 @@ def test_special_tokens_are_text_or_tokens():
         assert [f.tolist() for f in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_and_marks_take_the_merges_directly():
+    """Made-up pieces of text; each text's ids equal those that the tokenizer gives for the whole of it."""
+    spec = encoder.tokenizer_spec()
+    plain = Tokenizer.from_str(spec)
+    plain.encode_special_tokens = True
+    whole = lambda text: plain.encode(text, add_special_tokens=False).ids
+    parts = ["Word", "é", "日本", "한", "α", "²", "19", ".", "!-", "_", "'s", "'", "\n", "\t", " ", " ", "\xa0", "ÿ", "×", "👍"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(parts, n % 12)) for n in range(3000)]
+    assert [ids.tolist() for ids in encoder.Encoder(spec).encode(texts)] == [whole(t) for t in texts]
+
+    direct = encoder.Encoder(spec)
+    direct.tokenizer = None
+    usual = "Word, élan (of 19 words). Next: 日本 word"
+    assert [ids.tolist() for ids in direct.encode([usual])] == [whole(usual)]
+
+
 @pytest.mark.parametrize("rate", [1e-6, 0.5, 1.0, 2.0, 100.0, 1e6])
 def test_balanced_rates_reach_any_target(spark, rate):
     found = mixing.balanced_rates(spark.createDataFrame([(1000, 1000 * rate)], "source_size bigint, target double")).first()
