@@ -79,7 +79,8 @@ class Index:
 
     def scores(self, seed: np.ndarray) -> np.ndarray:
         """Each document's score for the seed's distinct terms."""
-        terms = np.unique(seed)
+        ordered = np.sort(seed)
+        terms = ordered[np.diff(ordered, prepend=ordered[:1] + 1) != 0]
         at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         at = at[(self.terms[at] == terms) & (self.idf[at] > 0)]
         df = self.df[at]
